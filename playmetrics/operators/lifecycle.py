@@ -15,7 +15,7 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def micros(ts: Column) -> Column:
     """Microseconds since the epoch of a timestamp without zone (independent of the session time zone)."""
-    return F.timestampdiff("MICROSECOND", F.expr(EPOCH_NTZ), ts)
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts)
 
 
 def day_of(ts: str | Column) -> Column:

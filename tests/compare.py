@@ -24,7 +24,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -34,6 +34,8 @@ def _norm(v):
         return tuple(v.tolist())
     if isinstance(v, list):
         return tuple(v)
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
