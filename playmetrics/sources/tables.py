@@ -74,3 +74,9 @@ def read_window(df: DataFrame, report_date: str, timing: str, day_col: str = "ds
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_catalog(spark: SparkSession, table: str, day: str, columns: dict[str, str], day_col: str = "ds") -> DataFrame:
+    """One day partition of a catalog table, with columns renamed (``{stored: wanted}``)."""
+    df = spark.table(table).where(F.col(day_col) == F.lit(day).cast("date"))
+    return df.select(*[F.col(k).alias(v) for k, v in columns.items()])
