@@ -30,8 +30,11 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if v is pd.NA:
+        return None
     if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+        x = v.tolist()
+        return tuple(x) if isinstance(x, list) else _norm(x)
     if isinstance(v, list):
         return tuple(v)
     if v is pd.NaT:
