@@ -22,7 +22,9 @@ def enrich_payments(payments: DataFrame, activity: DataFrame, columns: list[str]
     When the payment names its role, only rows of that role qualify. The chosen row has the greatest ``os``
     (null last). Values the payment already has are kept, so this must run before defaults are filled in.
     """
-    pick = F.max(F.struct(F.col("os").isNotNull().alias("_has"), *[F.col(c) for c in columns])).alias("_c")
+    def col(c):
+        return F.col(c) if c in activity.columns else F.lit(None).cast("string").alias(c)
+    pick = F.max(F.struct(col("os").isNotNull().alias("_has"), *[col(c) for c in columns])).alias("_c")
     a = activity.where(F.col("id").isNotNull()).withColumn("_day", day_of("log_date"))
     by_id = a.groupBy("game_code", "_day", "id").agg(pick)
     by_role = a.where(F.col("rid").isNotNull()).groupBy("game_code", "_day", "id", "rid").agg(pick)
@@ -38,7 +40,9 @@ def enrich_payments(payments: DataFrame, activity: DataFrame, columns: list[str]
     chosen = F.coalesce(F.col("_c1"), F.col("_c2"))
     out = j
     for c in columns:
-        out = out.withColumn(c, F.coalesce(F.col(c), chosen.getField(c)))
+        # A column the payment feed lacks is borrowed whole; a present one only where it is null.
+        out = out.withColumn(c, F.coalesce(F.col(c), chosen.getField(c)) if c in payments.columns
+                             else chosen.getField(c))
     return out.drop("_day", "_g1", "_d1", "_i1", "_c1", "_g2", "_d2", "_i2", "_r2", "_c2")
 
 

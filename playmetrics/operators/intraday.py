@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from playmetrics.operators import lifecycle as lc
 
 
-def cumulative_users(events: DataFrame, groups: list[str] | None = None) -> DataFrame:
-    """Per ``(game_code, day, *groups)``: distinct non-null ids seen from midnight through each hour ``h``, for ``h``
-    from the first hour with rows to 23."""
+def first_hours(events: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """``(game_code, day, *groups, id, hour)``: each account's first hour of the day."""
     groups = groups or []
-    keys = ["game_code", "day", *groups]
-    firsts = (events.where(F.col("id").isNotNull())
-              .groupBy("game_code", lc.day_of("log_date").alias("day"), *groups, "id")
-              .agg(F.min(F.hour("log_date")).alias("hour")))
+    return (events.where(F.col("id").isNotNull())
+            .groupBy("game_code", lc.day_of("log_date").alias("day"), *groups, "id")
+            .agg(F.min(F.hour("log_date")).alias("hour")))
+
+
+def cumulative_from_first_hours(firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """Running count of accounts by their first hour, for every hour from the first one to 23."""
     per_hour = firsts.groupBy(*keys, "hour").agg(F.count(F.lit(1)).alias("n"))
     spine = (per_hour.groupBy(*keys).agg(F.min("hour").alias("h0"))
              .select(*keys, F.explode(F.sequence("h0", F.lit(23))).alias("hour")))
@@ -29,6 +31,13 @@ def cumulative_users(events: DataFrame, groups: list[str] | None = None) -> Data
                     .alias("users")))
 
 
+def cumulative_users(events: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Per ``(game_code, day, *groups)``: distinct non-null ids seen from midnight through each hour ``h``, for ``h``
+    from the first hour with rows to 23."""
+    groups = groups or []
+    return cumulative_from_first_hours(first_hours(events, groups), ["game_code", "day", *groups])
+
+
 def cumulative_active_and_payers(activity: DataFrame, payments: DataFrame) -> DataFrame:
     a = cumulative_users(activity.select("game_code", "log_date", "id")).withColumn("metric", F.lit("active"))
     p = cumulative_users(payments.select("game_code", "log_date", "id")).withColumn("metric", F.lit("payer"))

@@ -169,3 +169,8 @@ def combine_portfolio(activity: DataFrame, history: DataFrame, code: str, member
             .groupBy("id", F.col("first_seen").alias("reg_date"))
             .agg(F.count_distinct("game_code").cast("int").alias("member_games"))
             .select(F.lit(code).alias("portfolio"), "id", "reg_date", "member_games"))
+
+
+def drop_exact_repeats(df: DataFrame) -> DataFrame:
+    """Each distinct row once (nulls equal to nulls), every other row untouched."""
+    return df.distinct()
