@@ -46,22 +46,16 @@ def land_batch(batch: DataFrame, batch_id: int, state_root: str, out_root: str)
 
 def refresh_intraday(spark: SparkSession, folder: str, activity_pattern: str, payment_pattern: str,
                      activity_schema: T.StructType, payment_schema: T.StructType, state_root: str, out_root: str,
-                     checkpoint: str, max_files: int | None = None, available_now: bool = True,
-                     max_batches: int | None = None):
-    """Run the refresh over the files in ``folder`` matching the two patterns; returns the finished query.
+                     checkpoint: str, max_files: int | None = None, available_now: bool = True):
+    """Run the refresh over the files in ``folder`` matching the two patterns.
 
-    ``available_now`` processes everything present and stops; ``max_batches`` stops earlier (used to show that a
-    stop and restart give the same result).
+    ``available_now`` processes every file present, in batches of at most ``max_files`` files per source, and
+    returns when done; otherwise the query keeps running and is returned.
     """
     events = (event_stream(spark, folder, activity_pattern, activity_schema, "active", max_files)
               .unionByName(event_stream(spark, folder, payment_pattern, payment_schema, "payer", max_files)))
-    seen = {"n": 0}
-
     def handle(df, batch_id):
-        if max_batches is not None and seen["n"] >= max_batches:
-            return
         land_batch(df, batch_id, state_root, out_root)
-        seen["n"] += 1
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
