@@ -54,6 +54,25 @@ def _running(deltas: DataFrame, groups: list[str], span: tuple[str, str], timing
                            for n in names])
 
 
+def _single_day_timings(lo: Column, hi: Column, timings: list[str], day: str) -> Column:
+    """The timings whose window ending on ``day`` contains both ``lo`` and ``hi`` (a one-day span)."""
+    d = F.lit(day).cast("date")
+    arr = F.array(*[F.when((lo >= F.lit(tm.window_start_literal(day, t)).cast("date")) & (hi <= d), F.lit(t))
+                    for t in timings])
+    return F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("timing")
+
+
+def _single_day_spine(out: DataFrame, groups: list[str], day: str, timings: list[str],
+                      spine_groups: DataFrame | None, names: list[str]) -> DataFrame:
+    if spine_groups is None:
+        return out
+    spine = (spine_groups.select(*groups).distinct()
+             .select(*groups, F.lit(day).cast("date").alias("report_date"),
+                     F.explode(F.array(*[F.lit(t) for t in timings])).alias("timing")))
+    return spine.join(out, [*groups, "report_date", "timing"], "left").select(
+        *groups, "report_date", "timing", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names])
+
+
 def distinct_over_windows(df: DataFrame, groups: list[str], key: str, day: str, timings: list[str],
                           span: tuple[str, str], spine_groups: DataFrame | None = None,
                           value: str = "value", lo: str | None = None) -> DataFrame:
@@ -65,6 +84,16 @@ def distinct_over_windows(df: DataFrame, groups: list[str], key: str, day: str,
     """
     start, end = span
     lo = lo or day
+    if start == end:
+        # One report day: window membership is a filter, so no interval algebra is needed.
+        for t in timings:
+            tm.check(t)
+        lo_c, hi_c = F.least(F.col(lo), F.col(day)), F.greatest(F.col(lo), F.col(day))
+        one = (df.where(F.col(key).isNotNull() & F.col(day).isNotNull() & F.col(lo).isNotNull())
+               .select(*groups, key, _single_day_timings(lo_c, hi_c, timings, start)).distinct()
+               .groupBy(*groups, "timing").agg(F.count(F.lit(1)).alias(value))
+               .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", value))
+        return _single_day_spine(one, groups, start, timings, spine_groups, [value])
     rows = (df.where(F.col(key).isNotNull() & F.col(day).isNotNull() & F.col(lo).isNotNull())
             .select(*groups, key, F.least(F.col(lo), F.col(day)).alias("_lo"),
                     F.greatest(F.col(lo), F.col(day)).alias("_hi"))
@@ -103,6 +132,18 @@ def sums_over_intervals(df: DataFrame, groups: list[str], day: str, lo: str, mea
     start, end = span
     dec = "decimal(38,8)"
     names = list(measures) + ["_rows"]
+    if start == end:
+        lo_c, hi_c = F.least(F.col(lo), F.col(day)), F.greatest(F.col(lo), F.col(day))
+        one = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
+               .select(*groups, *[c.alias(n) for n, c in measures.items()],
+                       _single_day_timings(lo_c, hi_c, timings, start))
+               .groupBy(*groups, "timing")
+               .agg(*[F.coalesce(F.sum(F.col(n).cast(dec)), F.lit(0)).cast("double").alias(n) for n in measures],
+                    F.count(F.lit(1)).alias("_rows"))
+               .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", *names))
+        out = _single_day_spine(one, groups, start, timings, spine_groups, names)
+        return out.select(*groups, "report_date", "timing", *[F.col(n).cast("double") for n in measures],
+                          F.col("_rows").cast("long"))
     rows = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
             .groupBy(*groups, F.least(F.col(lo), F.col(day)).alias("_lo"),
                      F.greatest(F.col(lo), F.col(day)).alias("_hi"))
@@ -132,6 +173,14 @@ def sums_over_windows(df: DataFrame, groups: list[str], day: str, measures: dict
     """
     start, end = span
     names = list(measures) + ["_rows"]
+    if start == end:
+        d = F.col(day)
+        one = (df.where(d.isNotNull())
+               .select(*groups, *[c.alias(n) for n, c in measures.items()], _single_day_timings(d, d, timings, start))
+               .groupBy(*groups, "timing")
+               .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in measures], F.count(F.lit(1)).alias("_rows"))
+               .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", *names))
+        return _single_day_spine(one, groups, start, timings, spine_groups, names)
     daily = (df.groupBy(*groups, F.col(day).alias("_day"))
              .agg(*[F.sum(c).alias(n) for n, c in measures.items()], F.count(F.lit(1)).alias("_rows")))
     base = spine_groups if spine_groups is not None else daily

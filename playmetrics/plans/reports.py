@@ -50,6 +50,22 @@ def _long(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame
                           .cast("int"))
 
 
+def earliest_day(day: str, timings: list[str]) -> str:
+    """The first day any window (or retention cohort day) of ``timings`` ending on ``day`` needs."""
+    import datetime as dt
+    starts = [tm.window_start_literal(day, t) for t in timings]
+    lags = [tm.rolling_days(t) for t in timings if tm.rolling_days(t) is not None]
+    if lags:
+        starts.append((dt.date.fromisoformat(day) - dt.timedelta(days=max(lags))).isoformat())
+    return min(starts + [day])
+
+
+def pruned(df: DataFrame, day: str, timings: list[str]) -> DataFrame:
+    lo = F.lit(earliest_day(day, timings)).cast("timestamp_ntz")
+    hi = F.lit(day).cast("date")
+    return df.where((F.col("log_date") >= lo) & (F.col("log_date") < F.date_add(hi, 1).cast("timestamp_ntz")))
+
+
 def _closed(timings: list[str], day: str, closed_only: bool) -> list[str]:
     return [t for t in timings if not closed_only or tm.is_period_end(day, t)]
 
@@ -64,14 +80,17 @@ def daily_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
     span = (day, day)
     ts = _closed(timings, day, closed_only)
     rolling = [t for t in ts if tm.rolling_days(t) is not None]
+    # Window metrics only need rows from the earliest window start (or cohort day) to the report day; the range
+    # reaches the Parquet scan as a filter on log_date. First-seen and first-paid days still need all history.
+    a_win, p_win = pruned(a, day, ts), pruned(p, day, ts)
     keys = ["game_code", "report_date"]
     parts = []
     if "active" in families and ts:
-        parts.append(_long(kpis.active_users(a, span, ts), keys, {"active": "active"}))
+        parts.append(_long(kpis.active_users(a_win, span, ts), keys, {"active": "active"}))
     if "registered" in families and ts:
         parts.append(_long(kpis.registrations_window(a, h, span, ts), keys, {"registered": "registered"}))
     if "revenue" in families and ts:
-        parts.append(_long(kpis.revenue_window(p, span, ts), keys, {"payers": "payers", "net": "net",
+        parts.append(_long(kpis.revenue_window(p_win, span, ts), keys, {"payers": "payers", "net": "net",
                                                                     "gross": "gross"}))
     if "first_charge" in families and ts:
         parts.append(_long(kpis.first_charge_revenue(p, h, span, ts), keys,
@@ -80,7 +99,7 @@ def daily_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
         parts.append(_long(kpis.new_user_revenue(a, h, p, span, ts), keys,
                            {"new_payers": "payers", "new_net": "net", "new_gross": "gross"}))
     if "playing_time" in families and ts:
-        parts.append(_long(kpis.playing_time(a, span, ts), keys, {"playing_time": "seconds"}))
+        parts.append(_long(kpis.playing_time(a_win, span, ts), keys, {"playing_time": "seconds"}))
     if "concurrency" in families and "a1" in ts:
         conc = (kpis.game_concurrency(c).where(F.col("day") == F.lit(day).cast("date"))
                 .select("game_code", F.col("day").alias("report_date"), F.lit("a1").alias("timing"), "acu", "pcu"))
@@ -91,7 +110,7 @@ def daily_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
     lags = [tm.rolling_days(t) for t in rolling]
     if lags:
         if "user_retention" in families:
-            parts.append(_long(kpis.user_retention(a, span, lags), keys, {"user_retention": "rate"}))
+            parts.append(_long(kpis.user_retention(a_win, span, lags), keys, {"user_retention": "rate"}))
         if "new_user_retention" in families:
             parts.append(_long(kpis.new_user_retention(a, h, span, lags), keys, {"new_user_retention": "rate"}))
         if "payer_retention" in families:

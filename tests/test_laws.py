@@ -57,3 +57,35 @@ def test_revenue_window_keeps_every_payment(spark, root):
     raw = (Tables(spark, root).payment_log
            .where(F.to_date("log_date").between("2026-01-01", "2026-04-30")).agg(F.sum("gross_amt")).first()[0])
     assert abs(rev - raw) < 1e-6 * max(1.0, abs(raw))
+
+
+def test_single_day_report_equals_the_span_jobs(spark, root):
+    """The one-day report path gives the same values as the all-days jobs on that day."""
+    from playmetrics.jobs import reports
+    day = "2026-03-29"
+    rep = reports.daily_kpi_report(spark, root, game="lotusgate", day=day)
+    got = {(r.kpi, r.timing): r.value for r in rep.collect()}
+    t = Tables(spark, root)
+    checks = [
+        (kpis_module().active_users(t.activity_log, ("2026-01-01", "2026-04-30"), ["a1", "a7", "a30", "ac7", "ac30"]),
+         {"active": "active"}),
+        (kpis_module().revenue_window(t.payment_log, ("2026-01-01", "2026-04-30"), ["a1", "a7", "a30", "ac7", "ac30"]),
+         {"payers": "payers", "net": "net", "gross": "gross"}),
+        (kpis_module().new_user_revenue(t.activity_log, t.account_history, t.payment_log, ("2026-01-01", "2026-04-30"),
+                                        ["a1", "a7", "a30", "ac7", "ac30"]),
+         {"new_payers": "payers", "new_net": "net", "new_gross": "gross"}),
+        (kpis_module().first_charge_revenue(t.payment_log, t.account_history, ("2026-01-01", "2026-04-30"),
+                                            ["a1", "a7", "a30", "ac7", "ac30"]),
+         {"first_payers": "payers", "first_net": "net", "first_gross": "gross"}),
+        (kpis_module().playing_time(t.activity_log, ("2026-01-01", "2026-04-30"), ["a1", "a7", "a30", "ac7", "ac30"]),
+         {"playing_time": "seconds"}),
+    ]
+    for df, names in checks:
+        for r in df.where((F.col("game_code") == "lotusgate") & (F.col("report_date") == day)).collect():
+            for kpi, col in names.items():
+                assert abs(got[(kpi, r.timing)] - float(r[col])) < 1e-6, (kpi, r.timing)
+
+
+def kpis_module():
+    from playmetrics.operators import kpis
+    return kpis
