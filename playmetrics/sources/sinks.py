@@ -47,13 +47,15 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], scope:
     """
     spark = df.sparkSession
     before = stored_partitions(spark, path, partition_cols) if scope is not None else set()
+    # The scope may be derived from the stored table itself, so it is resolved before anything is replaced.
+    owned = ({tuple(str(v) for v in r) for r in scope.select(*partition_cols).distinct().collect()}
+             if before else set())
     out = df.repartition(*partition_cols) if rebalance else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     if not before:
         return
     present = {tuple(str(v) for v in r) for r in df.select(*partition_cols).distinct().collect()}
-    owned = {tuple(str(v) for v in r) for r in scope.select(*partition_cols).distinct().collect()}
     data_cols = [f for f in df.schema.fields if f.name not in partition_cols]
     empty = spark.createDataFrame([], T.StructType(data_cols))
     for values in sorted((owned & before) - present):
