@@ -61,18 +61,12 @@ def earliest_day(day: str, timings: list[str]) -> str:
 
 
 def pruned(df: DataFrame, day: str, timings: list[str]) -> DataFrame:
-    """Rows whose event day can fall in a window of ``timings`` ending on ``day``.
-
-    A row is loaded on or after its event day, so ``ds >= earliest`` is also safe and prunes load partitions; no
-    upper bound is put on ``ds`` because late rows of earlier days are loaded after ``day``.
-    """
-    first = earliest_day(day, timings)
-    lo = F.lit(first).cast("timestamp_ntz")
+    """Rows whose event day can fall in a window of ``timings`` ending on ``day``; the range on ``log_date``
+    reaches the Parquet scan. The load day ``ds`` is not used: nothing guarantees a row is loaded on or after its
+    event day."""
+    lo = F.lit(earliest_day(day, timings)).cast("timestamp_ntz")
     hi = F.lit(day).cast("date")
-    out = df.where((F.col("log_date") >= lo) & (F.col("log_date") < F.date_add(hi, 1).cast("timestamp_ntz")))
-    if "ds" in df.columns:
-        out = out.where(F.col("ds") >= F.lit(first).cast("date"))
-    return out
+    return df.where((F.col("log_date") >= lo) & (F.col("log_date") < F.date_add(hi, 1).cast("timestamp_ntz")))
 
 
 def _closed(timings: list[str], day: str, closed_only: bool) -> list[str]:
