@@ -158,3 +158,19 @@ def retention_curve(activity, history, span, lags=(7, 14, 30, 60, 90)) -> DataFr
     return out.select("game_code", F.col("reg_date").alias("cohort_date"), "cohort",
                       *[F.when(F.date_add("reg_date", n) <= e, F.coalesce(F.col(f"_r{n}"), F.lit(0)))
                         .cast("long").alias(f"ret_{n}") for n in lags])
+
+
+def period_breakdown(df: DataFrame, grain: str, by: list[str], measures: dict, time_col: str = "log_date") -> DataFrame:
+    """Measures per game, period (``day``, ``week`` or ``month`` of ``time_col``) and ``by`` columns, e.g. users and
+    devices by day and OS, revenue by month and pay channel, installs by month and source."""
+    period = F.to_date(F.date_trunc(grain, F.col(time_col)))
+    return df.groupBy("game_code", period.alias("period"), *by).agg(*[c.alias(n) for n, c in measures.items()])
+
+
+def pack_kpis(df: DataFrame, keys: list[str], map_key: str, value: str, out: str = "value") -> DataFrame:
+    """One compact JSON object per ``keys`` row group, mapping ``map_key`` (as text, in ascending order) to
+    ``value``. Groups are bounded (servers, hours or cohort dates of one KPI), so collecting them is safe."""
+    return (df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(map_key, value))).alias("_e"))
+            .select(*keys, F.to_json(F.map_from_entries(F.transform("_e", lambda e: F.struct(
+                e.getField(map_key).cast("string"), e.getField(value))))).alias(out),
+                    F.size("_e").cast("int").alias("entries")))

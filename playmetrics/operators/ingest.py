@@ -6,7 +6,7 @@ there is no per-row Python. Lines that do not parse are dropped, never guessed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,14 +237,151 @@ def ccu_documents(docs: DataFrame, offset_hours: int = 7) -> DataFrame:
                     F.col("s.server_id").alias("sid"), P.as_long(F.col("s.online")).alias("ccu")).distinct()
 
 
-def packed_ccu(raw: DataFrame, offset_hours: int = 7) -> DataFrame:
-    """``epoch<TAB>server<TAB>name:count,...`` lines to samples: valid counts summed, time floored to the minute."""
+def packed_ccu(raw: DataFrame, offset_hours: int = 7, bucket_seconds: int = 60) -> DataFrame:
+    """``epoch<TAB>server<TAB>name:count,...`` lines to samples: valid counts summed, time floored to the bucket
+    (a minute by default; 10 s and 5 min are also used)."""
     t = feeds.game_feed(raw, "ccu").withColumn("f", P.fields(F.col("line"), "\t"))
     epoch = P.as_long(P.field(F.col("f"), 0))
     t = t.where((F.size("f") >= 3) & epoch.isNotNull())
     total = F.expr("aggregate(filter(transform(split(f[2], ',', -1), e -> split(e, ':', -1)),"
                    " p -> size(p) = 2 AND try_cast(p[1] AS BIGINT) IS NOT NULL),"
                    " CAST(0 AS BIGINT), (acc, p) -> acc + try_cast(p[1] AS BIGINT))")
-    minute = epoch - F.pmod(epoch, F.lit(60))
+    minute = epoch - F.pmod(epoch, F.lit(bucket_seconds))
     return t.select("game_code", P.epoch_seconds_ntz(minute, offset_hours).alias("log_date"),
                     P.field(F.col("f"), 1).alias("sid"), total.alias("ccu"))
+
+# ---------------------------------------------------------------------------------------------- generic feed steps
+
+
+def parse_positional(lines: DataFrame, sep_regex: str, names: dict[str, int], min_fields: int,
+                     strip_quotes: bool = False, compose_id: tuple[str, str] | None = None,
+                     keep: list[str] | None = None) -> DataFrame:
+    """Split each line, keep lines with at least ``min_fields`` fields, and name fields by position.
+
+    ``strip_quotes`` removes surrounding double quotes; ``compose_id`` = (user field, server field) builds the
+    account id as ``user + server`` for feeds whose user ids repeat across servers.
+    """
+    parts = P.fields(F.col("line"), sep_regex)
+    t = lines.withColumn("_f", parts).where(F.size("_f") >= min_fields)
+
+    def get(i):
+        v = F.get(F.col("_f"), i)
+        return F.regexp_replace(v, r'^"|"$', "") if strip_quotes else v
+    cols = [get(i).alias(n) for n, i in names.items()]
+    out = t.select(*(keep or []), *cols)
+    if compose_id:
+        out = out.withColumn("id", F.concat_ws("", F.col(compose_id[0]), F.col(compose_id[1])))
+    return out
+
+
+def route_records(lines: DataFrame, sep_regex: str, tag_index: int,
+                  layouts: dict[str, tuple[int, dict[str, int]]]) -> DataFrame:
+    """One file mixing record types: the tag picks the layout ``(min fields, {name: position})``; every output
+    column is filled from the layout of the row's tag (null where that layout lacks it)."""
+    t = lines.withColumn("_f", P.fields(F.col("line"), sep_regex))
+    tag = F.get(F.col("_f"), tag_index)
+    t = t.withColumn("record", tag).where(F.col("record").isin(*layouts))
+    ok = None
+    for name, (min_fields, _) in layouts.items():
+        c = (F.col("record") == name) & (F.size("_f") >= min_fields)
+        ok = c if ok is None else ok | c
+    t = t.where(ok)
+    all_names = sorted({n for _, cols in layouts.values() for n in cols})
+    out_cols = []
+    for n in all_names:
+        expr = None
+        for name, (_, cols) in layouts.items():
+            if n in cols:
+                v = F.get(F.col("_f"), cols[n])
+                expr = F.when(F.col("record") == name, v) if expr is None else expr.when(F.col("record") == name, v)
+        out_cols.append(expr.alias(n))
+    return t.select(*[c for c in lines.columns if c != "line"], "record", *out_cols)
+
+
+def filter_valid(df: DataFrame, success: tuple[str, list] | None = None, positive: list[str] = (),
+                 exclude: dict[str, list] | None = None, exclude_pattern: tuple[str, str] | None = None) -> DataFrame:
+    """Keep successful, positive records: ``success`` = (column, accepted values); ``positive`` columns > 0;
+    ``exclude`` drops listed values (test servers, operator top-ups, sentinel transactions); ``exclude_pattern`` =
+    (column, regex) drops matching rows."""
+    cond = F.lit(True)
+    if success:
+        cond = cond & F.col(success[0]).isin(*success[1])
+    for c in positive:
+        cond = cond & (F.col(c) > 0)
+    for c, values in (exclude or {}).items():
+        cond = cond & ~F.coalesce(F.col(c).isin(*values), F.lit(False))
+    if exclude_pattern:
+        cond = cond & ~F.coalesce(F.col(exclude_pattern[0]).rlike(exclude_pattern[1]), F.lit(False))
+    return df.where(cond)
+
+
+def localize(text: Column, kind: str, source_offset_hours: int = 7, report_offset_hours: int = 7,
+             fmt: str = P.TIME_FORMAT) -> Column:
+    """Event time in report time. Epoch ``seconds`` or ``millis`` are absolute and get the report offset; a
+    ``format`` string (ISO or slash dates) is local to the source and gets ``report - source`` hours."""
+    if kind == "seconds":
+        return P.epoch_seconds_ntz(text.try_cast("bigint"), report_offset_hours)
+    if kind == "millis":
+        ms = text.try_cast("bigint") + F.lit(report_offset_hours * 3_600_000)
+        return F.timestamp_add("MILLISECOND", ms, F.expr(P.EPOCH_NTZ))
+    return F.timestamp_add("HOUR", F.lit(report_offset_hours - source_offset_hours), P.to_ntz(text, fmt))
+
+
+def keep_report_days(df: DataFrame, start: str, end: str, col: str = "log_date") -> DataFrame:
+    return df.where(F.to_date(col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def path_field(path: Column, regex: str, default: str = "0") -> Column:
+    """A field taken from the file path by the first group of ``regex``; ``default`` when it does not match."""
+    v = F.regexp_extract(path, regex, 1)
+    return F.when(v == "", F.lit(default)).otherwise(v)
+
+
+def convert_amounts(payments: DataFrame, factor: float | None = None, rates: DataFrame | None = None,
+                    currency_col: str = "currency", net_ratio_col: str | None = None,
+                    columns: tuple[str, ...] = ("gross_amt", "net_amt")) -> DataFrame:
+    """Amounts times a constant, or times a per-currency rate from ``rates`` (currency, rate; an unknown currency
+    gives 0), and optionally net = gross times a per-row ratio."""
+    out = payments
+    if factor is not None:
+        for c in columns:
+            out = out.withColumn(c, F.col(c) * F.lit(factor))
+    if rates is not None:
+        r = rates.groupBy(F.col("currency").alias("_cur")).agg(F.max("rate").alias("_rate"))
+        out = lookup_join(out, r, F.col(currency_col) == F.col("_cur"), "left")
+        for c in columns:
+            out = out.withColumn(c, F.col(c) * F.coalesce(F.col("_rate"), F.lit(0.0)))
+        out = out.drop("_cur", "_rate")
+    if net_ratio_col:
+        out = out.withColumn("net_amt", F.col("gross_amt") * F.col(net_ratio_col))
+    return out
+
+
+def attach_items(charges: DataFrame, deliveries: DataFrame, prices: DataFrame | None = None,
+                 store_channels: tuple[str, ...] = ("appstore", "playstore")) -> DataFrame:
+    """Charges gain the item delivered for their transaction id; store purchases are repriced from the item list."""
+    d = deliveries.groupBy("game_code", "trans_id").agg(F.min("item_id").alias("item_id"))
+    out = charges.drop("item_id") if "item_id" in charges.columns else charges
+    out = out.join(d, ["game_code", "trans_id"], "left")
+    if prices is not None:
+        priced = price_from_catalog(out, prices)
+        store = F.col("pay_channel").isin(*store_channels)
+        out = priced.withColumn("gross_amt", F.when(store, F.col("price_gross")).otherwise(F.col("gross_amt"))).drop(
+            "price_gross")
+    return out
+
+
+def bucket_time(ts: Column, seconds: int) -> Column:
+    """Floor a timestamp to a bucket of ``seconds`` (10 s, 1 min, 5 min ...)."""
+    from playmetrics.operators.lifecycle import micros
+    us = micros(ts)
+    return F.timestamp_add("MICROSECOND", -(us % F.lit(seconds * 1_000_000)), ts)
+
+
+def sum_platform_columns(df: DataFrame, columns: list[str], out: str = "ccu") -> DataFrame:
+    """CCU as the sum of per-platform count columns (nulls as 0)."""
+    total = None
+    for c in columns:
+        v = F.coalesce(F.col(c).cast("bigint"), F.lit(0))
+        total = v if total is None else total + v
+    return df.withColumn(out, total)

@@ -174,3 +174,35 @@ def combine_portfolio(activity: DataFrame, history: DataFrame, code: str, member
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """Each distinct row once (nulls equal to nulls), every other row untouched."""
     return df.distinct()
+
+
+def pick_one(df: DataFrame, keys: list[str], order: list[tuple[str, str]]) -> DataFrame:
+    """The top row per key under an explicit total order, e.g. ``[("os", "desc"), ("log_date", "asc")]``.
+
+    Built as ``min`` of a struct (descending columns negated when numeric, or ranked by a descending flag for
+    strings through a two-step aggregate), so it combines map-side; remaining columns break ties, so the survivor
+    is deterministic.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in [o for o, _ in order]]
+    fields = []
+    for col, how in order:
+        c = F.col(col)
+        if how == "asc":
+            fields += [c.isNull().alias(f"_n_{col}"), c.alias(col)]
+        else:
+            dt_ = df.schema[col].dataType.simpleString()
+            if dt_ in ("string", "binary"):
+                raise ValueError("descending string order: use the two-step form of _pick_first_by_os")
+            neg = -micros(c) if dt_.startswith("timestamp") else -c
+            fields += [c.isNull().alias(f"_n_{col}"), neg.alias(f"_d_{col}"), c.alias(col)]
+    packed = F.min(F.struct(*fields, *[F.col(r) for r in rest])).alias("_p")
+    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_p.{c}") for c in [o for o, _ in order] + rest])
+
+
+def combine_activity(*feeds: tuple[DataFrame, str]) -> DataFrame:
+    """Concatenate login and logout feeds, each tagged with its action (``(frame, action)`` pairs)."""
+    out = None
+    for df, action in feeds:
+        tagged = df.withColumn("action", F.lit(action))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
