@@ -35,9 +35,27 @@ def active_users(activity: DataFrame, span, timings=ALL_TIMINGS, groups=G, spine
                                      _games(activity) if spine else None, value="active")
 
 
-def registrations_window(activity: DataFrame, history: DataFrame, span, timings=ALL_TIMINGS) -> DataFrame:
-    """Distinct accounts whose registration day lies in the window."""
-    reg = lc.registrations(activity, history)
+def _reg(activity, history, known):
+    if known is not None:
+        return known.where(F.col("first_seen").isNotNull()).select("game_code", "id",
+                                                                   F.col("first_seen").alias("reg_date"))
+    return lc.registrations(activity, history)
+
+
+def _fp(payments, history, known):
+    if known is not None:
+        return known.where(F.col("first_paid").isNotNull()).select("game_code", "id", "first_paid")
+    return lc.first_paid(payments, history)
+
+
+def registrations_window(activity: DataFrame, history: DataFrame, span, timings=ALL_TIMINGS,
+                         known: DataFrame | None = None) -> DataFrame:
+    """Distinct accounts whose registration day lies in the window.
+
+    ``known`` (the stored first-seen / first-paid table) replaces the scan of all history when given; the same
+    holds for the other operators that take it.
+    """
+    reg = _reg(activity, history, known)
     return win.distinct_over_windows(reg, G, "id", "reg_date", timings, span, _games(activity), value="registered")
 
 
@@ -67,9 +85,10 @@ def _revenue_of_selected(pay: DataFrame, lo: str, groups, span, timings, spine_d
         *keys, F.coalesce("payers", F.lit(0)).cast("long").alias("payers"), "net", "gross", "_rows")
 
 
-def new_user_revenue(activity, history, payments, span, timings=ALL_TIMINGS, groups=G, spine=True) -> DataFrame:
+def new_user_revenue(activity, history, payments, span, timings=ALL_TIMINGS, groups=G, spine=True,
+                     known: DataFrame | None = None) -> DataFrame:
     """Payers and revenue in the window from accounts registered in that same window (each account once)."""
-    reg = lc.registrations(activity, history)
+    reg = _reg(activity, history, known)
     pay = _with_day(payments.where(F.col("id").isNotNull())).join(reg, ["game_code", "id"], "inner")
     out = _revenue_of_selected(pay, "reg_date", groups, span, timings, _games(payments) if spine else None)
     if not spine:
@@ -77,9 +96,9 @@ def new_user_revenue(activity, history, payments, span, timings=ALL_TIMINGS, gro
     return out.drop("_rows")
 
 
-def first_charge_revenue(payments, history, span, timings=ALL_TIMINGS) -> DataFrame:
+def first_charge_revenue(payments, history, span, timings=ALL_TIMINGS, known: DataFrame | None = None) -> DataFrame:
     """Accounts whose first payment ever is in the window, and all their window revenue."""
-    fp = lc.first_paid(payments, history)
+    fp = _fp(payments, history, known)
     spine_df = _games(payments)
     payers = win.distinct_over_windows(fp, G, "id", "first_paid", timings, span, spine_df, value="payers")
     pay = _with_day(payments.where(F.col("id").isNotNull())).join(fp, ["game_code", "id"], "inner")
@@ -115,15 +134,15 @@ def user_retention(activity, span, lags=RETENTION_LAGS) -> DataFrame:
     return win.retention(a, a, G, "id", "day", lags, span, _games(activity))
 
 
-def new_user_retention(activity, history, span, lags=RETENTION_LAGS) -> DataFrame:
+def new_user_retention(activity, history, span, lags=RETENTION_LAGS, known: DataFrame | None = None) -> DataFrame:
     """Share of a cohort day's registrations who are active on the report day."""
-    reg = lc.registrations(activity, history).withColumnRenamed("reg_date", "day")
+    reg = _reg(activity, history, known).withColumnRenamed("reg_date", "day")
     return win.retention(reg, _with_day(activity), G, "id", "day", lags, span, _games(activity))
 
 
-def payer_retention(payments, history, span, lags=RETENTION_LAGS) -> DataFrame:
+def payer_retention(payments, history, span, lags=RETENTION_LAGS, known: DataFrame | None = None) -> DataFrame:
     """Share of a cohort day's first payers who pay again on the report day; empty cohorts give no row."""
-    fp = lc.first_paid(payments, history).withColumnRenamed("first_paid", "day")
+    fp = _fp(payments, history, known).withColumnRenamed("first_paid", "day")
     return win.retention(fp, _with_day(payments), G, "id", "day", lags, span)
 
 
@@ -150,11 +169,11 @@ def cohort_matrix(activity, history, grains=("a1", "ac7", "ac30")) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("users")))
 
 
-def total_users(activity, history, span) -> DataFrame:
+def total_users(activity, history, span, known: DataFrame | None = None) -> DataFrame:
     """Accounts ever seen per game at the end of each day of the span."""
     start, end = span
     from pyspark.sql import Window
-    fs = lc.first_seen(activity, history)
+    fs = _reg(activity, history, known).withColumnRenamed("reg_date", "first_seen")
     daily = (fs.groupBy("game_code", F.greatest("first_seen", F.lit(start).cast("date")).alias("report_date"))
              .agg(F.count(F.lit(1)).alias("n")))
     spine = _games(activity, history).select("game_code", F.explode(

@@ -75,8 +75,12 @@ def _closed(timings: list[str], day: str, closed_only: bool) -> list[str]:
 
 def daily_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, history: DataFrame, game: str,
                      day: str, timings: list[str] = tm.DEFAULT_TIMINGS, families: list[str] = REPORT_FAMILIES,
-                     closed_only: bool = False, source: str = "ingame") -> DataFrame:
-    """Chosen KPI families x timings for one game and day as one long table."""
+                     closed_only: bool = False, source: str = "ingame", known: DataFrame | None = None) -> DataFrame:
+    """Chosen KPI families x timings for one game and day as one long table.
+
+    With ``known`` (the stored first-seen / first-paid table) registrations and first payments come from it, and
+    every fact scan is limited to the dates the report's windows need.
+    """
     def only(df):
         return df.where(F.col("game_code") == game)
     a, p, c, h = only(activity), only(payments), only(ccu), only(history)
@@ -86,20 +90,23 @@ def daily_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
     # Window metrics only need rows from the earliest window start (or cohort day) to the report day; the range
     # reaches the Parquet scan as a filter on log_date. First-seen and first-paid days still need all history.
     a_win, p_win = pruned(a, day, ts), pruned(p, day, ts)
+    kn = known.where(F.col("game_code") == game) if known is not None else None
+    if kn is not None:
+        a, p = a_win, p_win
     keys = ["game_code", "report_date"]
     parts = []
     if "active" in families and ts:
         parts.append(_long(kpis.active_users(a_win, span, ts), keys, {"active": "active"}))
     if "registered" in families and ts:
-        parts.append(_long(kpis.registrations_window(a, h, span, ts), keys, {"registered": "registered"}))
+        parts.append(_long(kpis.registrations_window(a, h, span, ts, known=kn), keys, {"registered": "registered"}))
     if "revenue" in families and ts:
         parts.append(_long(kpis.revenue_window(p_win, span, ts), keys, {"payers": "payers", "net": "net",
                                                                     "gross": "gross"}))
     if "first_charge" in families and ts:
-        parts.append(_long(kpis.first_charge_revenue(p, h, span, ts), keys,
+        parts.append(_long(kpis.first_charge_revenue(p, h, span, ts, known=kn), keys,
                            {"first_payers": "payers", "first_net": "net", "first_gross": "gross"}))
     if "new_user_revenue" in families and ts:
-        parts.append(_long(kpis.new_user_revenue(a, h, p, span, ts), keys,
+        parts.append(_long(kpis.new_user_revenue(a, h, p, span, ts, known=kn), keys,
                            {"new_payers": "payers", "new_net": "net", "new_gross": "gross"}))
     if "playing_time" in families and ts:
         parts.append(_long(kpis.playing_time(a_win, span, ts), keys, {"playing_time": "seconds"}))
@@ -108,16 +115,18 @@ def daily_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
                 .select("game_code", F.col("day").alias("report_date"), F.lit("a1").alias("timing"), "acu", "pcu"))
         parts.append(_long(conc, keys, {"acu": "acu", "pcu": "pcu"}))
     if "total_registered" in families and "a1" in ts:
-        tot = kpis.total_users(a, h, span).withColumn("timing", F.lit("a1"))
+        tot = kpis.total_users(a, h, span, known=kn).withColumn("timing", F.lit("a1"))
         parts.append(_long(tot, keys, {"total_registered": "total"}))
     lags = [tm.rolling_days(t) for t in rolling]
     if lags:
         if "user_retention" in families:
             parts.append(_long(kpis.user_retention(a_win, span, lags), keys, {"user_retention": "rate"}))
         if "new_user_retention" in families:
-            parts.append(_long(kpis.new_user_retention(a, h, span, lags), keys, {"new_user_retention": "rate"}))
+            parts.append(_long(kpis.new_user_retention(a_win, h, span, lags, known=kn) if kn is not None else
+                               kpis.new_user_retention(a, h, span, lags), keys, {"new_user_retention": "rate"}))
         if "payer_retention" in families:
-            parts.append(_long(kpis.payer_retention(p, h, span, lags), keys, {"payer_retention": "rate"}))
+            parts.append(_long(kpis.payer_retention(p_win, h, span, lags, known=kn) if kn is not None else
+                               kpis.payer_retention(p, h, span, lags), keys, {"payer_retention": "rate"}))
     out = parts[0]
     for x in parts[1:]:
         out = out.unionByName(x)

@@ -89,3 +89,14 @@ def test_single_day_report_equals_the_span_jobs(spark, root):
 def kpis_module():
     from playmetrics.operators import kpis
     return kpis
+
+
+def test_report_from_stored_known_accounts_equals_full_scan(spark, root):
+    from playmetrics.plans import reports as rp
+    t = Tables(spark, root)
+    known = lc.known_accounts(t.activity_log, t.payment_log, t.account_history)
+    args = (t.activity_log, t.payment_log, t.ccu_log, t.account_history, "ironkite", "2026-04-12")
+    a = {(r.kpi, r.timing): r.value for r in rp.daily_kpi_report(*args).collect()}
+    b = {(r.kpi, r.timing): r.value for r in rp.daily_kpi_report(*args, known=known).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
