@@ -93,20 +93,22 @@ def payer_retention_by_server(payments, history, merges, span, lags=kpis.RETENTI
 def os_active_users(activity, span, timings=DIM_TIMINGS) -> DataFrame:
     """Actives per OS keeping one OS per account and window: ios if any row is ios, else android, else blank.
 
-    ``count(rank >= k)`` is a plain distinct count over the rows of rank at least k, so the count of accounts whose
-    best rank is exactly k is the difference of two exact window counts.
+    The accounts whose best OS rank in a window is at least k are a plain distinct count over rows of rank >= k, so
+    each row is expanded to the thresholds it reaches and one windowed count gives all three; the count of
+    accounts whose best rank is exactly k is the difference of neighbouring thresholds.
     """
-    a = activity.withColumn("_rank", dims.os_rank(dims.os_class(F.col("os")))).withColumn(
-        "day", lc.day_of("log_date"))
+    a = (activity.withColumn("_rank", dims.os_rank(dims.os_class(F.col("os"))))
+         .select("game_code", "id", lc.day_of("log_date").alias("day"),
+                 F.explode(F.sequence(F.lit(0), F.col("_rank"))).alias("k")))
+    ge = win.distinct_over_windows(a, ["game_code", "k"], "id", "day", timings, span, value="n")
     keys = ["game_code", "report_date", "timing"]
-    ge = [win.distinct_over_windows(a.where(F.col("_rank") >= k), ["game_code"], "id", "day", timings, span,
-                                    value=f"ge{k}") for k in (0, 1, 2)]
-    j = ge[0].join(ge[1], keys, "left").join(ge[2], keys, "left").fillna(0, ["ge1", "ge2"])
-    out = j.select(*keys, F.explode(F.array(
+    wide = ge.groupBy(*keys).agg(*[F.coalesce(F.max(F.when(F.col("k") == k, F.col("n"))), F.lit(0)).alias(f"ge{k}")
+                                   for k in (0, 1, 2)])
+    out = wide.select(*keys, F.explode(F.array(
         F.struct(F.lit("ios").alias("os"), F.col("ge2").alias("active")),
         F.struct(F.lit("android").alias("os"), (F.col("ge1") - F.col("ge2")).alias("active")),
         F.struct(F.lit("").alias("os"), (F.col("ge0") - F.col("ge1")).alias("active")))).alias("_o"))
-    return (out.select("game_code", "report_date", "timing", "_o.os", F.col("_o.active").cast("long").alias("active"))
+    return (out.select(*keys, "_o.os", F.col("_o.active").cast("long").alias("active"))
             .where(F.col("active") > 0))
 
 
