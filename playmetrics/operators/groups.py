@@ -79,7 +79,7 @@ def first_charge_revenue_by_server(payments, history, merges, span, timings=DIM_
     fp = lc.first_paid(payments, history)
     pay = (merged_server(payments.where(F.col("id").isNotNull()), merges)
            .withColumn("day", lc.day_of("log_date")).join(fp, ["game_code", "id"], "inner"))
-    out = kpis._revenue_of_selected(pay, "first_paid", ["game_code", "sid"], span, timings, None)
+    out = kpis.revenue_of_selected(pay, "first_paid", ["game_code", "sid"], span, timings, None)
     return out.where(F.col("_rows") > 0).drop("_rows")
 
 

@@ -75,7 +75,7 @@ def revenue_window(payments: DataFrame, span, timings=ALL_TIMINGS, groups=G, spi
     return out.drop("_rows")
 
 
-def _revenue_of_selected(pay: DataFrame, lo: str, groups, span, timings, spine_df) -> DataFrame:
+def revenue_of_selected(pay: DataFrame, lo: str, groups, span, timings, spine_df) -> DataFrame:
     """Payers and sums of payments counted in windows containing both the payment day and the ``lo`` day."""
     payers = win.distinct_over_windows(pay, groups, "id", "day", timings, span, spine_df, value="payers", lo=lo)
     sums = win.sums_over_intervals(pay, groups, "day", lo, {"net": F.col("net_amt"), "gross": F.col("gross_amt")},
@@ -90,7 +90,7 @@ def new_user_revenue(activity, history, payments, span, timings=ALL_TIMINGS, gro
     """Payers and revenue in the window from accounts registered in that same window (each account once)."""
     reg = _reg(activity, history, known)
     pay = _with_day(payments.where(F.col("id").isNotNull())).join(reg, ["game_code", "id"], "inner")
-    out = _revenue_of_selected(pay, "reg_date", groups, span, timings, _games(payments) if spine else None)
+    out = revenue_of_selected(pay, "reg_date", groups, span, timings, _games(payments) if spine else None)
     if not spine:
         out = out.where(F.col("_rows") > 0)
     return out.drop("_rows")

@@ -160,29 +160,30 @@ def group_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
     """
     def only(df):
         return df.where(F.col("game_code") == game)
-    a = dimension(only(activity), by, merges, attrs)
-    p = dimension(only(payments), by, merges, attrs) if by != "os" or "os" in payments.columns else None
-    h = only(history)
     span, ts, g = (day, day), [tm.check(timing)], ["game_code", "grp"]
+    # Registration and first payment need all history; every windowed count only the dates its window reaches.
+    a_all, h = only(activity), only(history)
+    a = dimension(pruned(a_all, day, ts), by, merges, attrs)
+    p = dimension(pruned(only(payments), day, ts), by, merges, attrs)
     keys = ["game_code", "grp", "report_date"]
     parts = [_long(kpis.active_users(a, span, ts, groups=g, spine=False), keys, {"active": "active"})]
-    reg = lc.registrations(a, h)
+    reg = lc.registrations(a_all, h)
     reg_rows = a.where(F.col("id").isNotNull()).select("game_code", "id", lc.day_of("log_date").alias("reg_date"),
                                                         "grp")
     pairs = reg.join(reg_rows, ["game_code", "id", "reg_date"], "left").withColumn(
         "grp", F.coalesce("grp", F.lit("other")))
+    pairs = pairs.where(F.col("reg_date") >= F.lit(earliest_day(day, ts)).cast("date"))
     parts.append(_long(win.distinct_over_windows(pairs, g, "id", "reg_date", ts, span, value="registered"), keys,
                        {"registered": "registered"}))
-    if p is not None:
-        parts.append(_long(kpis.revenue_window(p, span, ts, groups=g, spine=False), keys,
-                           {"payers": "payers", "net": "net", "gross": "gross"}))
-        parts.append(_long(kpis.new_user_revenue(a, h, p, span, ts, groups=g, spine=False), keys,
-                           {"new_payers": "payers", "new_net": "net", "new_gross": "gross"}))
-        fp = lc.first_paid(only(payments), h)
-        sel = (p.where(F.col("id").isNotNull()).withColumn("day", lc.day_of("log_date"))
-               .join(fp, ["game_code", "id"], "inner"))
-        fc = kpis._revenue_of_selected(sel, "first_paid", g, span, ts, None).where(F.col("_rows") > 0)
-        parts.append(_long(fc, keys, {"first_payers": "payers", "first_net": "net", "first_gross": "gross"}))
+    parts.append(_long(kpis.revenue_window(p, span, ts, groups=g, spine=False), keys,
+                       {"payers": "payers", "net": "net", "gross": "gross"}))
+    parts.append(_long(kpis.new_user_revenue(a_all, h, p, span, ts, groups=g, spine=False), keys,
+                       {"new_payers": "payers", "new_net": "net", "new_gross": "gross"}))
+    fp = lc.first_paid(only(payments), h)
+    sel = (p.where(F.col("id").isNotNull()).withColumn("day", lc.day_of("log_date"))
+           .join(fp, ["game_code", "id"], "inner"))
+    fc = kpis.revenue_of_selected(sel, "first_paid", g, span, ts, None).where(F.col("_rows") > 0)
+    parts.append(_long(fc, keys, {"first_payers": "payers", "first_net": "net", "first_gross": "gross"}))
     n = tm.rolling_days(timing)
     if n is not None:
         ad = a.withColumn("day", lc.day_of("log_date"))
@@ -190,12 +191,11 @@ def group_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
         cohort = ad.join(reg, ["game_code", "id"]).where(F.col("day") == F.col("reg_date"))
         parts.append(_long(win.retention(cohort, ad, g, "id", "day", [n], span), keys,
                            {"new_user_retention": "rate"}))
-        if p is not None:
-            pd_ = p.withColumn("day", lc.day_of("log_date"))
-            fpc = pd_.join(lc.first_paid(only(payments), h), ["game_code", "id"]).where(
-                F.col("day") == F.col("first_paid"))
-            parts.append(_long(win.retention(fpc, pd_, g, "id", "day", [n], span), keys,
-                               {"payer_retention": "rate"}))
+        pd_ = p.withColumn("day", lc.day_of("log_date"))
+        fpc = pd_.join(lc.first_paid(only(payments), h), ["game_code", "id"]).where(
+            F.col("day") == F.col("first_paid"))
+        parts.append(_long(win.retention(fpc, pd_, g, "id", "day", [n], span), keys,
+                           {"payer_retention": "rate"}))
     if by == "server" and timing == "a1":
         conc = (grp.server_concurrency(only(ccu), merges).where(F.col("day") == F.lit(day).cast("date"))
                 .select("game_code", F.col("sid").alias("grp"), F.col("day").alias("report_date"),

@@ -100,3 +100,25 @@ def test_report_from_stored_known_accounts_equals_full_scan(spark, root):
     b = {(r.kpi, r.timing): r.value for r in rp.daily_kpi_report(*args, known=known).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_group_report_equals_the_span_jobs(spark, root):
+    """The one-day server report, with its pruned scans, agrees with the all-days server jobs on that day."""
+    from playmetrics.jobs import groups as jg
+    from playmetrics.jobs import reports
+    day, game = "2026-03-29", "lotusgate"
+    rep = reports.group_kpi_report(spark, root, game=game, day=day, timing="a7", by="server")
+    got = {(r.kpi, r.group_value): r.value for r in rep.collect()}
+    checks = [(jg.active_users_by_server(spark, root), {"active": "active"}),
+              (jg.first_charge_revenue_by_server(spark, root),
+               {"first_payers": "payers", "first_net": "net", "first_gross": "gross"}),
+              (jg.user_retention_by_server(spark, root), {"user_retention": "rate"}),
+              (jg.payer_retention_by_server(spark, root), {"payer_retention": "rate"})]
+    seen = 0
+    for df, names in checks:
+        rows = df.where((F.col("game_code") == game) & (F.col("report_date") == day) & (F.col("timing") == "a7"))
+        for r in rows.collect():
+            for kpi, col in names.items():
+                assert abs(got[(kpi, r.sid)] - float(r[col])) < 1e-6, (kpi, r.sid)
+                seen += 1
+    assert seen > 0
