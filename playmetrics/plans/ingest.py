@@ -10,6 +10,7 @@ table, registrations and first charges. Tables are written partitioned by game a
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,22 @@ def daily_ingest(spark: SparkSession, raw, docs, history, apps, games, out_root:
     Activity, payments and CCU are staged once under the shared checkpoint folder, so the derived tables read
     them back and a lost executor never re-parses the raw feeds.
     """
-    tables = build_tables(raw, docs, history, apps, games, start, end,
-                          materialise=lambda df, name: sinks.stage(df, f"ingest-{name}"))
+    with ExitStack() as stack:
+        tables = build_tables(raw, docs, history, apps, games, start, end,
+                              materialise=lambda df, name: stack.enter_context(sinks.staged(df, f"ingest-{name}")))
+        _write_all(spark, tables, out_root, start, end)
+    counts = []
+    for name in ("activity", "payment", "ccu", "register", "first_charge"):
+        df = spark.read.parquet(os.path.join(out_root, name))
+        counts.append(df.groupBy("game_code", "ds").agg(F.count(F.lit(1)).alias("rows"))
+                      .withColumn("table", F.lit(name)))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.select("table", "game_code", "ds", "rows")
+
+
+def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_root: str, start: str, end: str) -> None:
     games_seen = None
     for name in ("activity", "payment", "ccu"):
         g = tables[name].select("game_code").distinct()
@@ -100,12 +115,3 @@ def daily_ingest(spark: SparkSession, raw, docs, history, apps, games, out_root:
             df.write.mode("overwrite").parquet(path)
             continue
         sinks.write_partitions(df, path, ["game_code", "ds"], scope)
-    counts = []
-    for name in ("activity", "payment", "ccu", "register", "first_charge"):
-        df = spark.read.parquet(os.path.join(out_root, name))
-        counts.append(df.groupBy("game_code", "ds").agg(F.count(F.lit(1)).alias("rows"))
-                      .withColumn("table", F.lit(name)))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("table", "game_code", "ds", "rows")

@@ -8,6 +8,7 @@ scoped partition that got none; Spark's overwrite then clears its previous conte
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,17 +67,37 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` under the shared checkpoint folder and read it back, cutting its lineage.
 
     Needed before replacing partitions that ``df`` itself reads, and to make a long job restartable: a lost
-    executor recomputes from the staged files, not from the sources.
+    executor recomputes from the staged files, not from the sources. Prefer :func:`staged`, which also removes
+    the folder when the caller is done with it.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, name: str):
+    """Like :func:`stage`, for the duration of a ``with`` block; the staged folder, made by this call, is removed
+    afterwards."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        _remove_own(spark, path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def replace_touched(df: DataFrame, path: str, partition_cols: list[str], scope: DataFrame | None = None) -> None:
     """Stage ``df`` first, then replace only the partitions it touches (plus an explicit ``scope``)."""
-    staged = stage(df, "rewrite")
-    write_partitions(staged, path, partition_cols, scope if scope is not None else staged)
+    with staged(df, "rewrite") as fixed:
+        write_partitions(fixed, path, partition_cols, scope if scope is not None else fixed)
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
@@ -107,7 +128,8 @@ def replace_kpis(spark: SparkSession, kpis: DataFrame, store: str, scope: DataFr
         keep = (stored.join(touched, parts, "left_semi")
                 .join(scope.select(*keys).distinct(), keys, "left_anti"))
         new = new.unionByName(keep.select(*new.columns))
-    write_partitions(stage(new, "kpi-merge"), store, parts, scope.select(*parts).distinct())
+    with staged(new, "kpi-merge") as merged:
+        write_partitions(merged, store, parts, scope.select(*parts).distinct())
     return spark.read.parquet(store)
 
 
