@@ -1,6 +1,6 @@
 -- One row per game and day having activity, payments and CCU samples.
 WITH a AS (SELECT game_code, CAST(log_date AS DATE) AS day, COUNT(DISTINCT id) AS active FROM activity_log GROUP BY ALL),
-p AS (SELECT game_code, CAST(log_date AS DATE) AS day, COUNT(DISTINCT id) AS payers, COALESCE(SUM(net_amt), 0) AS net,
+p AS (SELECT game_code, CAST(log_date AS DATE) AS day, COUNT(DISTINCT id) AS payers, SUM(net_amt) AS net,
              SUM(gross_amt) AS gross FROM payment_log GROUP BY ALL),
 c AS (SELECT game_code, CAST(log_date AS DATE) AS day, MAX(total) AS pcu, AVG(total) AS acu
       FROM (SELECT game_code, log_date, SUM(ccu) AS total FROM ccu_log WHERE ccu IS NOT NULL GROUP BY ALL) GROUP BY ALL),

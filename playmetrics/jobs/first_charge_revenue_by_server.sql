@@ -17,6 +17,6 @@ p AS (SELECT x.game_code, x.id, x.net_amt, x.gross_amt, CAST(x.log_date AS DATE)
       FROM payment_log x JOIN fp f ON f.game_code = x.game_code AND f.id = x.id
       LEFT JOIN m ON m.game_code = x.game_code AND m.id = x.sid)
 SELECT p.game_code, w.report_date, w.timing, p.sid, COUNT(DISTINCT p.id) AS payers,
-       COALESCE(SUM(p.net_amt), 0) AS net, SUM(p.gross_amt) AS gross
+       SUM(p.net_amt) AS net, SUM(p.gross_amt) AS gross
 FROM win w JOIN p ON p.day BETWEEN w.ws AND w.report_date AND p.first_paid BETWEEN w.ws AND w.report_date
 GROUP BY ALL

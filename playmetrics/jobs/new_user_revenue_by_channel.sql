@@ -15,6 +15,6 @@ p AS (SELECT x.game_code, x.id, x.net_amt, x.gross_amt, CAST(x.log_date AS DATE)
              CASE WHEN trim(COALESCE(x.channel, '')) = '' THEN 'other' ELSE x.channel END AS channel
       FROM payment_log x JOIN reg r ON r.game_code = x.game_code AND r.id = x.id)
 SELECT p.game_code, w.report_date, w.timing, p.channel, COUNT(DISTINCT p.id) AS payers,
-       COALESCE(SUM(p.net_amt), 0) AS net, SUM(p.gross_amt) AS gross
+       SUM(p.net_amt) AS net, SUM(p.gross_amt) AS gross
 FROM win w JOIN p ON p.day BETWEEN w.ws AND w.report_date AND p.reg_date BETWEEN w.ws AND w.report_date
 GROUP BY ALL

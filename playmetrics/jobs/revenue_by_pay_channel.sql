@@ -11,6 +11,6 @@ p AS (SELECT *, CAST(log_date AS DATE) AS day,
              CASE WHEN trim(COALESCE(pay_channel, '')) = '' THEN 'other' ELSE pay_channel END AS pc
       FROM payment_log)
 SELECT p.game_code, w.report_date, w.timing, p.pc AS pay_channel, COUNT(DISTINCT p.id) AS payers,
-       COALESCE(SUM(p.net_amt), 0) AS net, SUM(p.gross_amt) AS gross
+       SUM(p.net_amt) AS net, SUM(p.gross_amt) AS gross
 FROM win w JOIN p ON p.day BETWEEN w.ws AND w.report_date
 GROUP BY ALL

@@ -126,7 +126,7 @@ def daily_scorecard(activity, payments, ccu, history) -> DataFrame:
     act = activity.groupBy("game_code", lc.day_of("log_date").alias("day")).agg(
         F.count_distinct("id").alias("active"))
     pay = payments.groupBy("game_code", lc.day_of("log_date").alias("day")).agg(
-        F.count_distinct("id").alias("payers"), F.coalesce(F.sum("net_amt"), F.lit(0.0)).alias("net"),
+        F.count_distinct("id").alias("payers"), F.sum("net_amt").alias("net"),
         F.sum("gross_amt").alias("gross"))
     conc = kpis.game_concurrency(ccu)
     nu = (lc.first_seen(activity, history).groupBy("game_code", F.col("first_seen").alias("day"))

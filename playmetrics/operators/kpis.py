@@ -105,8 +105,7 @@ def first_charge_revenue(payments, history, span, timings=ALL_TIMINGS, known: Da
     sums = win.sums_over_intervals(pay, G, "day", "first_paid",
                                    {"net": F.col("net_amt"), "gross": F.col("gross_amt")}, timings, span, spine_df)
     keys = [*G, "report_date", "timing"]
-    return payers.join(sums, keys, "left").select(*keys, "payers", F.coalesce("net", F.lit(0.0)).alias("net"),
-                                                  F.coalesce("gross", F.lit(0.0)).alias("gross"))
+    return payers.join(sums, keys, "left").select(*keys, "payers", "net", "gross")
 
 
 def playing_time(activity, span, timings=ALL_TIMINGS) -> DataFrame:

@@ -121,6 +121,12 @@ def distinct_over_windows(df: DataFrame, groups: list[str], key: str, day: str,
     return out
 
 
+def _finish(n: str) -> Column:
+    """A window sum in SQL terms: 0 for a window without rows, null when every value in it is null."""
+    return (F.when(F.col(f"_nn_{n}") > 0, F.col(n)).when(F.col("_rows") == 0, F.lit(0))
+            .otherwise(F.lit(None)).alias(n))
+
+
 def sums_over_intervals(df: DataFrame, groups: list[str], day: str, lo: str, measures: dict[str, Column],
                         timings: list[str], span: tuple[str, str],
                         spine_groups: DataFrame | None = None) -> DataFrame:
@@ -131,36 +137,39 @@ def sums_over_intervals(df: DataFrame, groups: list[str], day: str, lo: str, mea
     """
     start, end = span
     dec = "decimal(38,8)"
-    names = list(measures) + ["_rows"]
+    counts = [f"_nn_{n}" for n in measures] + ["_rows"]
+    names = list(measures) + counts
     if start == end:
         lo_c, hi_c = F.least(F.col(lo), F.col(day)), F.greatest(F.col(lo), F.col(day))
         one = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
                .select(*groups, *[c.alias(n) for n, c in measures.items()],
                        _single_day_timings(lo_c, hi_c, timings, start))
                .groupBy(*groups, "timing")
-               .agg(*[F.coalesce(F.sum(F.col(n).cast(dec)), F.lit(0)).cast("double").alias(n) for n in measures],
-                    F.count(F.lit(1)).alias("_rows"))
+               .agg(*[F.sum(F.col(n).cast(dec)).alias(n) for n in measures],
+                    *[F.count(n).alias(f"_nn_{n}") for n in measures], F.count(F.lit(1)).alias("_rows"))
                .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", *names))
         out = _single_day_spine(one, groups, start, timings, spine_groups, names)
-        return out.select(*groups, "report_date", "timing", *[F.col(n).cast("double") for n in measures],
-                          F.col("_rows").cast("long"))
-    rows = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
-            .groupBy(*groups, F.least(F.col(lo), F.col(day)).alias("_lo"),
-                     F.greatest(F.col(lo), F.col(day)).alias("_hi"))
-            .agg(*[F.sum(c.cast(dec)).alias(n) for n, c in measures.items()], F.count(F.lit(1)).alias("_rows"))
-            .select(*groups, "_lo", "_hi", *names, _explode_timings(timings)))
-    s, e = _covered(F.col("_lo"), F.col("_hi"), timings)
-    iv = (rows.select(*groups, "timing", F.greatest(s, F.lit(start).cast("date")).alias("_s"), e.alias("_e"),
-                      *names)
-          .where((F.col("_e") > F.col("_s")) & (F.col("_s") <= F.lit(end).cast("date"))))
-    ev = iv.select(*groups, "timing", F.explode(F.array(
-        F.struct(F.col("_s").alias("report_date"), *[F.col(n).alias(n) for n in names]),
-        F.struct(F.col("_e").alias("report_date"), *[(-F.col(n)).alias(n) for n in names]))).alias("_ev"))
-    deltas = (ev.select(*groups, "timing", "_ev.*").where(F.col("report_date") <= F.lit(end).cast("date"))
-              .groupBy(*groups, "timing", "report_date").agg(*[F.sum(n).alias(n) for n in names]))
-    out = _running(deltas, groups, span, timings, spine_groups, names)
+    else:
+        rows = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
+                .groupBy(*groups, F.least(F.col(lo), F.col(day)).alias("_lo"),
+                         F.greatest(F.col(lo), F.col(day)).alias("_hi"))
+                .agg(*[F.sum(c.cast(dec)).alias(n) for n, c in measures.items()],
+                     *[F.count(c).alias(f"_nn_{n}") for n, c in measures.items()], F.count(F.lit(1)).alias("_rows"))
+                .select(*groups, "_lo", "_hi", *names, _explode_timings(timings)))
+        s_, e_ = _covered(F.col("_lo"), F.col("_hi"), timings)
+        iv = (rows.select(*groups, "timing", F.greatest(s_, F.lit(start).cast("date")).alias("_s"), e_.alias("_e"),
+                          *names)
+              .where((F.col("_e") > F.col("_s")) & (F.col("_s") <= F.lit(end).cast("date"))))
+        zero = {n: F.coalesce(F.col(n), F.lit(0).cast(dec)) for n in measures}
+        ev = iv.select(*groups, "timing", F.explode(F.array(
+            F.struct(F.col("_s").alias("report_date"), *[zero.get(n, F.col(n)).alias(n) for n in names]),
+            F.struct(F.col("_e").alias("report_date"), *[(-zero.get(n, F.col(n))).alias(n) for n in names])))
+            .alias("_ev"))
+        deltas = (ev.select(*groups, "timing", "_ev.*").where(F.col("report_date") <= F.lit(end).cast("date"))
+                  .groupBy(*groups, "timing", "report_date").agg(*[F.sum(n).alias(n) for n in names]))
+        out = _running(deltas, groups, span, timings, spine_groups, names)
     return out.select(*groups, "report_date", "timing",
-                      *[F.col(n).cast("double").alias(n) for n in measures], F.col("_rows").cast("long"))
+                      *[_finish(n).cast("double").alias(n) for n in measures], F.col("_rows").cast("long"))
 
 
 def sums_over_windows(df: DataFrame, groups: list[str], day: str, measures: dict[str, Column],
@@ -169,20 +178,24 @@ def sums_over_windows(df: DataFrame, groups: list[str], day: str, measures: dict
     """Window sums of additive measures per ``groups``, report day in ``span`` and timing.
 
     ``measures`` maps output names to per-row expressions. A ``_rows`` count is always included so callers can keep
-    only windows that have rows. Days of the span with no rows contribute zeros, so empty windows give 0.
+    only windows that have rows. A window without rows sums to 0; one whose values are all null sums to null.
     """
     start, end = span
-    names = list(measures) + ["_rows"]
+    counts = [f"_nn_{n}" for n in measures] + ["_rows"]
+    names = list(measures) + counts
     if start == end:
         d = F.col(day)
         one = (df.where(d.isNotNull())
                .select(*groups, *[c.alias(n) for n, c in measures.items()], _single_day_timings(d, d, timings, start))
                .groupBy(*groups, "timing")
-               .agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in measures], F.count(F.lit(1)).alias("_rows"))
+               .agg(*[F.sum(n).alias(n) for n in measures], *[F.count(n).alias(f"_nn_{n}") for n in measures],
+                    F.count(F.lit(1)).alias("_rows"))
                .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", *names))
-        return _single_day_spine(one, groups, start, timings, spine_groups, names)
+        out = _single_day_spine(one, groups, start, timings, spine_groups, names)
+        return out.select(*groups, "report_date", "timing", *[_finish(n) for n in measures], "_rows")
     daily = (df.groupBy(*groups, F.col(day).alias("_day"))
-             .agg(*[F.sum(c).alias(n) for n, c in measures.items()], F.count(F.lit(1)).alias("_rows")))
+             .agg(*[F.sum(c).alias(n) for n, c in measures.items()],
+                  *[F.count(c).alias(f"_nn_{n}") for n, c in measures.items()], F.count(F.lit(1)).alias("_rows")))
     base = spine_groups if spine_groups is not None else daily
     zeros = (base.select(*groups).distinct()
              .select(*groups, tm.report_days(start, end).alias("_day"),
@@ -203,7 +216,8 @@ def sums_over_windows(df: DataFrame, groups: list[str], day: str, measures: dict
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    out = out.where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return out.select(*groups, "report_date", "timing", *[_finish(n) for n in measures], "_rows")
 
 
 def retention(cohort: DataFrame, returns: DataFrame, groups: list[str], key: str, day: str, lags: list[int],
