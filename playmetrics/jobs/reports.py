@@ -12,10 +12,13 @@ from playmetrics.sources.tables import Tables
 
 
 def daily_kpi_report(spark: SparkSession, root: str, game: str = "lotusgate", day: str = "2026-03-29",
-                     closed_only: bool = False) -> DataFrame:
+                     closed_only: bool = False, known_path: str | None = None) -> DataFrame:
+    """The daily report of one game and day. ``known_path`` names a stored known-accounts table (first_seen,
+    first_paid per account), which spares the scan of all history."""
     t = Tables(spark, root)
+    known = spark.read.parquet(known_path) if known_path else None
     return reports.daily_kpi_report(t.activity_log, t.payment_log, t.ccu_log, t.account_history, game, day,
-                                    closed_only=closed_only)
+                                    closed_only=closed_only, known=known)
 
 
 def group_kpi_report(spark: SparkSession, root: str, game: str = "lotusgate", day: str = "2026-03-29",
