@@ -21,20 +21,25 @@ def _partition_path(root: str, cols: list[str], values: tuple) -> str:
     return root.rstrip("/") + "/" + "/".join(f"{c}={v}" for c, v in zip(cols, values))
 
 
-def stored_partitions(spark: SparkSession, path: str, partition_cols: list[str]) -> set[tuple]:
-    """Partition values already stored under ``path``, from the file listing (no data is read)."""
+def stored_files(spark: SparkSession, path: str, partition_cols: list[str]) -> dict[tuple, frozenset]:
+    """Files of each stored partition, from the file listing (no data is read)."""
     try:
         files = spark.read.parquet(path).inputFiles()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
+            return {}
         raise
-    out = set()
+    out: dict[tuple, set] = {}
     for f in files:
         parts = dict(seg.split("=", 1) for seg in f.split("/") if "=" in seg)
         if all(c in parts for c in partition_cols):
-            out.add(tuple(unquote(parts[c]) for c in partition_cols))
-    return out
+            out.setdefault(tuple(unquote(parts[c]) for c in partition_cols), set()).add(f)
+    return {k: frozenset(v) for k, v in out.items()}
+
+
+def stored_partitions(spark: SparkSession, path: str, partition_cols: list[str]) -> set[tuple]:
+    """Partition values already stored under ``path``."""
+    return set(stored_files(spark, path, partition_cols))
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], scope: DataFrame | None = None,
@@ -42,12 +47,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], scope:
     """Replace the partitions of ``df`` under ``path`` (dynamic overwrite).
 
     ``scope`` lists partition values (same columns) that this run owns: any of them that is stored but got no rows
-    now is replaced by an empty file, so stale rows never survive a rerun. Only stored partitions need this, so a
-    first load writes no empty files. Rows are rebalanced on the partition columns so each partition is written by
-    few tasks and files stay large.
+    now is replaced by an empty file, so stale rows never survive a rerun. Which partitions got rows is read from
+    the file listing before and after the write (a rewritten partition has new files), so ``df`` is computed once.
+    A first load writes no empty files. Rows are rebalanced on the partition columns so each partition is written
+    by few tasks and files stay large.
     """
     spark = df.sparkSession
-    before = stored_partitions(spark, path, partition_cols) if scope is not None else set()
+    before = stored_files(spark, path, partition_cols) if scope is not None else {}
     # The scope may be derived from the stored table itself, so it is resolved before anything is replaced.
     owned = ({tuple(str(v) for v in r) for r in scope.select(*partition_cols).distinct().collect()}
              if before else set())
@@ -56,10 +62,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], scope:
      .partitionBy(*partition_cols).parquet(path))
     if not before:
         return
-    present = {tuple(str(v) for v in r) for r in df.select(*partition_cols).distinct().collect()}
+    after = stored_files(spark, path, partition_cols)
+    stale = sorted(k for k in owned & set(before) if after.get(k) == before[k])
+    if not stale:
+        return
     data_cols = [f for f in df.schema.fields if f.name not in partition_cols]
     empty = spark.createDataFrame([], T.StructType(data_cols))
-    for values in sorted((owned & before) - present):
+    for values in stale:
         empty.write.mode("overwrite").parquet(_partition_path(path, partition_cols, values))
 
 
