@@ -122,3 +122,13 @@ def test_group_report_equals_the_span_jobs(spark, root):
                 assert abs(got[(kpi, r.sid)] - float(r[col])) < 1e-6, (kpi, r.sid)
                 seen += 1
     assert seen > 0
+
+
+def test_group_report_runs_for_every_dimension(spark, root):
+    from playmetrics.jobs import reports
+    for by in ("os", "channel", "package"):
+        rep = reports.group_kpi_report(spark, root, game="ironkite", day="2026-04-12", timing="a1", by=by)
+        rows = rep.collect()
+        assert rows and all(r.group_dim == by and r.group_value not in (None, "", " ") for r in rows)
+        active = sum(r.value for r in rows if r.kpi == "active")
+        assert active >= 1
