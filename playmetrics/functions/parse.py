@@ -56,10 +56,6 @@ def as_double(text: Column) -> Column:
     return text.try_cast("double")
 
 
-def try_cast(col: Column, to: str) -> Column:
-    return col.try_cast(to)
-
-
 def json_object(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object with an explicit schema plus a corrupt-record column.
 

@@ -7,7 +7,6 @@ scoped partition that got none; Spark's overwrite then clears its previous conte
 
 from __future__ import annotations
 
-import uuid
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -154,6 +153,3 @@ def read_jdbc(spark: SparkSession, url: str, table: str, predicates: list[str] |
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
     df.write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
 
-
-def unique_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -8,7 +8,6 @@ raises, so a broken snapshot can never make every account look new.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +71,6 @@ def read_window(df: DataFrame, report_date: str, timing: str, day_col: str = "ds
     return df.where(F.col(day_col).between(F.lit(start).cast("date"), F.lit(report_date).cast("date")))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
 
 def read_catalog(spark: SparkSession, table: str, day: str, columns: dict[str, str], day_col: str = "ds") -> DataFrame:
     """One day partition of a catalog table, with columns renamed (``{stored: wanted}``)."""
