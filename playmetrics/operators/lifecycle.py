@@ -115,6 +115,20 @@ def first_charges(payments: DataFrame, history: DataFrame, span: tuple[str, str]
         "game_code", "id", "charge_date", "log_date", "os", "pay_channel", "gross_amt", "net_amt")
 
 
+def first_charges_from_flag(payments: DataFrame, span: tuple[str, str], flag: str = "first_charge") -> DataFrame:
+    """First charges for feeds that mark them themselves (``flag = '1'``): the earliest flagged payment per
+    account, by OS descending then time, within the span."""
+    start, end = span
+    rows = (payments.where((F.col(flag) == "1") & F.col("id").isNotNull())
+            .select("game_code", "id", day_of("log_date").alias("charge_date"), "log_date", "os", "pay_channel",
+                    "gross_amt", "net_amt"))
+    first = rows.groupBy("game_code", "id").agg(F.min("charge_date").alias("charge_date")).where(
+        F.col("charge_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    chosen = _pick_first_by_os(rows, ["game_code", "id", "charge_date"],
+                               ["log_date", "os", "pay_channel", "gross_amt", "net_amt"])
+    return first.join(chosen, ["game_code", "id", "charge_date"], "inner")
+
+
 def new_devices(activity: DataFrame, history: DataFrame, span: tuple[str, str]) -> DataFrame:
     """Each device's first day in the span, keyed by device id; ``id`` is the account of the device's earliest
     activity row that day (null when that day is only in the historical export)."""

@@ -166,7 +166,13 @@ def group_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
     a = dimension(pruned(a_all, day, ts), by, merges, attrs)
     p = dimension(pruned(only(payments), day, ts), by, merges, attrs)
     keys = ["game_code", "grp", "report_date"]
-    parts = [_long(kpis.active_users(a, span, ts, groups=g, spine=False), keys, {"active": "active"})]
+    if by == "os":
+        # Actives keep one OS per account in the window (ios over android over blank), so OS groups add up.
+        act = (grp.os_active_users(pruned(a_all, day, ts), span, ts)
+               .withColumn("grp", dims.blank_to(F.col("os"))).drop("os"))
+    else:
+        act = kpis.active_users(a, span, ts, groups=g, spine=False)
+    parts = [_long(act, keys, {"active": "active"})]
     reg = lc.registrations(a_all, h)
     reg_rows = a.where(F.col("id").isNotNull()).select("game_code", "id", lc.day_of("log_date").alias("reg_date"),
                                                         "grp")

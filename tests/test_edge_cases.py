@@ -150,3 +150,22 @@ def test_epoch_to_report_time(spark):
     from playmetrics.operators import ingest
     r = one(ingest.ccu_documents(docs))
     assert r.log_date == dt.datetime(2026, 1, 2, 0, 0) and r.game_code == "g1" and r.ccu == 5
+
+
+def test_first_charge_flag_feeds(spark):
+    p = R.payments(spark, [{"id": "u1", "os": "ios", "log_date": "2026-03-02 10:00:00", "gross_amt": 1.0},
+                           {"id": "u1", "os": "ios", "log_date": "2026-03-03 10:00:00", "gross_amt": 2.0}])
+    p = p.withColumn("first_charge", F.when(F.col("gross_amt") == 2.0, "1").otherwise("0"))
+    r = one(lifecycle.first_charges_from_flag(p, ("2026-01-01", "2026-04-30")))
+    assert (r.charge_date, r.gross_amt) == (dt.date(2026, 3, 3), 2.0)
+
+
+def test_os_report_keeps_one_os_per_account(spark):
+    from playmetrics.plans import reports
+    a = R.activity(spark, [{"id": "u1", "os": "android", "log_date": "2026-03-14 08:00:00"},
+                           {"id": "u1", "os": "ios", "log_date": "2026-03-15 08:00:00"}])
+    empty = spark.createDataFrame([], "game_code string, id string, merge_id string")
+    rep = reports.group_kpi_report(a, R.payments(spark, []), R.ccu(spark, []), R.history(spark), empty, "g", D, "a7",
+                                   by="os")
+    act = {r.group_value: r.value for r in rep.where(F.col("kpi") == "active").collect()}
+    assert act == {"ios": 1.0}
