@@ -139,23 +139,31 @@ def daily_scorecard(activity, payments, ccu, history) -> DataFrame:
                     F.coalesce("new_payers", F.lit(0)).cast("long").alias("new_payers")))
 
 
-def retention_curve(activity, history, span, lags=(7, 14, 30, 60, 90)) -> DataFrame:
+def retention_curve(activity, history, span, lags=(7, 14, 30, 60, 90), by_os: bool = False) -> DataFrame:
     """Per game and registration day: cohort size and, for each lag, cohort accounts active on that later day
-    (null when the later day is past the span)."""
+    (null when the later day is past the span). With ``by_os`` cohorts are split by the account's OS on its
+    registration day (ios over android over blank), wherever it returns."""
     start, end = span
     reg = lc.registrations(activity, history).where(
         F.col("reg_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    keys = ["game_code", "reg_date"]
+    if by_os:
+        rank = (activity.where(F.col("id").isNotNull())
+                .groupBy("game_code", "id", lc.day_of("log_date").alias("reg_date"))
+                .agg(F.max(dims.os_rank(dims.os_class(F.col("os")))).alias("_rk")))
+        reg = reg.join(rank, ["game_code", "id", "reg_date"], "left").withColumn(
+            "os", F.when(F.col("_rk") == 2, "ios").when(F.col("_rk") == 1, "android").otherwise("")).drop("_rk")
+        keys = ["game_code", "reg_date", "os"]
     ud = (activity.where(F.col("id").isNotNull())
           .select("game_code", "id", lc.day_of("log_date").alias("day")).distinct())
-    back = (reg.select("game_code", "id", "reg_date", F.explode(F.array(*[F.lit(n) for n in lags])).alias("lag"))
+    back = (reg.select(*keys, "id", F.explode(F.array(*[F.lit(n) for n in lags])).alias("lag"))
             .withColumn("day", F.date_add("reg_date", F.col("lag")))
             .join(ud, ["game_code", "id", "day"], "left_semi"))
-    returned = back.groupBy("game_code", "reg_date").agg(
-        *[F.count_if(F.col("lag") == n).alias(f"_r{n}") for n in lags])
-    cohort = reg.groupBy("game_code", "reg_date").agg(F.count(F.lit(1)).alias("cohort"))
-    out = cohort.join(returned, ["game_code", "reg_date"], "left")
+    returned = back.groupBy(*keys).agg(*[F.count_if(F.col("lag") == n).alias(f"_r{n}") for n in lags])
+    cohort = reg.groupBy(*keys).agg(F.count(F.lit(1)).alias("cohort"))
+    out = cohort.join(returned, keys, "left")
     e = F.lit(end).cast("date")
-    return out.select("game_code", F.col("reg_date").alias("cohort_date"), "cohort",
+    return out.select("game_code", F.col("reg_date").alias("cohort_date"), *keys[2:], "cohort",
                       *[F.when(F.date_add("reg_date", n) <= e, F.coalesce(F.col(f"_r{n}"), F.lit(0)))
                         .cast("long").alias(f"ret_{n}") for n in lags])
 

@@ -132,3 +132,15 @@ def test_group_report_runs_for_every_dimension(spark, root):
         assert rows and all(r.group_dim == by and r.group_value not in (None, "", " ") for r in rows)
         active = sum(r.value for r in rows if r.kpi == "active")
         assert active >= 1
+
+
+def test_retention_curve_by_os_adds_up(spark, root):
+    from playmetrics.operators import analysis
+    t = Tables(spark, root)
+    span = ("2026-01-01", "2026-04-30")
+    whole = analysis.retention_curve(t.activity_log, t.account_history, span)
+    split = (analysis.retention_curve(t.activity_log, t.account_history, span, by_os=True)
+             .groupBy("game_code", "cohort_date").agg(F.sum("cohort").alias("c"), F.sum("ret_7").alias("r7")))
+    j = whole.join(split, ["game_code", "cohort_date"], "full")
+    assert j.where((F.col("c") != F.col("cohort")) | (F.coalesce("r7", F.lit(-1)) != F.coalesce("ret_7", F.lit(-1)))
+                   | F.col("c").isNull() | F.col("cohort").isNull()).count() == 0
