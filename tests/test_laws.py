@@ -144,3 +144,29 @@ def test_retention_curve_by_os_adds_up(spark, root):
     j = whole.join(split, ["game_code", "cohort_date"], "full")
     assert j.where((F.col("c") != F.col("cohort")) | (F.coalesce("r7", F.lit(-1)) != F.coalesce("ret_7", F.lit(-1)))
                    | F.col("c").isNull() | F.col("cohort").isNull()).count() == 0
+
+
+def test_report_ids_and_remaining_families(spark, root):
+    """Every report row carries base + timing offset as its id, and the remaining families agree with the
+    all-days jobs."""
+    from playmetrics.functions import timing as tmg
+    from playmetrics.jobs import reports
+    from playmetrics.plans.reports import KPI_BASE
+    day, game = "2026-03-29", "lotusgate"
+    rep = reports.daily_kpi_report(spark, root, game=game, day=day).collect()
+    for r in rep:
+        assert r.kpi_id == KPI_BASE[r.kpi] + tmg.TIMING_ID_OFFSET[r.timing]
+    got = {(r.kpi, r.timing): r.value for r in rep}
+    sel = (F.col("game_code") == game) & (F.col("report_date") == day)
+    for r in jk.registrations_window(spark, root).where(sel).collect():
+        assert got[("registered", r.timing)] == r.registered
+    for job, kpi in ((jk.user_retention, "user_retention"), (jk.new_user_retention, "new_user_retention")):
+        for r in job(spark, root).where(sel & F.col("timing").isin("a1", "a3", "a7", "a14", "a30")).collect():
+            assert abs(got[(kpi, r.timing)] - r.rate) < 1e-9
+    for r in jk.payer_retention(spark, root).where(sel & F.col("timing").isin("a1", "a3", "a7", "a14", "a30")).collect():
+        assert abs(got[("payer_retention", r.timing)] - r.rate) < 1e-9
+    c = jk.game_concurrency(spark, root).where((F.col("game_code") == game) & (F.col("day") == day)).first()
+    if c is not None:
+        assert abs(got[("acu", "a1")] - c.acu) < 1e-9 and got[("pcu", "a1")] == c.pcu
+    tot = jk.total_users(spark, root).where(sel).first()
+    assert got[("total_registered", "a1")] == tot.total
