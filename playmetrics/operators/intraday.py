@@ -55,20 +55,40 @@ def pack_hours(cumulative: DataFrame) -> DataFrame:
                     "max_users"))
 
 
-def _first_times(rows: DataFrame) -> DataFrame:
-    return (rows.where(F.col("id").isNotNull()).groupBy("game_code", "id").agg(F.min("log_date").alias("t"))
-            .select("game_code", F.to_date("t").alias("day"), F.hour("t").alias("hour")))
-
-
-def hourly_totals(activity: DataFrame, payments: DataFrame, history: DataFrame) -> DataFrame:
-    """Per hour: net revenue, accounts first seen and accounts first paying in that hour, plus a ``total`` row."""
-    hist = history.select("game_code", "id", "log_date", "kind")
-    seen = _first_times(activity.select("game_code", "id", "log_date")
-                        .unionByName(hist.where(F.col("kind") == "login").drop("kind")))
-    paid = _first_times(payments.select("game_code", "id", "log_date")
-                        .unionByName(hist.where(F.col("kind") == "charge").drop("kind")))
-    keys = ["game_code", "day", "hour"]
-    net = (payments.groupBy("game_code", lc.day_of("log_date").alias("day"), F.hour("log_date").alias("hour"))
+def _first_times(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Each account's first time, with the groups of that first row."""
+    first = (rows.where(F.col("id").isNotNull()).groupBy("game_code", "id")
+             .agg(F.min(F.struct("log_date", *groups)).alias("_f")))
+    return first.select("game_code", F.to_date("_f.log_date").alias("day"), F.hour("_f.log_date").alias("hour"),
+                        *[F.col(f"_f.{g}").alias(g) for g in groups])
+
+
+def hourly_totals(activity: DataFrame, payments: DataFrame, history: DataFrame,
+                  groups: list[str] | None = None) -> DataFrame:
+    """Per hour: net revenue, accounts first seen and accounts first paying in that hour, plus a ``total`` row.
+
+    With ``groups`` (e.g. the merged server) revenue is grouped by the payment's group and new accounts by the
+    group of their first row; historical rows carry no group and count under ``other``.
+    """
+    groups = groups or []
+
+    def hist(kind):
+        h = history.where(F.col("kind") == kind).select("game_code", "id", "log_date")
+        for g in groups:
+            h = h.withColumn(g, F.lit(None).cast("string"))
+        return h
+
+    def norm(df):
+        for g in groups:
+            df = df.withColumn(g, F.coalesce(F.col(g), F.lit("other")))
+        return df
+    seen = norm(_first_times(activity.select("game_code", "id", "log_date", *groups).unionByName(hist("login")),
+                             groups))
+    paid = norm(_first_times(payments.select("game_code", "id", "log_date", *groups).unionByName(hist("charge")),
+                             groups))
+    keys = ["game_code", "day", *groups, "hour"]
+    net = (norm(payments).groupBy("game_code", lc.day_of("log_date").alias("day"), *groups,
+                                  F.hour("log_date").alias("hour"))
            .agg(F.coalesce(F.sum("net_amt"), F.lit(0.0)).alias("net")))
     nu = seen.groupBy(*keys).agg(F.count(F.lit(1)).alias("new_users"))
     npy = paid.groupBy(*keys).agg(F.count(F.lit(1)).alias("new_payers"))
@@ -80,21 +100,28 @@ def hourly_totals(activity: DataFrame, payments: DataFrame, history: DataFrame)
                       F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
                       F.coalesce("new_payers", F.lit(0)).cast("long").alias("new_payers")))
     hourly = hourly.where((F.col("net") != 0) | (F.col("new_users") != 0) | (F.col("new_payers") != 0))
-    totals = (days.join(hourly, ["game_code", "day"], "left").groupBy("game_code", "day")
-              .agg(F.coalesce(F.sum("net"), F.lit(0.0)).alias("net"),
-                   F.coalesce(F.sum("new_users"), F.lit(0)).cast("long").alias("new_users"),
-                   F.coalesce(F.sum("new_payers"), F.lit(0)).cast("long").alias("new_payers"))
-              .withColumn("hour", F.lit("total")))
+    if groups:
+        totals = hourly.groupBy("game_code", "day", *groups).agg(
+            F.sum("net").alias("net"), F.sum("new_users").cast("long").alias("new_users"),
+            F.sum("new_payers").cast("long").alias("new_payers"))
+    else:
+        totals = (days.join(hourly, ["game_code", "day"], "left").groupBy("game_code", "day")
+                  .agg(F.coalesce(F.sum("net"), F.lit(0.0)).alias("net"),
+                       F.coalesce(F.sum("new_users"), F.lit(0)).cast("long").alias("new_users"),
+                       F.coalesce(F.sum("new_payers"), F.lit(0)).cast("long").alias("new_payers")))
+    totals = totals.withColumn("hour", F.lit("total"))
     return (hourly.withColumn("hour", F.col("hour").cast("string"))
-            .unionByName(totals).select("game_code", "day", "hour", "net", "new_users", "new_payers"))
+            .unionByName(totals).select("game_code", "day", *groups, "hour", "net", "new_users", "new_payers"))
 
 
-def hourly_first_charge_revenue(payments: DataFrame, history: DataFrame) -> DataFrame:
-    """Hourly and daily net revenue of accounts whose first payment ever is on that day."""
+def hourly_first_charge_revenue(payments: DataFrame, history: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Hourly and daily net revenue of accounts whose first payment ever is on that day, optionally by group."""
+    groups = groups or []
     fp = lc.first_paid(payments, history)
     sel = (payments.withColumn("day", lc.day_of("log_date")).join(fp, ["game_code", "id"], "inner")
            .where(F.col("day") == F.col("first_paid")))
-    hourly = sel.groupBy("game_code", "day", F.hour("log_date").cast("string").alias("hour")).agg(
+    hourly = sel.groupBy("game_code", "day", *groups, F.hour("log_date").cast("string").alias("hour")).agg(
         F.sum("net_amt").alias("net"))
-    total = sel.groupBy("game_code", "day").agg(F.sum("net_amt").alias("net")).withColumn("hour", F.lit("total"))
-    return hourly.unionByName(total).select("game_code", "day", "hour", "net")
+    total = sel.groupBy("game_code", "day", *groups).agg(F.sum("net_amt").alias("net")).withColumn(
+        "hour", F.lit("total"))
+    return hourly.unionByName(total).select("game_code", "day", *groups, "hour", "net")

@@ -170,3 +170,17 @@ def test_report_ids_and_remaining_families(spark, root):
         assert abs(got[("acu", "a1")] - c.acu) < 1e-9 and got[("pcu", "a1")] == c.pcu
     tot = jk.total_users(spark, root).where(sel).first()
     assert got[("total_registered", "a1")] == tot.total
+
+
+def test_hourly_totals_by_server_add_up(spark, root):
+    from playmetrics.operators import groups as og
+    from playmetrics.operators import intraday as oi
+    t = Tables(spark, root)
+    a = og.merged_server(t.activity_log, t.server_merges)
+    p = og.merged_server(t.payment_log, t.server_merges)
+    whole = oi.hourly_totals(t.activity_log, t.payment_log, t.account_history).where(F.col("hour") == "total")
+    split = (oi.hourly_totals(a, p, t.account_history, ["sid"]).where(F.col("hour") == "total")
+             .groupBy("game_code", "day").agg(F.sum("net").alias("n"), F.sum("new_users").alias("u")))
+    j = whole.join(split, ["game_code", "day"], "inner")
+    assert j.count() > 0
+    assert j.where((F.abs(F.col("n") - F.col("net")) > 1e-6) | (F.col("u") != F.col("new_users"))).count() == 0
