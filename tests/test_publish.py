@@ -57,3 +57,14 @@ def test_csv_export_sorted(spark):
     rows = [(r.game_code, r.pay_date, r.id) for r in back.collect()]
     assert rows and len(rows) == len(set(rows))
     assert back.where(F.col("pay_date").isNull()).count() == 0
+
+
+def test_known_accounts_updated_day_by_day_equal_bulk(spark):
+    from playmetrics.jobs import lifecycle
+    path = os.path.join(_out(), "known")
+    publish.update_known_accounts(spark, SMALL, path, "2000-01-01", "2026-01-31")
+    publish.update_known_accounts(spark, SMALL, path, "2026-02-01", "2026-03-20")
+    got = publish.update_known_accounts(spark, SMALL, path, "2026-03-21", "2026-12-31")
+    bulk = lifecycle.known_accounts_snapshot(spark, SMALL)
+    got = got.select(*bulk.columns)
+    assert got.exceptAll(bulk).count() == 0 and bulk.exceptAll(got).count() == 0
