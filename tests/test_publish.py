@@ -68,3 +68,18 @@ def test_known_accounts_updated_day_by_day_equal_bulk(spark):
     bulk = lifecycle.known_accounts_snapshot(spark, SMALL)
     got = got.select(*bulk.columns)
     assert got.exceptAll(bulk).count() == 0 and bulk.exceptAll(got).count() == 0
+
+
+def test_ingest_in_two_runs_equals_one_bulk_run(spark):
+    """Activity and CCU loaded in two date ranges equal one load of the whole range (payments are deduplicated
+    within a run's range, so a transaction delivered again in a later range is kept there)."""
+    from playmetrics.jobs import warehouse
+    bulk, split = _out(), _out()
+    warehouse.daily_ingest(spark, SMALL, ("2026-01-01", "2026-01-31"), out_root=bulk)
+    warehouse.daily_ingest(spark, SMALL, ("2026-01-01", "2026-01-14"), out_root=split)
+    warehouse.daily_ingest(spark, SMALL, ("2026-01-15", "2026-01-31"), out_root=split)
+    for name in ("activity", "ccu"):
+        a = spark.read.parquet(os.path.join(bulk, name))
+        b = spark.read.parquet(os.path.join(split, name)).select(*a.columns)
+        assert a.count() > 0
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
