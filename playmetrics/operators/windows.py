@@ -8,8 +8,8 @@ the number of intervals covering the report day: emit +1 and -1 at the interval
 a date spine. This costs two rows per key-day and timing for any window length, needs one shuffle by key for the
 ``lead`` and aggregates the deltas map-side before the second, tiny shuffle.
 
-Additive measures (revenue, seconds, rows) are summed per ``(groups, day)`` first; the per-day table is small and a
-range frame over it gives every window.
+Additive measures (revenue, seconds, rows) are summed per ``(groups, day)`` first, then added at the first report
+day whose window holds the day and removed after the last, in decimal, so running totals are exact.
 """
 
 from __future__ import annotations
@@ -193,31 +193,14 @@ def sums_over_windows(df: DataFrame, groups: list[str], day: str, measures: dict
                .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", *names))
         out = _single_day_spine(one, groups, start, timings, spine_groups, names)
         return out.select(*groups, "report_date", "timing", *[_finish(n) for n in measures], "_rows")
-    daily = (df.groupBy(*groups, F.col(day).alias("_day"))
-             .agg(*[F.sum(c).alias(n) for n, c in measures.items()],
-                  *[F.count(c).alias(f"_nn_{n}") for n, c in measures.items()], F.count(F.lit(1)).alias("_rows")))
-    base = spine_groups if spine_groups is not None else daily
-    zeros = (base.select(*groups).distinct()
-             .select(*groups, tm.report_days(start, end).alias("_day"),
-                     *[F.lit(0).cast(daily.schema[n].dataType).alias(n) for n in names]))
-    dense = (daily.unionByName(zeros).groupBy(*groups, "_day").agg(*[F.sum(n).alias(n) for n in names])
-             .withColumn("_dn", F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date"))))
-    parts = []
-    for t in timings:
-        n = tm.rolling_days(tm.check(t))
-        if n is not None:
-            w = Window.partitionBy(*groups).orderBy("_dn").rangeBetween(-(n - 1), 0)
-        else:
-            unit = tm.CALENDAR_UNITS[t]
-            w = (Window.partitionBy(*groups, tm.period_start(F.col("_day"), unit)).orderBy("_dn")
-                 .rangeBetween(Window.unboundedPreceding, 0))
-        parts.append(dense.select(*groups, F.col("_day").alias("report_date"), F.lit(t).alias("timing"),
-                                  *[F.sum(c).over(w).alias(c) for c in names]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    return out.select(*groups, "report_date", "timing", *[_finish(n) for n in measures], "_rows")
+    # Every day of a window counts, so this is the interval form with both days equal: exact decimal deltas and
+    # one running sum, instead of one window pass per timing.
+    types = {n: df.select(c.alias(n)).schema[n].dataType for n, c in measures.items()}
+    out = sums_over_intervals(df.withColumn("_same_day", F.col(day)), groups, day, "_same_day", measures, timings,
+                              span, spine_groups)
+    return out.select(*groups, "report_date", "timing",
+                      *[F.col(n).cast(types[n] if types[n].typeName() in ("long", "integer") else "double").alias(n)
+                        for n in measures], "_rows")
 
 
 def retention(cohort: DataFrame, returns: DataFrame, groups: list[str], key: str, day: str, lags: list[int],
