@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -35,48 +36,67 @@ _KIND[124] = 7
 _HASHED = (mix(np.arange(KINDS ** 3)) % np.uint64(FEATURES)).astype(np.int64)
 
 
-def measure(text: str) -> tuple[str, np.ndarray]:
-    """The labellers' votes, one character each (``b`` bad, ``g`` good, ``-`` none), and the hashed features."""
-    data = text.encode("utf-8", "replace")
-    kinds = _KIND[np.frombuffer(data, np.uint8)]
-    counts = np.bincount(kinds, minlength=KINDS) / max(1, len(kinds))
-    words = data.lower().split()
-    repeats = sum(a == b for a, b in zip(words, words[1:], strict=False)) / max(1, len(words) - 1)
-    lines = [line for line in data.split(b"\n") if line]
-    again = 1 - len(set(lines)) / max(1, len(lines))
-    odd_words = sum(not w.rstrip(b".,").isalnum() and w.isascii() for w in words) / max(1, len(words))
-    signs = counts[6] + counts[7] + counts[8]
-    packed = len(zlib.compress(data[:1 << 16], 1)) / max(1, len(data[:1 << 16]))
-    levels = [  # value, good up to, bad from
-        (signs, 0.01, 0.03), (odd_words, 0.05, 0.2), (counts[1], 0.06, 0.2), (counts[6], 0.005, 0.02),
-        (counts[7] + counts[8], 0.01, 0.03), (repeats, 0.03, 0.15), (max(again, 0.25 - packed), 0.2, 0.4)]
-    votes = "".join("g" if v <= low else "b" if v >= high else "-" for v, low, high in levels)
-    codes = kinds.astype(np.int64)
-    runs = codes[:-2] * KINDS ** 2 + codes[1:-1] * KINDS + codes[2:]
-    features = np.bincount(_HASHED[runs], minlength=FEATURES) / max(1, len(runs))
-    for value, name in ((repeats, b"repeated word"), (again, b"repeated line"), (odd_words, b"odd word")):
-        features[zlib.crc32(name) % FEATURES] += value
-    return (votes if len(words) > 1 else "-" * len(votes)), np.sqrt(features).astype(np.float32)
+@dataclass
+class Signals:
+    """What labellers and scorer see of one text."""
+
+    data: bytes
+    kinds: np.ndarray
+    words: int
+    repeats: float
+    again: float
+
+    @classmethod
+    def of(cls, text: str | None) -> Signals:
+        data = (text or "").encode("utf-8", "replace")
+        words = data.split()
+        lines = [line for line in data.split(b"\n") if line]
+        return cls(data, _KIND[np.frombuffer(data, np.uint8)], len(words),
+                   sum(map(eq, words, words[1:])) / max(1, len(words) - 1), 1 - len(set(lines)) / max(1, len(lines)))
+
+    def votes(self) -> str:
+        """One character per labeller: ``b`` bad, ``g`` good, ``-`` none.
+
+        Each labeller but the last looks for one fault; the last calls texts good that are far from all of them. Texts
+        of fewer than two words get no votes.
+        """
+        share = np.bincount(self.kinds, minlength=KINDS) / max(1, len(self.kinds))
+        signs = self.kinds >= 6
+        signed_words = np.count_nonzero(signs[1:] & ~signs[:-1]) / max(1, self.words)
+        packed = len(zlib.compress(self.data[:1 << 14], 1)) / max(1, len(self.data[:1 << 14]))
+        levels = [  # value, good up to, bad from
+            (share[6:].sum(), 0.005, 0.01), (signed_words, 0.02, 0.08), (share[1], 0.06, 0.12), (share[6], 0.002, 0.01),
+            (share[7:].sum(), 0.005, 0.01), (self.repeats, 0.01, 0.05), (self.again, 0.2, 0.4),
+            (1 - packed if len(self.data) >= 200 else 0, 0.65, 0.75)]
+        votes = "".join("b" if v >= high else "-" for v, _, high in levels)
+        plain = "g" if all(v <= low for v, low, _ in levels) else "-"
+        return votes + plain if self.words > 1 else "-" * (len(votes) + 1)
+
+    def features(self) -> np.ndarray:
+        """Shares of hashed runs of three kinds of bytes, and of repeated words and lines, as square roots."""
+        codes = self.kinds.astype(np.int16)
+        runs = codes[:-2] * KINDS ** 2 + codes[1:-1] * KINDS + codes[2:]
+        counts = np.bincount(runs, minlength=KINDS ** 3) / max(1, len(runs))
+        features = np.bincount(_HASHED, weights=counts, minlength=FEATURES)
+        for value, name in ((self.repeats, b"repeated word"), (self.again, b"repeated line")):
+            features[zlib.crc32(name) % FEATURES] += value
+        return np.sqrt(features).astype(np.float32)
 
 
 def trust(patterns: list[tuple[str, int]], rounds: int = 50) -> dict[str, float]:
     """The probability of being good for every pattern of votes, by expectation-maximisation over their counts.
 
-    The unknowns are the share of good documents and how often each labeller casts each vote on good and on bad ones.
-    It starts from the share of good votes.
+    The unknowns are the share of good documents and each labeller's accuracy: how often its votes are right.
     """
-    votes = np.array([[("bg-").index(v) for v in p] for p, _ in patterns])
+    votes = np.array([[{"b": -1, "-": 0, "g": 1}[v] for v in p] for p, _ in patterns])
     n = np.array([count for _, count in patterns], float)
-    cast = np.eye(3)[votes]  # pattern, labeller, vote
-    bad, good = (votes == 0).sum(1), (votes == 1).sum(1)
-    belief = np.where(bad > 0, 0.4 ** bad, 0.95 - 0.45 * (good == 0))
+    accuracy, share = np.full(votes.shape[1], 0.9), 0.8
     for _ in range(rounds):
-        weights = np.stack([n * (1 - belief), n * belief])
-        share = (weights.sum(1) + 1) / (n.sum() + 2)
-        rates = np.einsum("cp,plv->clv", weights, cast) + 0.1
-        rates /= rates.sum(2, keepdims=True)
-        logs = np.log(share)[:, None] + np.einsum("plv,clv->cp", cast, np.log(rates))
-        belief = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
+        logit = np.log(share / (1 - share)) + votes @ np.log(accuracy / (1 - accuracy))
+        belief = 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
+        share = np.clip((n @ belief + 1) / (n.sum() + 2), 0.5, 0.99)
+        right = np.where(votes > 0, belief[:, None], 1 - belief[:, None]) * (votes != 0)
+        accuracy = np.clip((n @ right + 8) / (n @ (votes != 0) + 10), 0.55, 0.99)
     return {p: float(b) for (p, _), b in zip(patterns, belief, strict=True)}
 
 
@@ -89,12 +109,13 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -50, 50)))
 
 
-def fit(features: np.ndarray, belief: np.ndarray, rounds: int = 400, rate: float = 0.05) -> Scorer:
+def fit(features: np.ndarray, belief: np.ndarray, rounds: int = 300, rate: float = 0.1) -> Scorer:
     """Logistic regression on probabilities, by Adam over the whole sample."""
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    w, m, v = (np.zeros(x.shape[1]) for _ in range(3))
+    belief = belief.astype(np.float32)
+    w, m, v = (np.zeros(x.shape[1], np.float32) for _ in range(3))
     for k in range(1, rounds + 1):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ w, -50, 50))) - belief) / len(x) + 1e-5 * w
+        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ w, -50, 50))) - belief) / np.float32(len(x))
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope ** 2
         w -= rate * (m / (1 - 0.9 ** k)) / (np.sqrt(v / (1 - 0.999 ** k)) + 1e-8)
     return Scorer(w[:-1], float(w[-1]))
@@ -111,13 +132,13 @@ def train(docs: DataFrame, most_training: int = 8000) -> Scorer:
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([measure(t.as_py() or "")[0] for t in batch.column(0)], pa.string())], names=["votes"])
+                [pa.array([Signals.of(t.as_py()).votes() for t in batch.column(0)], pa.string())], names=["votes"])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [measure(t.as_py() or "") for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array([v for v, _ in rows], pa.string()),
-                                              pa.array([f.tobytes() for _, f in rows], pa.binary())],
+            seen = [Signals.of(t.as_py()) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array([x.votes() for x in seen], pa.string()),
+                                              pa.array([x.features().tobytes() for x in seen], pa.binary())],
                                              names=["votes", "features"])
 
     # At most 3 to the power of the labellers' number of patterns.
@@ -139,7 +160,7 @@ def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [float(scorer(measure(t.as_py() or "")[1])) for t in batch.column(1)]
+            scores = [float(scorer(Signals.of(t.as_py()).features())) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())],
                                              names=["doc_id", "score"])
 
@@ -153,7 +174,7 @@ def keep_good(docs: DataFrame, scorer: Scorer, least: float = 0.5) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [bool(scorer(measure(t.as_py() or "")[1]) >= least) for t in batch.column(at)]
+            good = [bool(scorer(Signals.of(t.as_py()).features()) >= least) for t in batch.column(at)]
             yield batch.filter(pa.array(good, pa.bool_()))
 
     return docs.mapInArrow(work, docs.schema)
