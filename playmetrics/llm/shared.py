@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -60,3 +61,52 @@ class Memo:
         if new:
             self.known.update(zip(new, self.work(new), strict=True))
         return list(map(self.known.__getitem__, parts))
+
+
+class PieceTokenizer:
+    """Ids per piece of text by a file of the tokenizers library, each put into a form of the caller's.
+
+    Letters never merge with signs in these tokenizers, so words are encoded apart from the full stops and commas
+    behind them. Plain lower-case words go straight to the library's model, if a trial shows that the steps before it
+    leave such words as they are: byte-level tokenizers write the space before a word as a letter, others drop it.
+    """
+
+    TRIAL = (" the", " entirely", " qzxv", " internationalisation")
+
+    def __init__(self, path: str, form: Callable[[list[int]], object], join: Callable[[object, object], object]):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.form, self.join = form, join
+        self.space = next((s for s in ("\u0120", "") if all(self._model(s + w[1:]) == self._whole([w])[0]
+                                                            for w in self.TRIAL)), None)
+        self.stems = Memo(self._encode)
+        self.memo = Memo(self._apart, 300_000)
+
+    def _model(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
+    def _whole(self, parts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _encode(self, parts: list[str]) -> list:
+        skip = 1 if self.space else 0
+        plain = [self.space is not None and p.isascii() and (w := p[skip:]).islower() and w.isalpha()
+                 and p[:skip] in ("", " ") for p in parts]
+        rest = iter(self._whole([p for p, easy in zip(parts, plain, strict=True) if not easy]))
+        return [self.form(self._model((self.space or "") + p[skip:]) if easy else next(rest))
+                for p, easy in zip(parts, plain, strict=True)]
+
+    def _apart(self, parts: list[str]) -> list:
+        words = [p.rstrip(".,") for p in parts]
+        words = [w if w[-1:].isalpha() and w.strip(" ").isalpha() else p for w, p in zip(words, parts, strict=True)]
+        signs = self.stems([p[len(w):] for w, p in zip(words, parts, strict=True)])
+        return list(map(self.join, self.stems(words), signs))
+
+    def __call__(self, text: str) -> list:
+        if self.space == "":  # spaces and line ends are dropped, so any of them is a place to cut
+            return self.memo(text.replace("\n", " ").split(" "))
+        return self.memo(pieces(text))

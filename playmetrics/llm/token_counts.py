@@ -7,56 +7,49 @@ documents to the cache, encodes each distinct text it lacks once, and appends th
 from __future__ import annotations
 
 import hashlib
+import operator
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.llm.shared import Memo, pieces, read, slices, staged
+from playmetrics.llm.shared import PieceTokenizer, read, slices, staged
 from playmetrics.session import scratch_path
 from playmetrics.sources.feeds import path_exists
 
 CACHE = "content binary, tokenizer binary, n_tokens long"
-_COUNTERS: dict[str, Memo] = {}
+_COUNTERS: dict[str, Callable[[list[str]], list[int]]] = {}
 
 
-def _counter(path: str) -> Memo:
-    """Counts tokens per piece of text with one tokenizer file; one per Python worker."""
+def _counter(path: str) -> Callable[[list[str]], list[int]]:
+    """Counts the tokens of texts with one tokenizer file; one per Python worker."""
     if path not in _COUNTERS:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _COUNTERS.clear()
         if path.endswith(".model"):
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
-            work = lambda parts: [len(ids) for ids in model.encode(parts, num_threads=1)]
+            _COUNTERS[path] = lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
         else:
-            from tokenizers import Tokenizer
-
-            model = Tokenizer.from_file(path)
-            model.no_truncation()
-            model.no_padding()
-            work = lambda parts: [len(e) for e in model.encode_batch_fast(parts, add_special_tokens=False)]
-        _COUNTERS.clear()
-        _COUNTERS[path] = Memo(work)
+            tokenizer = PieceTokenizer(path, len, operator.add)
+            _COUNTERS[path] = lambda texts: [sum(tokenizer(t)) for t in texts]
     return _COUNTERS[path]
 
 
 def count_texts(texts: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode ``content, text`` rows: ``content, n_tokens``. A ``.model`` file is read by sentencepiece.
 
-    Byte-level ``.json`` tokenizers work piece by piece, since none of their tokens cross a single space between
-    words; a sentencepiece model sees each text whole.
+    A ``.json`` tokenizer must be one whose tokens never cross a space between words, as byte-level ones are: it works
+    piece by piece. A sentencepiece model sees each text whole.
     """
-    whole = tokenizer_file.endswith(".model")
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(tokenizer_file)
         for batch in batches:
             counts: list[int] = []
             for part in slices(batch.column(1).to_pylist()):
-                counts += count.work(part) if whole else [sum(count(pieces(t))) for t in part]
+                counts += count(part)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())],
                                              names=["content", "n_tokens"])
 

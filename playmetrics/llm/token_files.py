@@ -11,8 +11,10 @@ is not there is told by its fingerprint.
 
 from __future__ import annotations
 
+import operator
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,26 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import perfect_hash
-from playmetrics.llm.shared import Memo, pieces, read, slices
+from playmetrics.llm.shared import PieceTokenizer, read, slices
 from playmetrics.session import scratch_path
 
 ENTRY = np.dtype([("print", "<u4"), ("start", "<u8"), ("count", "<u4")])
 TRAILER = np.dtype([("documents", "<u8"), ("seeds", "<u8"), ("ids", "<u8")])
-_ENCODERS: dict[tuple[str, str], Memo] = {}
+_ENCODERS: dict[tuple[str, str], PieceTokenizer] = {}
 
 
-def _encoder(path: str, kind: str) -> Memo:
+def _encoder(path: str, kind: str) -> PieceTokenizer:
     """Raw ids per piece of text; one per Python worker."""
     if (path, kind) not in _ENCODERS:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(path)
-        model.no_truncation()
-        model.no_padding()
         _ENCODERS.clear()
-        _ENCODERS[path, kind] = Memo(lambda parts: [
-            np.array(e.ids, kind).tobytes() for e in model.encode_batch_fast(parts, add_special_tokens=False)])
+        code = "H" if kind == "<u2" else "I"
+        _ENCODERS[path, kind] = PieceTokenizer(path, lambda ids: array(code, ids).tobytes(), operator.add)
     return _ENCODERS[path, kind]
 
 
@@ -93,7 +89,7 @@ class Shard:
         return self.payload[int(entry["start"]): int(entry["start"]) + int(entry["count"])]
 
 
-def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, shard_chars: int = 32 << 20) -> None:
+def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, shard_chars: int = 16 << 20) -> None:
     """Encode every whole text and write the shards to a new folder.
 
     A null text is an empty document. Rows without a ``doc_id`` have no key and are left out. Rows that share one are
@@ -112,7 +108,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, shar
         for batch in batches:
             keys.append(batch.column(0).to_numpy())
             for texts in slices(batch.column(1).to_pylist()):
-                ids = [b"".join(encode(pieces(t))) for t in texts]
+                ids = [b"".join(encode(t)) for t in texts]
                 counts += [len(x) // len(end) + 1 for x in ids]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["value"])
         if counts:
@@ -145,8 +141,10 @@ def directory(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def fetch(spark: SparkSession, path: str, kind: str, keys: DataFrame | None = None) -> DataFrame:
-    """Documents looked up by key: ``doc_id, path, place, ids binary`` (place: where in its shard the document
-    starts). Without ``keys`` (a frame with ``doc_id``) every key that the shards list is looked up. Keys that are
+    """Documents looked up by key: ``doc_id, path, place, n_tokens, ids_crc32, ids binary``.
+
+    ``place`` is where in its shard the document starts, and the checksum is that of the ids as little-endian 32-bit
+    integers. Without ``keys`` (a frame with ``doc_id``) every key that the shards list is looked up. Keys that are
     not stored give no row.
     """
     shards = _shards(spark, path).withColumn("wanted", F.lit(None).cast("array<long>"))
@@ -162,31 +160,18 @@ def fetch(spark: SparkSession, path: str, kind: str, keys: DataFrame | None = No
             for name, content, wanted in zip(*batch.columns, strict=True):
                 shard = Shard(content.as_buffer(), kind)
                 asked = wanted.values.to_numpy() if wanted.is_valid else shard.keys
-                for at in range(0, len(asked), 4096):
-                    some = asked[at: at + 4096]
+                for at in range(0, len(asked), 1024):
+                    some = asked[at: at + 1024]
                     entries, there = shard.find(some)
+                    ids = [shard.ids(e) for e in entries[there]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(some[there], pa.int64()), pa.array([name.as_py()] * int(there.sum()), pa.string()),
-                         pa.array(entries["start"][there].astype(np.int64)),
-                         pa.array([shard.ids(e).tobytes() for e in entries[there]], pa.binary())],
-                        names=["doc_id", "path", "place", "ids"])
+                        [pa.array(some[there], pa.int64()), pa.array([name.as_py()] * len(ids), pa.string()),
+                         pa.array(entries["start"][there].astype(np.int64)), pa.array(map(len, ids), pa.int64()),
+                         pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64()),
+                         pa.array([x.tobytes() for x in ids], pa.binary())], names=["doc_id", "path", "place", "n_tokens", "ids_crc32", "ids"])
 
     return shards.select("path", "content", "wanted").mapInArrow(
-        work, "doc_id long, path string, place long, ids binary")
-
-
-def checksums(fetched: DataFrame, kind: str) -> DataFrame:
-    """``doc_id, path, place, n_tokens, ids_crc32``: CRC-32 of the ids as little-endian 32-bit integers."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), kind) for x in batch.column(3)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64())],
-                names=["doc_id", "path", "place", "n_tokens", "ids_crc32"])
-
-    return fetched.mapInArrow(work, "doc_id long, path string, place long, n_tokens long, ids_crc32 long")
+        work, "doc_id long, path string, place long, n_tokens long, ids_crc32 long, ids binary")
 
 
 def token_file_contents(spark: SparkSession, root: str, tokenizer_file: str | None = None,
@@ -197,6 +182,5 @@ def token_file_contents(spark: SparkSession, root: str, tokenizer_file: str | No
     write(read(spark, root, "documents"), path, tokenizer_file)
     kind = id_type(tokenizer_file)
     starts = directory(spark, path, kind).select("path", "start")
-    found = checksums(fetch(spark, path, kind), kind)
-    return found.join(F.broadcast(starts), "path").select(
+    return fetch(spark, path, kind).join(F.broadcast(starts), "path").select(
         "doc_id", (F.col("start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
