@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import perfect_hash
-from playmetrics.llm.shared import Memo, pieces, read, slices
+from playmetrics.llm.shared import Memo, pieces, read, slices, split_signs
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,7 +48,9 @@ class BytePairs:
 
     def _encode_pieces(self, parts: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
-        found = [[p] if p[1:].isalpha() and p[0] == " " else self.split.findall(p) for p in parts]
+        words, signs = split_signs(parts)
+        found = [([w] if w[1:].isalpha() and w[0] == " " else self.split.findall(w)) + ([s] if s else [])
+                 for w, s in zip(words, signs, strict=True)]
         ids = iter(self.tokens([t for tokens in found for t in tokens]))
         return [b"".join([next(ids) for _ in tokens]) for tokens in found]
 

@@ -31,6 +31,12 @@ def pieces(text: str) -> list[str]:
     return words[:1] + [" " + w for w in words[1:]]
 
 
+def split_signs(parts: list[str]) -> tuple[list[str], list[str]]:
+    """Part each piece into what ends in a letter and the full stops and commas behind it, which never merge."""
+    words = [w if (w := p.rstrip(".,"))[-1:].isalpha() else p for p in parts]
+    return words, [p[len(w):] for w, p in zip(words, parts, strict=True)]
+
+
 def slices(texts: list[str | None], chars: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in order, null as empty, in lists of about ``chars`` characters, so that memory follows the slice."""
     out: list[str] = []
@@ -101,10 +107,8 @@ class PieceTokenizer:
                 for p, easy in zip(parts, plain, strict=True)]
 
     def _apart(self, parts: list[str]) -> list:
-        words = [p.rstrip(".,") for p in parts]
-        words = [w if w[-1:].isalpha() and w.strip(" ").isalpha() else p for w, p in zip(words, parts, strict=True)]
-        signs = self.stems([p[len(w):] for w, p in zip(words, parts, strict=True)])
-        return list(map(self.join, self.stems(words), signs))
+        words, signs = split_signs(parts)
+        return list(map(self.join, self.stems(words), self.stems(signs)))
 
     def __call__(self, text: str) -> list:
         if self.space == "":  # spaces and line ends are dropped, so any of them is a place to cut
