@@ -138,7 +138,7 @@ def _compare(pairs: DataFrame, sides: DataFrame, column: str, test) -> DataFrame
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets have ``100 * shared >= percent * all``. The estimate first drops those far below."""
-    floor = percent / 100 - 0.16  # five standard deviations of the estimate
+    floor = percent / 100 - 0.12  # more than four standard deviations of the estimate
 
     def close(x: list[bytes], y: list[bytes]) -> np.ndarray:
         rows = [np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (x, y)]
@@ -206,21 +206,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keys = staged(band_keys(classes), "bands")
     shared = staged(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     rest = staged(keys.join(shared, "key").withColumn("component", F.col("id")), "band-members")
-    links, labels, reach = None, None, 0
+    links, labels, tested, reach = None, None, None, 0
     while not rest.isEmpty():
         # Very full keys are sorted in parts, which are dealt anew each round.
         part = F.pmod(F.xxhash64("id", F.lit(reach)), F.ceil(F.col("n") / MOST_IN_PART))
         order = Window.partitionBy("key", part).orderBy("id")
         partner = F.struct("id", "component")
-        ahead = F.array(*[F.lead(partner, reach + k).over(order) for k in range(1, NEIGHBOURS + 1)])
+        step = reach + NEIGHBOURS  # the distance doubles each round
+        ahead = F.collect_list(F.struct("id", "component")).over(order.rowsBetween(reach + 1, reach + step))
         pairs = (rest.select(F.col("id").alias("a"), "component", ahead.alias("ahead"))
                  .select("a", "component", F.explode("ahead").alias("other"))
                  .where(F.col("other.component") != F.col("component"))
                  .select("a", F.col("other.id").alias("b")).distinct())
+        pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = pairs if tested is None else tested.union(pairs)
         new = verified(pairs, classes, docs, width, percent)
         links = new if links is None else links.union(new)
         labels = components(links)
-        reach += NEIGHBOURS
+        reach += step
         rest = (rest.where(F.col("n") > reach + 1).drop("component").join(labels, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
         mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
