@@ -6,7 +6,8 @@
 3. Classes that share a key are compared with their neighbours under it, first by the registers' estimate, which is
    corrected for chance collisions, then on the full sets.
 4. Keys that still hold more than one component go another round, with neighbours further apart. So large groups of
-   near copies need few comparisons, and no link between components is left out.
+   near copies need few comparisons. Keys with more classes than ``MOST_IN_PART`` are compared within parts only, so
+   that a link whose two classes share nothing but such keys can be missed.
 """
 
 from __future__ import annotations
