@@ -15,22 +15,17 @@ from pyspark.sql import types as T
 
 from playmetrics import schemas
 from playmetrics.functions import timing as tm
+from playmetrics.sources.feeds import path_exists
 
 
-def table_path(root: str, name: str) -> str | None:
+def table_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """The table's file or folder, looked up through the file system that Spark uses for the path."""
     for cand in (os.path.join(root, f"{name}.parquet"), os.path.join(root, name)):
-        if _exists(cand):
+        if path_exists(spark, cand):
             return cand
     return None
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file://"):
-        # Remote stores: let Spark decide; a missing path raises there and is treated as empty below.
-        return True
-    return os.path.exists(path.removeprefix("file://"))
-
-
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -38,7 +33,7 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one table; a missing table gives a typed empty frame."""
     schema = schema or schemas.BY_NAME.get(name)
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     if path is None:
         if schema is None:
             raise FileNotFoundError(f"table {name!r} not found under {root!r} and has no declared schema")
