@@ -5,9 +5,10 @@
    count and the next ten bits of its smallest hash. Bands of registers are the keys under which classes meet.
 3. Classes that share a key are compared with their neighbours under it, first by the registers' estimate, which is
    corrected for chance collisions, then on the full sets.
-4. Keys that still hold more than one component go another round, with neighbours further apart. So large groups of
-   near copies need few comparisons. Keys with more classes than ``MOST_IN_PART`` are compared within parts only, so
-   that a link whose two classes share nothing but such keys can be missed.
+4. Keys that still hold more than one component go another round, with neighbours further apart, until every two
+   classes under a key are in one component or compared. So large groups of near copies need few comparisons.
+
+Neighbours are found by joining on a row number over all sorted keys. No task holds a whole key, however full it is.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ BANDS, ROWS = 40, 6  # a pair at 0.8 shares no band with a chance of 5 in a mill
 REGISTERS = BANDS * ROWS
 MANTISSA, LOW_BITS = 10, 48
 NEIGHBOURS = 6
-MOST_IN_PART = 10_000  # classes under one key that one task sorts
 
 
 def shingles(texts: list[str], width: int) -> list[np.ndarray]:
@@ -169,10 +169,11 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``id, component`` (the smallest id reachable) of every id in ``a, b`` links.
+    """``id, component`` (the smallest id reachable) of every id in ``a, b`` links that isn't the smallest itself.
 
     Each round hangs every id's neighbours on the smallest of them, first the larger ones, then the smaller ones, so
-    the number of rounds grows with the logarithm of the longest chain.
+    the number of rounds grows with the logarithm of the longest chain. It ends when every id hangs on one other at
+    most, and nothing hangs on that id.
     """
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -184,15 +185,44 @@ def components(links: DataFrame) -> DataFrame:
 
     both = lambda edges: edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     down = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while True:
-        state = down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not (down.union(down.select("b", "b")).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+               .where("low != high").isEmpty()):
         down = staged(star(star(both(down), larger=True), larger=False), "edges")
-    return down.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        down.select("b", "b").distinct())
+    return down.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows with their number ``at`` in the given order; equal leading values may span many tasks."""
+    rows = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "at", F.monotonically_increasing_id()), "sorted-rows")  # the partition's number, then 33 bits for the row's
+    part = F.shiftright("at", 33)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))  # one row a partition
+    return (rows.withColumn("part", part).join(F.broadcast(starts), "part")
+            .withColumn("at", F.col("start") + F.col("at").bitwiseAND((1 << 33) - 1)).drop("part", "start"))
+
+
+def neighbours(members: DataFrame, reach: int, step: int, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of different components that stand ``reach + 1`` to ``reach + step`` apart under a key.
+
+    Pairs whose set sizes alone rule out the similarity are left out.
+    """
+    ahead = F.sequence(F.col("at") + reach + 1, F.least("last", F.col("at") + reach + step))
+    left = members.where(F.col("at") + reach < F.col("last")).select(
+        F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"),
+        F.explode(ahead).alias("at"))
+    return (left.join(members.select("at", "id", "size", "component"), "at")
+            .where((F.col("component") != F.col("a_component"))
+                   & (100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size")))
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+
+
+def renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows with each ``component`` replaced by the one it was merged into."""
+    new = merged.select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return (rows.join(small(new), "component", "left")
+            .withColumn("component", F.coalesce("into", "component")).drop("into"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -203,37 +233,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text")
     found = staged(profile(docs, width), "shingle-profiles")
     classes = staged(found.where("doc_id IS NOT NULL AND same IS NOT NULL").groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.first("registers").alias("registers")), "classes")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")),
+        "classes")
+    named = classes.select("same", F.col("id").alias("component"))
     keys = staged(band_keys(classes), "bands")
-    shared = staged(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
-    rest = staged(keys.join(shared, "key").withColumn("component", F.col("id")), "band-members")
-    links, labels, tested, reach = None, None, None, 0
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    rest = numbered(keys.join(shared, "key").join(classes.select("id", "size"), "id"), "key", "size", "id")
+    ends = rest.groupBy("key").agg(F.max("at").alias("last"))
+    rest = staged(rest.join(ends, "key").withColumn("component", F.col("id")), "band-members")
+    tested, reach = None, 0
     while not rest.isEmpty():
-        # Very full keys are sorted in parts, which are dealt anew each round.
-        part = F.pmod(F.xxhash64("id", F.lit(reach)), F.ceil(F.col("n") / MOST_IN_PART))
-        order = Window.partitionBy("key", part).orderBy("id")
-        partner = F.struct("id", "component")
-        step = reach + NEIGHBOURS  # the distance doubles each round
-        ahead = F.collect_list(F.struct("id", "component")).over(order.rowsBetween(reach + 1, reach + step))
-        pairs = (rest.select(F.col("id").alias("a"), "component", ahead.alias("ahead"))
-                 .select("a", "component", F.explode("ahead").alias("other"))
-                 .where(F.col("other.component") != F.col("component"))
-                 .select("a", F.col("other.id").alias("b")).distinct())
+        step = NEIGHBOURS * (reach + 1)
+        pairs = neighbours(rest, reach, step, percent)
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        new = verified(pairs, classes, docs, width, percent)
-        links = new if links is None else links.union(new)
-        labels = components(links)
+        links = verified(pairs, classes, docs, width, percent)
+        of = rest.select("id", "component").distinct()
+        merged = components(links.join(of.toDF("a", "a_component"), "a").join(of.toDF("b", "b_component"), "b")
+                            .select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+        named = renamed(named, merged)
         reach += step
-        rest = (rest.where(F.col("n") > reach + 1).drop("component").join(labels, "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
+        rest = renamed(rest.where(F.col("n") > reach + 1), merged)
         mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         rest = staged(rest.join(mixed.where("low != high").select("key"), "key", "left_semi"), "band-members")
-    named = classes.select("same", "id")
-    if labels is not None:
-        named = named.join(labels, "id", "left").select("same", F.coalesce("component", "id").alias("id"))
     # Staged, the classes enter the join as they are, so Spark can split one that very many documents share.
-    return (found.select("doc_id", "n_shingles", "same").join(staged(named, "named-classes"), "same", "left")
+    named = staged(named.select("same", F.col("component").alias("id")), "named-classes")
+    return (found.select("doc_id", "n_shingles", "same").join(named, "same", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id")).alias(
                 "component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
