@@ -13,7 +13,7 @@ def ingest_tagged_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_tagged_charges(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.tagged_charges(Tables(spark, root).raw_lines)
+    return ingest.tagged_charges(Tables(spark, root).raw_lines).drop("role_name")
 
 
 def conform_tagged_payments(spark: SparkSession, root: str) -> DataFrame:

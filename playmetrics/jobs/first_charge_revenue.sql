@@ -23,6 +23,6 @@ rev AS (
   JOIN payment_log p ON p.game_code = f.game_code AND p.id = f.id
    AND CAST(p.log_date AS DATE) BETWEEN w.ws AND w.report_date
   GROUP BY ALL)
-SELECT a.game_code, a.report_date, a.timing, a.payers, CASE WHEN r.game_code IS NULL THEN 0 ELSE r.net END AS net,
-       CASE WHEN r.game_code IS NULL THEN 0 ELSE r.gross END AS gross
+SELECT a.game_code, a.report_date, a.timing, a.payers, COALESCE(r.net, 0) AS net,
+       COALESCE(r.gross, 0) AS gross
 FROM payers a LEFT JOIN rev r USING (game_code, report_date, timing)

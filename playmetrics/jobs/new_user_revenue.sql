@@ -15,8 +15,8 @@ win AS (
               ELSE CAST(date_trunc('month', d.report_date) AS DATE) END AS ws
   FROM games g, days d, tim t)
 SELECT w.game_code, w.report_date, w.timing, COUNT(DISTINCT p.id) AS payers,
-       CASE WHEN COUNT(p.game_code) = 0 THEN 0 ELSE SUM(p.net_amt) END AS net,
-       CASE WHEN COUNT(p.game_code) = 0 THEN 0 ELSE SUM(p.gross_amt) END AS gross
+       COALESCE(SUM(p.net_amt), 0) AS net,
+       COALESCE(SUM(p.gross_amt), 0) AS gross
 FROM win w LEFT JOIN pay p
   ON p.game_code = w.game_code AND p.day BETWEEN w.ws AND w.report_date AND p.reg_date BETWEEN w.ws AND w.report_date
 GROUP BY w.game_code, w.report_date, w.timing

@@ -43,6 +43,5 @@ def replace_kpis(spark: SparkSession, root: str, game: str = "lotusgate", day: s
     """
     store = store or scratch_path(spark, "kpi-store")
     run = daily_kpi_report(spark, root, game, day).where(F.col("kpi_id").isNotNull())
-    scope = run.select("source", "game_code", "report_date", "kpi_id").distinct()
-    out = sinks.replace_kpis(spark, run.drop("created"), store, scope)
+    out = sinks.replace_kpis(spark, run.drop("created"), store, reports.report_scope(spark, game, day))
     return out.where((F.col("game_code") == game) & (F.col("report_date") == F.lit(day).cast("date")))

@@ -209,21 +209,27 @@ def gateway_payments(raw: DataFrame, apps: DataFrame) -> DataFrame:
             .select("game_code", "trans_id", "_p.log_date", "_p.id", "_p.sid", "_p.gross_amt", "_p.net_amt"))
 
 
-GATEWAY_NAMED = {0: "trans_id", 1: "app_id", 2: "account", 3: "country", 4: "platform", 5: "sid", 6: "method",
-                 7: "currency", 8: "ip", 15: "gross_amt", 16: "channel_net_amt", 23: "log_time", 26: "status",
+# Positions of the gateway line's fields: those that every archive row has as columns, and the others.
+GATEWAY_NAMED = {0: "trans_id", 1: "app_id", 2: "account", 3: "platform", 5: "sid", 6: "request_time", 7: "item_id",
+                 8: "item_name", 15: "gross_amt", 16: "channel_net_amt", 23: "log_time", 26: "status",
                  33: "net_amt"}
+GATEWAY_EXTRAS = {4: "flow", 9: "item_quantity", 10: "charge_amount", 11: "client_id", 12: "environment",
+                  13: "channel_id", 14: "channel_trans_id", 17: "channel_result", 18: "channel_update_time",
+                  19: "notify_result", 20: "notify_update_time", 21: "notify_retried", 22: "notify_retries",
+                  24: "host_name", 25: "host_time", 27: "step", 28: "step_result",
+                  29: "processed", 30: "phase", 31: "errors", 32: "app_trans_id"}
 
 
 def archive_gateway(raw: DataFrame, apps: DataFrame) -> DataFrame:
-    """Successful gateway lines as an archive: fixed named columns plus a map of every other non-empty field,
-    keyed by its position."""
+    """Successful gateway lines as an archive: fixed named columns plus a map of every other field with a value, by
+    its name."""
     g = feeds.gateway_feed(raw).withColumn("f", P.fields(F.col("line"), "\t"))
     g = g.where((F.size("f") >= 34) & (P.field(F.col("f"), 26) == "SUCCESSFUL"))
     fixed = [P.field(F.col("f"), i).alias(n) for i, n in GATEWAY_NAMED.items()]
-    extras = F.expr("map_from_entries(filter(transform(f, (v, i) -> named_struct('k', concat('f', i), 'v', v)),"
-                    f" e -> NOT array_contains(array({','.join(f'{k}' for k in GATEWAY_NAMED)}),"
-                    " cast(substring(e.k, 2) AS INT)) AND e.v <> '-' AND e.v <> ''))")
-    return g.select("folder_day", *fixed, extras.alias("extras"))
+    extras = F.array(*[F.struct(F.lit(n).alias("name"), F.get("f", F.lit(i)).alias("value"))
+                       for i, n in GATEWAY_EXTRAS.items()])
+    there = F.filter(extras, lambda e: ~e["value"].isin("-", ""))
+    return g.select("folder_day", *fixed, F.map_from_entries(there).alias("extras"))
 
 # ---------------------------------------------------------------------------------------------- CCU feeds
 

@@ -60,7 +60,10 @@ def registrations_window(activity: DataFrame, history: DataFrame, span, timings=
 
 
 def revenue_window(payments: DataFrame, span, timings=ALL_TIMINGS, groups=G, spine=True) -> DataFrame:
-    """Distinct payers, net and gross per window; rows with a null account still add revenue."""
+    """Distinct payers, net and gross per window; rows with a null account still add revenue.
+
+    With a row for every window (``spine``), net and gross are 0 where the window has no amounts.
+    """
     p = _with_day(payments)
     spine_df = _games(payments) if spine else None
     payers = win.distinct_over_windows(p, groups, "id", "day", timings, span, spine_df, value="payers")
@@ -70,8 +73,7 @@ def revenue_window(payments: DataFrame, span, timings=ALL_TIMINGS, groups=G, spi
     out = sums.join(payers, keys, "left").select(
         *keys, F.coalesce("payers", F.lit(0)).cast("long").alias("payers"), F.col("net").cast("double"),
         F.col("gross").cast("double"), "_rows")
-    if not spine:
-        out = out.where(F.col("_rows") > 0)
+    out = out.fillna(0, ["net", "gross"]) if spine else out.where(F.col("_rows") > 0)
     return out.drop("_rows")
 
 
@@ -91,8 +93,7 @@ def new_user_revenue(activity, history, payments, span, timings=ALL_TIMINGS, gro
     reg = _reg(activity, history, known)
     pay = _with_day(payments.where(F.col("id").isNotNull())).join(reg, ["game_code", "id"], "inner")
     out = revenue_of_selected(pay, "reg_date", groups, span, timings, _games(payments) if spine else None)
-    if not spine:
-        out = out.where(F.col("_rows") > 0)
+    out = out.fillna(0, ["net", "gross"]) if spine else out.where(F.col("_rows") > 0)
     return out.drop("_rows")
 
 
@@ -105,7 +106,7 @@ def first_charge_revenue(payments, history, span, timings=ALL_TIMINGS, known: Da
     sums = win.sums_over_intervals(pay, G, "day", "first_paid",
                                    {"net": F.col("net_amt"), "gross": F.col("gross_amt")}, timings, span, spine_df)
     keys = [*G, "report_date", "timing"]
-    return payers.join(sums, keys, "left").select(*keys, "payers", "net", "gross")
+    return payers.join(sums, keys, "left").select(*keys, "payers", "net", "gross").fillna(0, ["net", "gross"])
 
 
 def playing_time(activity, span, timings=ALL_TIMINGS) -> DataFrame:

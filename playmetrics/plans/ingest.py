@@ -5,6 +5,10 @@ SDK feeds; payments from the tagged, prefixed, SDK and gateway feeds, enriched f
 defaults are filled, then deduplicated by transaction; CCU from the packed and document feeds; the known-accounts
 table, registrations and first charges. Tables are written partitioned by game and event day, and each written
 (game, day) of the range is replaced wholly, even when it has no rows left.
+
+A load continues from what is stored: accounts and payers known from before the range aren't new again, and a
+transaction stored on another day isn't stored twice. When an earlier day is loaded late, the accounts whose first day
+moves there leave the later day's registrations or first charges.
 """
 
 from __future__ import annotations
@@ -16,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics import schemas
+from playmetrics.functions.parse import path_day
 from playmetrics.operators import enrich, ingest
 from playmetrics.operators import lifecycle as lc
 from playmetrics.sources import sinks
+from playmetrics.sources.feeds import path_exists
 
 
 def _in_range(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -61,22 +67,41 @@ def parse_ccu(raw: DataFrame, docs: DataFrame) -> DataFrame:
     return ingest.packed_ccu(raw).unionByName(ingest.ccu_documents(docs))
 
 
-def build_tables(raw, docs, history, apps, games, start: str, end: str,
-                 materialise=lambda df, name: df) -> dict[str, DataFrame]:
+def landed_since(raw: DataFrame, start: str) -> DataFrame:
+    """Lines in folders from the day before ``start`` on; earlier folders hold no line of the range."""
+    folder = path_day(F.col("path"))
+    return raw.where(folder.isNull() | (folder >= F.date_sub(F.lit(start).cast("date"), 1)))
+
+
+def build_tables(raw, docs, history, apps, games, start: str, end: str, materialise=lambda df, name: df,
+                 stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The canonical tables of the range. ``materialise`` may stage a table so that the tables derived from it
-    read it back instead of re-parsing the feeds."""
+    read it back instead of re-parsing the feeds. ``stored`` holds the payments and known accounts of earlier loads.
+    """
+    stored = stored or {}
+    raw = landed_since(raw, start)
     activity = materialise(ingest.conform(_with_ds(_in_range(parse_activity(raw, games), start, end)),
                                           schemas.ACTIVITY), "activity")
-    payments = _in_range(parse_payments(raw, games, apps), start, end)
-    payment_t = materialise(ingest.conform(_with_ds(dedup_payments(enrich.enrich_payments(payments, activity))),
-                                           schemas.PAYMENT), "payment")
+    payments = dedup_payments(enrich.enrich_payments(_in_range(parse_payments(raw, games, apps), start, end), activity))
+    if "payment" in stored:
+        other_days = ~F.col("ds").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+        paid = stored["payment"].where(other_days & (F.col("trans_id") != "")).select("game_code", "trans_id")
+        payments = payments.join(paid, ["game_code", "trans_id"], "left_anti")
+    payment_t = materialise(ingest.conform(_with_ds(payments), schemas.PAYMENT), "payment")
     ccu_t = materialise(ingest.conform(_with_ds(_in_range(parse_ccu(raw, docs), start, end)), schemas.CCU), "ccu")
     known = lc.known_accounts(activity, payment_t, history)
     register = lc.new_accounts(activity, history, (start, end))
     first_charge = lc.first_charges(payment_t, history, (start, end))
-    return {"activity": activity, "payment": payment_t, "ccu": ccu_t, "known_accounts": known,
+    if "known_accounts" in stored:
+        before = stored["known_accounts"]
+        known = materialise(lc.merge_known(before, known), "known")
+        old = lambda day: before.where(F.col(day) < F.lit(start).cast("date")).select("game_code", "id")
+        register = register.join(old("first_seen"), ["game_code", "id"], "left_anti")
+        first_charge = first_charge.join(old("first_paid"), ["game_code", "id"], "left_anti")
+    return {"activity": activity, "payment": payment_t, "ccu": ccu_t,
             "register": register.withColumn("ds", F.col("reg_date")),
-            "first_charge": first_charge.withColumn("ds", F.col("charge_date"))}
+            "first_charge": first_charge.withColumn("ds", F.col("charge_date")),
+            "known_accounts": known}  # written last: the two above read the stored one
 
 
 def daily_ingest(spark: SparkSession, raw, docs, history, apps, games, out_root: str, start: str,
@@ -87,13 +112,19 @@ def daily_ingest(spark: SparkSession, raw, docs, history, apps, games, out_root:
     Activity, payments and CCU are staged once under the shared checkpoint folder, so the derived tables read
     them back and a lost executor never re-parses the raw feeds.
     """
+    stored = {name: spark.read.schema(schema).parquet(os.path.join(out_root, name))
+              for name, schema in (("payment", schemas.PAYMENT), ("known_accounts", schemas.KNOWN_ACCOUNTS))
+              if path_exists(spark, os.path.join(out_root, name))}
     with ExitStack() as stack:
-        tables = build_tables(raw, docs, history, apps, games, start, end,
+        tables = build_tables(raw, docs, history, apps, games, start, end, stored=stored,
                               materialise=lambda df, name: stack.enter_context(sinks.staged(df, f"ingest-{name}")))
+        schema_of = {name: df.schema for name, df in tables.items()}
+        for name in ("register", "first_charge"):
+            _forget_later(spark, os.path.join(out_root, name), tables[name], end)
         _write_all(spark, tables, out_root, start, end)
     counts = []
     for name in ("activity", "payment", "ccu", "register", "first_charge"):
-        df = spark.read.parquet(os.path.join(out_root, name))
+        df = spark.read.schema(schema_of[name]).parquet(os.path.join(out_root, name))
         counts.append(df.groupBy("game_code", "ds").agg(F.count(F.lit(1)).alias("rows"))
                       .withColumn("table", F.lit(name)))
     out = counts[0]
@@ -102,6 +133,20 @@ def daily_ingest(spark: SparkSession, raw, docs, history, apps, games, out_root:
     return out.select("table", "game_code", "ds", "rows")
 
 
+def _forget_later(spark: SparkSession, path: str, new: DataFrame, end: str) -> None:
+    """Take the accounts of ``new`` out of the stored days after ``end``; only days that hold such accounts change."""
+    if not path_exists(spark, path):
+        return
+    stored = spark.read.schema(new.schema).parquet(path).where(F.col("ds") > F.lit(end).cast("date"))
+    with sinks.staged(stored.join(new.select("game_code", "id"), ["game_code", "id"], "left_semi")
+                      .select("game_code", "id", "ds"), "moved-accounts") as moved:
+        if moved.isEmpty():
+            return
+        days = moved.select("game_code", "ds").distinct()
+        left = stored.join(days, ["game_code", "ds"], "left_semi").join(moved, ["game_code", "id", "ds"], "left_anti")
+        sinks.replace_touched(left, path, ["game_code", "ds"], days)
+
+
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_root: str, start: str, end: str) -> None:
     games_seen = None
     for name in ("activity", "payment", "ccu"):
@@ -112,6 +157,6 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
     for name, df in tables.items():
         path = os.path.join(out_root, name)
         if name == "known_accounts":
-            df.write.mode("overwrite").parquet(path)
+            sinks.write_partitions(df, path, ["game_code"])
             continue
         sinks.write_partitions(df, path, ["game_code", "ds"], scope)

@@ -8,7 +8,7 @@ the last day of its period.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.functions import dims
@@ -33,6 +33,22 @@ REPORT_FAMILIES = ["active", "registered", "revenue", "first_charge", "new_user_
                    "concurrency", "user_retention", "new_user_retention", "payer_retention", "total_registered"]
 
 
+# The KPIs of the families that report more than one, or one of another name.
+FAMILY_KPIS = {"revenue": ["payers", "net", "gross"], "first_charge": ["first_payers", "first_net", "first_gross"],
+               "new_user_revenue": ["new_payers", "new_net", "new_gross"], "concurrency": ["acu", "pcu"]}
+
+
+def report_scope(spark: SparkSession, game: str, day: str, timings: list[str] = tm.DEFAULT_TIMINGS,
+                 families: list[str] = REPORT_FAMILIES, source: str = "ingame") -> DataFrame:
+    """Every ``source, game_code, report_date, kpi_id`` that a report of these families and timings owns, whether or
+    not it has rows."""
+    ids = [KPI_BASE[k] + tm.TIMING_ID_OFFSET[t] for f in families for k in FAMILY_KPIS.get(f, [f])
+           for t in timings if t in tm.TIMING_ID_OFFSET]
+    return spark.range(1).select(F.lit(source).alias("source"), F.lit(game).alias("game_code"),
+                                 F.lit(day).cast("date").alias("report_date"),
+                                 F.explode(F.lit(ids).cast("array<int>")).alias("kpi_id"))
+
+
 def kpi_id(kpi: str, timing: Column) -> Column:
     """Numeric id, or null for a timing without an id offset."""
     offsets = F.create_map(*[x for t, o in tm.TIMING_ID_OFFSET.items() for x in (F.lit(t), F.lit(o))])

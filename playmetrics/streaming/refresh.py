@@ -24,36 +24,42 @@ def _event_schema(full: T.StructType) -> T.StructType:
     return T.StructType([f for f in full.fields if f.name in EVENT_COLUMNS])
 
 
-def event_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType, metric: str,
+def event_stream(spark: SparkSession, path: str, schema: T.StructType, metric: str,
                  max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(_event_schema(schema)).option("pathGlobFilter", pattern)
+    """New files of a table; ``path`` is its folder or a glob pattern for files or folders."""
+    reader = spark.readStream.schema(_event_schema(schema))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder).select(*EVENT_COLUMNS).withColumn("metric", F.lit(metric))
+    return reader.parquet(path).select(*EVENT_COLUMNS).withColumn("metric", F.lit(metric))
 
 
 def land_batch(batch: DataFrame, batch_id: int, state_root: str, out_root: str) -> None:
     spark = batch.sparkSession
     firsts = intraday.first_hours(batch, ["metric"])
-    firsts.write.mode("overwrite").parquet(os.path.join(state_root, f"batch_id={batch_id}"))
-    touched = firsts.select("game_code", "day").distinct()
-    state = spark.read.parquet(state_root).join(touched, ["game_code", "day"], "left_semi")
+    landing = os.path.join(state_root, f"batch_id={batch_id}")
+    firsts.write.mode("overwrite").partitionBy("day").parquet(landing)
+    touched = spark.read.schema(firsts.schema).parquet(landing).select("game_code", "day").distinct()
+    days = [r.day for r in touched.select("day").distinct().collect()]  # so that only their folders are read
+    if not days:
+        return
+    state = (spark.read.schema(firsts.schema).parquet(state_root).where(F.col("day").isin(days))
+             .join(touched, ["game_code", "day"], "left_semi"))
     best = state.groupBy("game_code", "day", "metric", "id").agg(F.min("hour").alias("hour"))
     result = intraday.cumulative_from_first_hours(best, ["game_code", "day", "metric"])
     (result.repartition("game_code", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("game_code", "day").parquet(out_root))
 
 
-def refresh_intraday(spark: SparkSession, folder: str, activity_pattern: str, payment_pattern: str,
-                     activity_schema: T.StructType, payment_schema: T.StructType, state_root: str, out_root: str,
-                     checkpoint: str, max_files: int | None = None, available_now: bool = True):
-    """Run the refresh over the files in ``folder`` matching the two patterns.
+def refresh_intraday(spark: SparkSession, activity_path: str, payment_path: str, activity_schema: T.StructType,
+                     payment_schema: T.StructType, state_root: str, out_root: str, checkpoint: str,
+                     max_files: int | None = None, available_now: bool = True):
+    """Run the refresh over the files of the activity and payment tables.
 
     ``available_now`` processes every file present, in batches of at most ``max_files`` files per source, and
     returns when done; otherwise the query keeps running and is returned.
     """
-    events = (event_stream(spark, folder, activity_pattern, activity_schema, "active", max_files)
-              .unionByName(event_stream(spark, folder, payment_pattern, payment_schema, "payer", max_files)))
+    events = (event_stream(spark, activity_path, activity_schema, "active", max_files)
+              .unionByName(event_stream(spark, payment_path, payment_schema, "payer", max_files)))
     def handle(df, batch_id):
         land_batch(df, batch_id, state_root, out_root)
 

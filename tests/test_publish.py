@@ -70,16 +70,25 @@ def test_known_accounts_updated_day_by_day_equal_bulk(spark):
     assert got.exceptAll(bulk).count() == 0 and bulk.exceptAll(got).count() == 0
 
 
-def test_ingest_in_two_runs_equals_one_bulk_run(spark):
-    """Activity and CCU loaded in two date ranges equal one load of the whole range (payments are deduplicated
-    within a run's range, so a transaction delivered again in a later range is kept there)."""
+def test_loads_in_any_order_equal_one_bulk_load(spark):
+    """Three ranges, the middle one loaded last, give the tables of one load: no account is new twice, none is
+    forgotten, and no transaction is stored twice."""
     from playmetrics.jobs import warehouse
     bulk, split = _out(), _out()
-    warehouse.daily_ingest(spark, SMALL, ("2026-01-01", "2026-01-31"), out_root=bulk)
-    warehouse.daily_ingest(spark, SMALL, ("2026-01-01", "2026-01-14"), out_root=split)
-    warehouse.daily_ingest(spark, SMALL, ("2026-01-15", "2026-01-31"), out_root=split)
-    for name in ("activity", "ccu"):
+    warehouse.daily_ingest(spark, SMALL, ("2026-03-18", "2026-03-27"), out_root=bulk)
+    for span in (("2026-03-18", "2026-03-21"), ("2026-03-25", "2026-03-27"), ("2026-03-22", "2026-03-24")):
+        warehouse.daily_ingest(spark, SMALL, span, out_root=split)
+    for name in ("activity", "payment", "ccu", "known_accounts", "register", "first_charge"):
         a = spark.read.parquet(os.path.join(bulk, name))
         b = spark.read.parquet(os.path.join(split, name)).select(*a.columns)
         assert a.count() > 0
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        assert (name, a.exceptAll(b).count(), b.exceptAll(a).count()) == (name, 0, 0)
+
+
+def test_empty_kpi_rerun_clears_its_scope_only(spark):
+    from playmetrics.jobs import reports
+    store = os.path.join(_out(), "kpis")
+    other = reports.replace_kpis(spark, SMALL, day="2026-03-28", store=store).count()
+    assert other > 0 and reports.replace_kpis(spark, SMALL, day="2026-03-29", store=store).count() > 0
+    assert reports.replace_kpis(spark, _out(), day="2026-03-29", store=store).count() == 0
+    assert spark.read.parquet(store).count() == other

@@ -29,7 +29,8 @@ def _land(spark, root, game):
 
 
 def _args(feed, work):
-    return dict(folder=feed, activity_pattern="activity_log*.parquet", payment_pattern="payment_log*.parquet",
+    return dict(activity_path=os.path.join(feed, "activity_log*.parquet"),
+                payment_path=os.path.join(feed, "payment_log*.parquet"),
                 activity_schema=schemas.ACTIVITY, payment_schema=schemas.PAYMENT,
                 state_root=os.path.join(work, "state"), out_root=os.path.join(work, "out"),
                 checkpoint=os.path.join(work, "ckpt"), max_files=1)
@@ -61,3 +62,17 @@ def test_replayed_batch_does_not_double_count(spark, root):
     first = refresh.read_result(spark, out).collect()
     refresh.land_batch(batch, 0, state, out)
     assert sorted(refresh.read_result(spark, out).collect()) == sorted(first)
+
+
+def test_stream_reads_tables_kept_as_folders(spark):
+    from playmetrics.jobs import streaming
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("activity_log", "payment_log"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).where("game_code = 'zenfarm'").repartition(2).write.parquet(
+            os.path.join(root, f"{name}.parquet"))
+    got = streaming.intraday_refresh_stream(spark, root)
+    both = [spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in ("activity_log", "payment_log")]
+    expected = intraday.cumulative_active_and_payers(*both).select(*got.columns)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
