@@ -5,8 +5,10 @@
    count and the next ten bits of its smallest hash. Bands of registers are the keys under which classes meet.
 3. Classes that share a key are compared with their neighbours under it, first by the registers' estimate, which is
    corrected for chance collisions, then on the full sets.
-4. Keys that still hold more than one component go another round, with neighbours further apart, until every two
-   classes under a key are in one component or compared. So large groups of near copies need few comparisons.
+4. Keys that still hold more than one component compare all their classes with a pivot, a class that shares many keys.
+   What a class adds to the pivot's set or lacks of it is its difference. Two similar classes that aren't both linked
+   to the pivot must share a rare part of their differences, so an index of these finds every pair left to compare.
+   Classes near a pivot are then done; the others go another round with four times as many pivots.
 
 Neighbours are found by joining on a row number over all sorted keys. No task holds a whole key, however full it is.
 """
@@ -137,6 +139,22 @@ def _compare(pairs: DataFrame, sides: DataFrame, column: str, test) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(work, "a long, b long")
 
 
+def full_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``id, hashes``: the shingles of the documents with these ids."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in slices(batch.column(1).to_pylist()):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(done, len(texts)),
+                     pa.array([s.tobytes() for s in shingles(texts, width)], pa.binary())], names=["id", "hashes"])
+                done += len(texts)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(small(ids), "id", "left_semi")
+    return staged(texts.mapInArrow(work, "id long, hashes binary").dropDuplicates(["id"]), "full-sets")
+
+
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets have ``100 * shared >= percent * all``. The estimate first drops those far below."""
     floor = percent / 100 - 0.12  # more than four standard deviations of the estimate
@@ -152,20 +170,9 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
             out.append(100 * both >= percent * ((len(a) + len(b)) // 8 - both))
         return out
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in slices(batch.column(1).to_pylist()):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)),
-                     pa.array([s.tobytes() for s in shingles(texts, width)], pa.binary())], names=["id", "hashes"])
-                done += len(texts)
-
     pairs = staged(_compare(pairs, classes, "registers", close), "close-pairs")
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "close-ids")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(small(ids), "id", "left_semi")
-    sets = staged(texts.mapInArrow(sets_of, "id long, hashes binary").dropDuplicates(["id"]), "full-sets")
-    return staged(_compare(pairs, sets, "hashes", linked), "links")
+    return staged(_compare(pairs, full_sets(ids, docs, width), "hashes", linked), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -203,18 +210,75 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
             .withColumn("at", F.col("start") + F.col("at").bitwiseAND((1 << 33) - 1)).drop("part", "start"))
 
 
-def neighbours(members: DataFrame, reach: int, step: int, percent: int) -> DataFrame:
-    """Distinct pairs ``a, b`` of different components that stand ``reach + 1`` to ``reach + step`` apart under a key.
+def neighbours(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` that stand up to ``NEIGHBOURS`` apart under a key.
 
     Pairs whose set sizes alone rule out the similarity are left out.
     """
-    ahead = F.sequence(F.col("at") + reach + 1, F.least("last", F.col("at") + reach + step))
-    left = members.where(F.col("at") + reach < F.col("last")).select(
-        F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"),
-        F.explode(ahead).alias("at"))
-    return (left.join(members.select("at", "id", "size", "component"), "at")
-            .where((F.col("component") != F.col("a_component"))
-                   & (100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size")))
+    left = members.where("at < last").select(
+        F.col("id").alias("a"), F.col("size").alias("a_size"),
+        F.explode(F.sequence(F.col("at") + 1, F.least("last", F.col("at") + NEIGHBOURS))).alias("at"))
+    return (left.join(members.select("at", "id", "size"), "at")
+            .where(100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size"))
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+
+
+def chosen_pivots(members: DataFrame, each: int) -> DataFrame:
+    """``key, pivot``: up to ``each`` classes of every key, those that stand under the most keys."""
+    known = members.groupBy("id").agg(F.count("*").alias("keys"))
+    return (members.join(known, "id").groupBy("key", F.pmod(F.xxhash64("id"), F.lit(each)).alias("slot"))
+            .agg(F.max_by("id", F.struct("keys", "id")).alias("pivot")).select("key", "pivot"))
+
+
+def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How the set of ``id`` differs from that of ``pivot``: ``linked``, ``near``, ``part`` (hashes in one of them only).
+
+    With a distance of d for a link, near is up to 2 d, and ``part`` is null beyond 3 d: by the triangle inequality a
+    class near the pivot has no link to one that far. ``first`` is how many parts must be looked up, see ``candidates``.
+    """
+    schema = "pivot long, id long, linked boolean, near boolean, first long, part array<long>"
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                some = batch.slice(at, 256)
+                rows = []
+                for x, y in zip(some.column(2).to_pylist(), some.column(3).to_pylist(), strict=True):
+                    p, own = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                    part = np.setxor1d(p, own, assume_unique=True)
+                    total, n = len(p) + len(own), len(part)
+                    within = [100 * (total - n) >= (100 - k * (100 - percent)) * (total + n) for k in (1, 2, 3)]
+                    spare = (n * (100 + percent) - (100 - percent) * (len(own) - len(p))) // (2 * (100 + percent))
+                    rows.append((*within[:2], n - spare, part.view(np.int64) if within[2] else None))
+                yield pa.RecordBatch.from_arrays(
+                    [*some.columns[:2], *(pa.array(c, t) for c, t in zip(
+                        zip(*rows, strict=True), (pa.bool_(), pa.bool_(), pa.int64(), pa.list_(pa.int64())),
+                        strict=True))], names=["pivot", "id", "linked", "near", "first", "part"])
+
+    left = sets.select(F.col("id").alias("pivot"), F.col("hashes").alias("x"))
+    return pairs.join(left, "pivot").join(sets, "id").select("pivot", "id", "x", "hashes").mapInArrow(work, schema)
+
+
+def candidates(found: DataFrame, component: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components that may be linked, where ``a`` is near a pivot and ``b`` not linked to it.
+
+    Let A, B and P be the sets, D(x, y) the number of hashes in one set only, and c = (1 - s) / (1 + s) for similarity
+    s. A link means D(A, B) <= c (|A| + |B|), and no link of B and P means D(B, P) > c (|B| + |P|). The differences of A
+    and B from P share (D(A, P) + D(B, P) - D(A, B)) / 2 hashes, so more than (D(A, P) - c (|A| - |P|)) / 2. Hence one
+    of them is among any ``first`` = D(A, P) - floor of that number of A's differences. The rarest are taken.
+    """
+    merged = component.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
+    parts = staged(found.where("part IS NOT NULL").join(component, "id").join(merged, "pivot").select(
+        "pivot", "id", "linked", "near", "first", F.explode("part").alias("part"),
+        F.when(F.col("linked"), F.col("pivot_component")).otherwise(F.col("component")).alias("component")), "parts")
+    # Only parts that an unlinked class holds can lead to a pair; the others come first in the order of rarity.
+    sought = parts.where("NOT linked").groupBy("pivot", "part").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("pivot", "id").orderBy(F.coalesce("n", F.lit(0)), "part")
+    left = (parts.where("near").join(sought, ["pivot", "part"], "left").withColumn("rank", F.row_number().over(order))
+            .where("rank <= first AND n IS NOT NULL")
+            .select("pivot", "part", F.col("id").alias("a"), F.col("component").alias("a_component")))
+    return (left.join(parts.where("NOT linked").select("pivot", "part", "id", "component"), ["pivot", "part"])
+            .where("component != a_component")
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
 
@@ -235,29 +299,38 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = staged(found.where("doc_id IS NOT NULL AND same IS NOT NULL").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")),
         "classes")
-    named = classes.select("same", F.col("id").alias("component"))
+    named = classes.select("same", "id", F.col("id").alias("component"))
     keys = staged(band_keys(classes), "bands")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     rest = numbered(keys.join(shared, "key").join(classes.select("id", "size"), "id"), "key", "size", "id")
     ends = rest.groupBy("key").agg(F.max("at").alias("last"))
     rest = staged(rest.join(ends, "key").withColumn("component", F.col("id")), "band-members")
-    tested, reach = None, 0
-    while not rest.isEmpty():
-        step = NEIGHBOURS * (reach + 1)
-        pairs = neighbours(rest, reach, step, percent)
-        pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        links = verified(pairs, classes, docs, width, percent)
-        of = rest.select("id", "component").distinct()
+
+    links = verified(staged(neighbours(rest, percent), "pairs"), classes, docs, width, percent)
+    rest = rest.where(F.col("n") > NEIGHBOURS + 1).select("key", "id", "component")
+    pivots = 1
+    while True:
+        of = named.select("id", "component")
         merged = components(links.join(of.toDF("a", "a_component"), "a").join(of.toDF("b", "b_component"), "b")
+                            .where("a_component != b_component")
                             .select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
-        named = renamed(named, merged)
-        reach += step
-        rest = renamed(rest.where(F.col("n") > reach + 1), merged)
+        named, rest = staged(renamed(named, merged), "named-classes"), renamed(rest, merged)
         mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         rest = staged(rest.join(mixed.where("low != high").select("key"), "key", "left_semi"), "band-members")
+        if rest.isEmpty():
+            break
+        at = staged(rest.select("key", "id").join(chosen_pivots(rest, pivots), "key"), "pivots")
+        ids = staged(rest.select("id").distinct(), "pivot-ids")
+        apart = staged(differences(at.select("pivot", "id").distinct(), full_sets(ids, docs, width), percent),
+                       "differences")
+        pairs = staged(candidates(apart, rest.select("id", "component").distinct()), "pairs")
+        links = verified(pairs, classes, docs, width, percent).union(
+            apart.where("linked AND id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+        done = at.join(apart.where("near").select("pivot", "id"), ["pivot", "id"]).select("key", "id").distinct()
+        rest = rest.join(done, ["key", "id"], "left_anti")
+        pivots *= 4
     # Staged, the classes enter the join as they are, so Spark can split one that very many documents share.
-    named = staged(named.select("same", F.col("component").alias("id")), "named-classes")
+    named = named.select("same", F.col("component").alias("id"))
     return (found.select("doc_id", "n_shingles", "same").join(named, "same", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id")).alias(
                 "component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

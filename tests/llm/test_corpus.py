@@ -87,6 +87,29 @@ def test_near_duplicates_group_copies(docs):
     assert [got[i].component_id for i in range(len(TEXTS))] == [0, 1, 2, 3, 4, 5, 6, 7, 7, 7]
 
 
+def test_large_group_of_near_copies_equals_all_comparisons(spark):
+    # Made-up copies of two texts with few or many changed words, so that some fall just short of the similarity.
+    draw = np.random.default_rng(9)
+    texts = []
+    for i in range(700):
+        words = [f"{'ab'[i % 7 == 0]}{k}" for k in range(120)]
+        for at in draw.integers(0, 120, draw.integers(0, 16)):
+            words[at] = f"new{draw.integers(0, 4000)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            both = len(sets[a] & sets[b])
+            if want[a] != want[b] and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((want[a], want[b]))
+                want = [low if x == high else x for x in want]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(near_duplicates.near_duplicates(docs, width=2))
+    assert len(set(want)) > 3
+    assert [got[i].component_id for i in range(len(texts))] == want
+
+
 def test_nearest_vectors_equal_all_scores(spark):
     rows = np.random.default_rng(3).integers(-50, 50, (300, 24))
     frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)] + [(None, [1]), (900, None)],
