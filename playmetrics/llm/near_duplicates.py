@@ -8,7 +8,7 @@
 4. Keys that still hold more than one component compare all their classes with a pivot, a class that shares many keys.
    What a class adds to the pivot's set or lacks of it is its difference. Two similar classes that aren't both linked
    to the pivot must share a rare part of their differences, so an index of these finds every pair left to compare.
-   Classes near a pivot are then done; the others go another round with four times as many pivots.
+   Classes near a pivot are then done; the others go another round with 32 times as many pivots.
 
 Neighbours are found by joining on a row number over all sorted keys. No task holds a whole key, however full it is.
 """
@@ -155,8 +155,12 @@ def full_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return staged(texts.mapInArrow(work, "id long, hashes binary").dropDuplicates(["id"]), "full-sets")
 
 
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full sets have ``100 * shared >= percent * all``. The estimate first drops those far below."""
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int,
+             sets: DataFrame | None = None) -> DataFrame:
+    """The pairs whose full sets have ``100 * shared >= percent * all``. The estimate first drops those far below.
+
+    ``sets`` are the full sets where they are known already.
+    """
     floor = percent / 100 - 0.12  # more than four standard deviations of the estimate
 
     def close(x: list[bytes], y: list[bytes]) -> np.ndarray:
@@ -171,8 +175,10 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
         return out
 
     pairs = staged(_compare(pairs, classes, "registers", close), "close-pairs")
-    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "close-ids")
-    return staged(_compare(pairs, full_sets(ids, docs, width), "hashes", linked), "links")
+    if sets is None:
+        ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "close-ids")
+        sets = full_sets(ids, docs, width)
+    return staged(_compare(pairs, sets, "hashes", linked), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -231,12 +237,12 @@ def chosen_pivots(members: DataFrame, each: int) -> DataFrame:
 
 
 def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """How the set of ``id`` differs from that of ``pivot``: ``linked``, ``near``, ``part`` (hashes in one of them only).
+    """How the set of ``id`` differs from that of ``pivot``: ``linked``, ``near``, ``part`` (hashes in one of them).
 
     With a distance of d for a link, near is up to 2 d, and ``part`` is null beyond 3 d: by the triangle inequality a
-    class near the pivot has no link to one that far. ``first`` is how many parts must be looked up, see ``candidates``.
+    class near the pivot has no link to one that far. For ``first`` and ``weight`` see ``candidates``.
     """
-    schema = "pivot long, id long, linked boolean, near boolean, first long, part array<long>"
+    schema = "pivot long, id long, linked boolean, near boolean, first long, weight long, part array<long>"
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,38 +254,45 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     part = np.setxor1d(p, own, assume_unique=True)
                     total, n = len(p) + len(own), len(part)
                     within = [100 * (total - n) >= (100 - k * (100 - percent)) * (total + n) for k in (1, 2, 3)]
-                    spare = (n * (100 + percent) - (100 - percent) * (len(own) - len(p))) // (2 * (100 + percent))
-                    rows.append((*within[:2], n - spare, part.view(np.int64) if within[2] else None))
+                    weight = n * (100 + percent) - (100 - percent) * len(own)
+                    spare = (weight + (100 - percent) * len(p)) // (2 * (100 + percent))
+                    rows.append((*within[:2], n - spare, weight, part.view(np.int64) if within[2] else None))
                 yield pa.RecordBatch.from_arrays(
                     [*some.columns[:2], *(pa.array(c, t) for c, t in zip(
-                        zip(*rows, strict=True), (pa.bool_(), pa.bool_(), pa.int64(), pa.list_(pa.int64())),
-                        strict=True))], names=["pivot", "id", "linked", "near", "first", "part"])
+                        zip(*rows, strict=True), (pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64())),
+                        strict=True))], names=["pivot", "id", "linked", "near", "first", "weight", "part"])
 
     left = sets.select(F.col("id").alias("pivot"), F.col("hashes").alias("x"))
     return pairs.join(left, "pivot").join(sets, "id").select("pivot", "id", "x", "hashes").mapInArrow(work, schema)
 
 
-def candidates(found: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different components that may be linked, where ``a`` is near a pivot and ``b`` not linked to it.
+def candidates(found: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that may be linked: ``a`` is near a pivot, ``b`` not linked to it.
 
     Let A, B and P be the sets, D(x, y) the number of hashes in one set only, and c = (1 - s) / (1 + s) for similarity
     s. A link means D(A, B) <= c (|A| + |B|), and no link of B and P means D(B, P) > c (|B| + |P|). The differences of A
     and B from P share (D(A, P) + D(B, P) - D(A, B)) / 2 hashes, so more than (D(A, P) - c (|A| - |P|)) / 2. Hence one
     of them is among any ``first`` = D(A, P) - floor of that number of A's differences. The rarest are taken.
+
+    For one pair the least number they share is known: their ``weight``, D(X, P) - c |X| in whole numbers, summed and
+    halved. The first difference that they share must have as many behind it, itself included, on both sides.
     """
     merged = component.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
     parts = staged(found.where("part IS NOT NULL").join(component, "id").join(merged, "pivot").select(
-        "pivot", "id", "linked", "near", "first", F.explode("part").alias("part"),
+        "pivot", "id", "linked", "near", "first", "weight", F.size("part").alias("left"),
+        F.explode("part").alias("part"),
         F.when(F.col("linked"), F.col("pivot_component")).otherwise(F.col("component")).alias("component")), "parts")
     # Only parts that an unlinked class holds can lead to a pair; the others come first in the order of rarity.
     sought = parts.where("NOT linked").groupBy("pivot", "part").agg(F.count("*").alias("n"))
     order = Window.partitionBy("pivot", "id").orderBy(F.coalesce("n", F.lit(0)), "part")
-    left = (parts.where("near").join(sought, ["pivot", "part"], "left").withColumn("rank", F.row_number().over(order))
-            .where("rank <= first AND n IS NOT NULL")
-            .select("pivot", "part", F.col("id").alias("a"), F.col("component").alias("a_component")))
-    return (left.join(parts.where("NOT linked").select("pivot", "part", "id", "component"), ["pivot", "part"])
-            .where("component != a_component")
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    parts = staged(parts.join(sought, ["pivot", "part"], "left").withColumn("rank", F.row_number().over(order))
+                   .where("n IS NOT NULL").withColumn("left", F.col("left") - F.col("rank") + 1), "ranked-parts")
+    names = ["id", "component", "weight", "left"]
+    left = parts.where("near AND rank <= first").select("pivot", "part", *(F.col(c).alias(f"a_{c}") for c in names))
+    return (left.join(parts.where("NOT linked").select("pivot", "part", *names), ["pivot", "part"])
+            .where((F.col("component") != F.col("a_component"))
+                   & (2 * (100 + percent) * F.least("left", "a_left") >= F.col("weight") + F.col("a_weight")))
+            .select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct())
 
 
 def renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -305,7 +318,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rest = numbered(keys.join(shared, "key").join(classes.select("id", "size"), "id"), "key", "size", "id")
     ends = rest.groupBy("key").agg(F.max("at").alias("last"))
     rest = staged(rest.join(ends, "key").withColumn("component", F.col("id")), "band-members")
-
     links = verified(staged(neighbours(rest, percent), "pairs"), classes, docs, width, percent)
     rest = rest.where(F.col("n") > NEIGHBOURS + 1).select("key", "id", "component")
     pivots = 1
@@ -320,15 +332,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if rest.isEmpty():
             break
         at = staged(rest.select("key", "id").join(chosen_pivots(rest, pivots), "key"), "pivots")
-        ids = staged(rest.select("id").distinct(), "pivot-ids")
-        apart = staged(differences(at.select("pivot", "id").distinct(), full_sets(ids, docs, width), percent),
-                       "differences")
-        pairs = staged(candidates(apart, rest.select("id", "component").distinct()), "pairs")
-        links = verified(pairs, classes, docs, width, percent).union(
+        sets = full_sets(staged(rest.select("id").distinct(), "member-ids"), docs, width)
+        apart = staged(differences(at.select("pivot", "id").distinct(), sets, percent), "differences")
+        pairs = staged(candidates(apart, rest.select("id", "component").distinct(), percent), "pairs")
+        links = verified(pairs, classes, docs, width, percent, sets).union(
             apart.where("linked AND id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
         done = at.join(apart.where("near").select("pivot", "id"), ["pivot", "id"]).select("key", "id").distinct()
         rest = rest.join(done, ["key", "id"], "left_anti")
-        pivots *= 4
+        pivots *= 32
     # Staged, the classes enter the join as they are, so Spark can split one that very many documents share.
     named = named.select("same", F.col("component").alias("id"))
     return (found.select("doc_id", "n_shingles", "same").join(named, "same", "left")
