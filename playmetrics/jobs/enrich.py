@@ -25,6 +25,14 @@ def resolve_role_accounts(spark: SparkSession, root: str) -> DataFrame:
     return enrich.resolve_accounts(charges, t.activity_log).select("game_code", "trans_id", "rid", "account")
 
 
+def attach_channel(spark: SparkSession, root: str) -> DataFrame:
+    """The acquisition channel of every login, through the account bridge and the referral records."""
+    t = Tables(spark, root)
+    logins = t.activity_log.where("action = 'login'")
+    return enrich.attach_channel(logins, t.account_bridge, t.referrals).select(
+        "game_code", "log_date", "id", "sid", "acquisition_channel")
+
+
 def attach_level_attribute(spark: SparkSession, root: str, report_date: str = "2026-03-15",
                            timing: str = "a7") -> DataFrame:
     start = tm.window_start_literal(report_date, timing)
