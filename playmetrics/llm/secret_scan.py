@@ -75,25 +75,46 @@ def label_by_rule(described: DataFrame) -> DataFrame:
     return described.withColumn("label", F.when(shown, 1.0).when(plain, 0.0)).where("label IS NOT NULL")
 
 
+def training_sample(labelled: DataFrame, most: int, seed: int = 7) -> DataFrame:
+    """``FEATURES, label, weight`` of at most ``most`` labelled rows: all, if they fit, or else a share of each label.
+
+    A rare label keeps up to an equal part of the room. Weights restore the labels' true shares. Rows are drawn one by
+    one, by their place in the corpus or at random where they have none, so frequent features stay as frequent.
+    """
+    place = [c for c in ("doc_id", "start", "value") if c in labelled.columns]
+    draw = F.pmod(F.xxhash64(*place), F.lit(1 << 30)) / (1 << 30) if "start" in place else F.rand(seed)
+    drawn = labelled.select(*FEATURES, "label", draw.alias("draw"))
+    counts = sorted((r["count"], r["label"]) for r in labelled.groupBy("label").count().collect())
+    sample, room = drawn.limit(0).withColumn("weight", F.lit(1.0)), most
+    for left, (n, label) in zip(range(len(counts), 0, -1), counts, strict=True):
+        take = min(n, room // left)
+        room -= take
+        rows = drawn.where(F.col("label") == label)
+        if take < n:  # a little more than needed, so that only few rows are sorted
+            rows = rows.where(F.col("draw") < (2 * take + 50) / n).orderBy("draw").limit(take)
+        sample = sample.union(rows.withColumn("weight", F.lit(n / max(1, take))))
+    return staged(sample.drop("draw"), "labelled-sample")
+
+
 def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None = None,
             most_labelled: int = 20_000, seed: int = 7) -> DataFrame:
     """All candidates with ``score`` (the forest's probability) and ``secret`` (at least one half).
 
     ``labelled`` holds reviewed findings: the columns of ``FEATURES`` and ``label`` (1 secret, 0 not). Without it the
-    corpus' own candidates are labelled by rule. The forest is fitted on at most ``most_labelled`` of them, taken by
-    hash. Where they are all of one kind, no forest can be fitted and all candidates are of that kind; without any,
+    corpus' own candidates are labelled by rule. The forest is fitted on a sample of at most ``most_labelled`` of them.
+    Where all labelled rows are of one kind, no forest can be fitted and all candidates are of that kind; without any,
     none is a secret.
     """
     docs = docs.select("doc_id", "text", *([path] if path else []))
     described = staged(describe(staged(candidates(docs, path), "candidates"), dictionary(docs)), "described")
     labelled = label_by_rule(described) if labelled is None else labelled
-    sample = labelled.select(*FEATURES, "label").orderBy(F.xxhash64(*FEATURES, "label")).limit(most_labelled)
+    sample = training_sample(labelled, most_labelled, seed)
     kinds = [r[0] for r in sample.select("label").distinct().limit(2).collect()]
     if len(kinds) < 2:
         score = F.lit(kinds[0] if kinds else 0.0)
         return described.withColumn("score", score).withColumn("secret", score >= 0.5)
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed).fit(vector.transform(sample))
+    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed, weightCol="weight").fit(vector.transform(sample))
     scored = forest.transform(vector.transform(described))
     return scored.select(*described.columns, F.get(vector_to_array("probability"), F.lit(1)).alias("score")).withColumn(
         "secret", F.col("score") >= 0.5)

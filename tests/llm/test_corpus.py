@@ -138,6 +138,15 @@ def test_secrets_are_masked_and_words_are_not(spark):
     assert all(r.text == f'the token = "{secret_scan.MASK}" and internationalisationwords here' for r in out.values())
 
 
+def test_secrets_are_found_where_most_candidates_look_alike(spark):
+    # Made-up credentials and order numbers; all candidates of a kind have equal features.
+    rows = [(i, "order ABCDEFGH-1 was sent") for i in range(100)]
+    rows += [(100 + i, 'the token = "c0ffee11aa22bb33cc44dd55"') for i in range(100)]
+    found = secret_scan.secrets(spark.createDataFrame(rows, "doc_id long, text string"), most_labelled=60).collect()
+    assert len(found) == 200
+    assert {r.doc_id for r in found if r.secret} == set(range(100, 200))
+
+
 def test_quality_rejects_shouting(spark):
     draw = np.random.default_rng(5)
     prose = [" ".join("".join(map(chr, draw.integers(97, 123, n))) for n in draw.integers(2, 9, 60)) for _ in range(120)]
