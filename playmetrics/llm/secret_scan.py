@@ -17,11 +17,16 @@ from playmetrics.functions.lookups import small
 from playmetrics.llm import text_spans
 from playmetrics.llm.shared import read, staged
 
-# A run of credential characters that holds a digit, or is very long, or is assigned to something.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|[A-Za-z0-9+/_-]{20}|(?<=[=:][ \"']{0,2}))"
-             r"[A-Za-z0-9+/_-]{8,}+=*+")
+# A private key from its first to its last line. Where the last line is missing, all lines of key characters.
+KEY_LINE = r"-----{} [A-Z0-9 ]{{0,40}}PRIVATE KEY(?: BLOCK)?-----"
+PRIVATE_KEY = (KEY_LINE.format("BEGIN") + r"(?:(?:[^-\x00-\x08]++|-(?!----))*+" + KEY_LINE.format("END")
+               + r"|(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{16,}+)++)")
+# A private key, or a run of credential characters that holds a digit, or is very long, or is assigned to something.
+CANDIDATE = (PRIVATE_KEY + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|[A-Za-z0-9+/_-]{20}|(?<=[=:][ \"']{0,2}))"
+             r"(?![A-Za-z0-9+/_-]*-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY)[A-Za-z0-9+/_-]{8,}+=*+")
 KEYWORD = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth)"
-KNOWN = r"^(AKIA|ASIA)[A-Z0-9]{12,}$|^gh[pousr]_[A-Za-z0-9]{36}|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$"
+KNOWN = (r"^(AKIA|ASIA)[A-Z0-9]{12,}$|^gh[pousr]_[A-Za-z0-9]{36}|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$"
+         r"|^-----BEGIN ")
 FEATURES = ["length", "changes", "variety", "digits", "upper", "coverage", "keyword", "assigned", "quoted", "known",
             "sample_path"]
 MASK = "[SECRET]"
@@ -103,21 +108,22 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
     ``labelled`` holds reviewed findings: the columns of ``FEATURES`` and ``label`` (1 secret, 0 not). Without it the
     corpus' own candidates are labelled by rule. The forest is fitted on a sample of at most ``most_labelled`` of them.
     Where all labelled rows are of one kind, no forest can be fitted and all candidates are of that kind; without any,
-    none is a secret.
+    none is a secret. Private keys always are, with score 1: a corpus may hold too few for the forest to learn them.
     """
     docs = docs.select("doc_id", "text", *([path] if path else []))
     described = staged(describe(staged(candidates(docs, path), "candidates"), dictionary(docs)), "described")
     labelled = label_by_rule(described) if labelled is None else labelled
     sample = training_sample(labelled, most_labelled, seed)
     kinds = [r[0] for r in sample.select("label").distinct().limit(2).collect()]
+    key = F.col("value").startswith("-----BEGIN ")
     if len(kinds) < 2:
-        score = F.lit(kinds[0] if kinds else 0.0)
+        score = F.when(key, 1.0).otherwise(F.lit(kinds[0] if kinds else 0.0))
         return described.withColumn("score", score).withColumn("secret", score >= 0.5)
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed, weightCol="weight").fit(vector.transform(sample))
     scored = forest.transform(vector.transform(described))
-    return scored.select(*described.columns, F.get(vector_to_array("probability"), F.lit(1)).alias("score")).withColumn(
-        "secret", F.col("score") >= 0.5)
+    score = F.when(key, 1.0).otherwise(F.get(vector_to_array("probability"), F.lit(1)))
+    return scored.select(*described.columns, score.alias("score")).withColumn("secret", F.col("score") >= 0.5)
 
 
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:

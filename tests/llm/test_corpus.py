@@ -147,6 +147,20 @@ def test_secrets_are_found_where_most_candidates_look_alike(spark):
     assert {r.doc_id for r in found if r.secret} == set(range(100, 200))
 
 
+def test_private_keys_are_masked_to_their_last_line(spark):
+    # Made-up keys of random characters: whole, with escaped line ends, and cut off; among many other candidates.
+    draw = np.random.default_rng(4)
+    lines = ["".join(draw.choice(list("ABCDEFGHabcdefgh01234567+/"), 64)) for _ in range(25)]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    keys = ["\n".join([first, "Proc-Type: 4,ENCRYPTED", "", *lines, "c2hvcnQ=", last]),
+            "\\n".join([first, *lines, last]), "\n".join([first, *lines])]
+    texts = [f"id 1{key} end" for key in keys]
+    texts += [f"order ABCDEFGH-{i}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = by_id(secret_scan.redact(docs, secret_scan.secrets(docs)))
+    assert [out[i].text for i in range(3)] == [f"id 1{secret_scan.MASK} end"] * 3
+
+
 def test_quality_rejects_shouting(spark):
     draw = np.random.default_rng(5)
     prose = [" ".join("".join(map(chr, draw.integers(97, 123, n))) for n in draw.integers(2, 9, 60)) for _ in range(120)]
