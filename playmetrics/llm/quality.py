@@ -124,10 +124,11 @@ def fit(features: np.ndarray, belief: np.ndarray, rounds: int = 300, rate: float
 def train(docs: DataFrame, most_training: int = 8000) -> Scorer:
     """Learn a scorer from unlabelled documents.
 
-    Votes are counted over all documents. The scorer is fitted on at most ``most_training`` of them, taken by a hash of
-    the text. Without documents it calls everything good.
+    Votes are counted over all documents with text. The scorer is fitted on about ``most_training`` of them, taken by a
+    hash of id and text, so that copies of a text are drawn one by one. Without documents it calls everything good.
     """
-    docs = docs.select("text")
+    docs = docs.where("text <> ''")
+    hashed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,15 +143,15 @@ def train(docs: DataFrame, most_training: int = 8000) -> Scorer:
                                              names=["votes", "features"])
 
     # At most 3 to the power of the labellers' number of patterns.
-    counted = docs.mapInArrow(votes, "votes string").groupBy("votes").count().orderBy("votes").collect()
+    counted = docs.select("text").mapInArrow(votes, "votes string").groupBy("votes").count().orderBy("votes").collect()
     if not counted:
         return Scorer(np.zeros(FEATURES), 1.0)
     belief = trust([tuple(r) for r in counted])
     wanted = most_training / sum(r["count"] for r in counted)
-    hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    rows = docs.where(hashed < wanted).mapInArrow(features, "votes string, features binary").limit(
+    rows = docs.where(hashed < wanted).select("text").mapInArrow(features, "votes string, features binary").limit(
         2 * most_training).collect()
-    rows = rows or docs.limit(most_training).mapInArrow(features, "votes string, features binary").collect()
+    rows = rows or docs.select("text").limit(most_training).mapInArrow(
+        features, "votes string, features binary").collect()
     return fit(np.stack([np.frombuffer(r["features"], np.float32) for r in rows]),
                np.array([belief[r["votes"]] for r in rows]))
 

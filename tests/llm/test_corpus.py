@@ -161,15 +161,26 @@ def test_private_keys_are_masked_to_their_last_line(spark):
     assert [out[i].text for i in range(3)] == [f"id 1{secret_scan.MASK} end"] * 3
 
 
-def test_quality_rejects_shouting(spark):
+def made_up_prose(n):
     draw = np.random.default_rng(5)
-    prose = [" ".join("".join(map(chr, draw.integers(97, 123, n))) for n in draw.integers(2, 9, 60)) for _ in range(120)]
+    return [" ".join("".join(map(chr, draw.integers(97, 123, n))) for n in draw.integers(2, 9, 60)) for _ in range(n)]
+
+
+def test_quality_rejects_shouting(spark):
+    prose = made_up_prose(120)
     rows = [(i, t if i < 100 else t.upper().replace(" ", "!! ") + "!!") for i, t in enumerate(prose)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id for r in quality.keep_good(docs, quality.train(docs)).collect()}
     assert kept == set(range(100))
 
 
+def test_quality_learns_from_texts_among_many_nulls(spark):
+    texts = [None] * 2000 + [t if i < 250 else t.upper().replace(" ", "!! ") for i, t in enumerate(made_up_prose(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in quality.keep_good(docs, quality.train(docs, most_training=200)).collect()}
+    assert {i for i in kept if i >= 2000} == set(range(2000, 2250))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(none).count() == 0
