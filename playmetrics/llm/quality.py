@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from playmetrics.llm.perfect_hash import mix
 from playmetrics.llm.shared import read
 
-FEATURES = 1024
+# Features: hashed runs of kinds of bytes, then hashed words, then one for each step of the share that compression saves.
+RUNS, WORDS, STEPS = 1024, 1024, 20
+FEATURES = RUNS + WORDS + STEPS
 # Kinds of bytes: 0 letters (and all bytes beyond ASCII), 1 capitals, 2 digits, 3 spaces, 4 line ends, 5 full stops and
 # commas, 6 exclamation and question marks, 7 bars, 8 other signs.
 KINDS = 9
@@ -33,7 +35,13 @@ _KIND[[10, 13]] = 4
 _KIND[[44, 46]] = 5
 _KIND[[33, 63]] = 6
 _KIND[124] = 7
-_HASHED = (mix(np.arange(KINDS ** 3)) % np.uint64(FEATURES)).astype(np.int64)
+_HASHED = (mix(np.arange(KINDS ** 3)) % np.uint64(RUNS)).astype(np.int64)
+
+
+def saved_by_compression(data: bytes) -> float:
+    """The share of a text's first 16 KiB that compression saves; 0 for texts too short to tell."""
+    head = data[:1 << 14]
+    return max(0.0, 1 - len(zlib.compress(head, 1)) / len(head)) if len(data) >= 200 else 0.0
 
 
 @dataclass
@@ -42,17 +50,19 @@ class Signals:
 
     data: bytes
     kinds: np.ndarray
-    words: int
+    words: list[bytes]
     repeats: float
     again: float
+    saved: float
 
     @classmethod
     def of(cls, text: str | None) -> Signals:
         data = (text or "").encode("utf-8", "replace")
         words = data.split()
         lines = [line for line in data.split(b"\n") if line]
-        return cls(data, _KIND[np.frombuffer(data, np.uint8)], len(words),
-                   sum(map(eq, words, words[1:])) / max(1, len(words) - 1), 1 - len(set(lines)) / max(1, len(lines)))
+        return cls(data, _KIND[np.frombuffer(data, np.uint8)], words,
+                   sum(map(eq, words, words[1:])) / max(1, len(words) - 1), 1 - len(set(lines)) / max(1, len(lines)),
+                   saved_by_compression(data))
 
     def votes(self) -> str:
         """One character per labeller: ``b`` bad, ``g`` good, ``-`` none.
@@ -62,24 +72,27 @@ class Signals:
         """
         share = np.bincount(self.kinds, minlength=KINDS) / max(1, len(self.kinds))
         signs = self.kinds >= 6
-        signed_words = np.count_nonzero(signs[1:] & ~signs[:-1]) / max(1, self.words)
-        packed = len(zlib.compress(self.data[:1 << 14], 1)) / max(1, len(self.data[:1 << 14]))
+        signed_words = np.count_nonzero(signs[1:] & ~signs[:-1]) / max(1, len(self.words))
         levels = [  # value, good up to, bad from
             (share[6:].sum(), 0.005, 0.01), (signed_words, 0.02, 0.08), (share[1], 0.06, 0.12), (share[6], 0.002, 0.01),
             (share[7:].sum(), 0.005, 0.01), (self.repeats, 0.01, 0.05), (self.again, 0.2, 0.4),
-            (1 - packed if len(self.data) >= 200 else 0, 0.65, 0.75)]
+            (self.saved, 0.65, 0.75)]
         votes = "".join("b" if v >= high else "-" for v, _, high in levels)
         plain = "g" if all(v <= low for v, low, _ in levels) else "-"
-        return votes + plain if self.words > 1 else "-" * (len(votes) + 1)
+        return votes + plain if len(self.words) > 1 else "-" * (len(votes) + 1)
 
     def features(self) -> np.ndarray:
-        """Shares of hashed runs of three kinds of bytes, and of repeated words and lines, as square roots."""
+        """Shares of hashed runs of three kinds of bytes, of repeated words and lines, and of hashed words, as square
+        roots; and which step the share that compression saves is on."""
         codes = self.kinds.astype(np.int16)
         runs = codes[:-2] * KINDS ** 2 + codes[1:-1] * KINDS + codes[2:]
         counts = np.bincount(runs, minlength=KINDS ** 3) / max(1, len(runs))
         features = np.bincount(_HASHED, weights=counts, minlength=FEATURES)
+        hashed = np.fromiter(map(zlib.crc32, self.words), np.int64, len(self.words)) % WORDS
+        features[RUNS:RUNS + WORDS] = np.bincount(hashed, minlength=WORDS) / max(1, len(self.words))
+        features[RUNS + WORDS + int(self.saved * STEPS)] = 1
         for value, name in ((self.repeats, b"repeated word"), (self.again, b"repeated line")):
-            features[zlib.crc32(name) % FEATURES] += value
+            features[zlib.crc32(name) % RUNS] += value
         return np.sqrt(features).astype(np.float32)
 
 

@@ -181,6 +181,15 @@ def test_quality_learns_from_texts_among_many_nulls(spark):
     assert {i for i in kept if i >= 2000} == set(range(2000, 2250))
 
 
+def test_quality_rejects_a_sentence_said_a_hundred_times(spark):
+    # The last 60 also shout, so that several labellers agree on them and are trusted.
+    said = [t if i < 240 else t.upper().replace(" ", "!! ") for i, t in enumerate(made_up_prose(300))]
+    texts = [t if i < 210 else " ".join([t[:80]] * 100) for i, t in enumerate(said)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in quality.keep_good(docs, quality.train(docs)).collect()}
+    assert kept == set(range(210))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(none).count() == 0
