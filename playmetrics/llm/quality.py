@@ -38,10 +38,13 @@ _KIND[124] = 7
 _HASHED = (mix(np.arange(KINDS ** 3)) % np.uint64(RUNS)).astype(np.int64)
 
 
-def saved_by_compression(data: bytes) -> float:
-    """The share of a text's first 16 KiB that compression saves; 0 for texts too short to tell."""
-    head = data[:1 << 14]
-    return max(0.0, 1 - len(zlib.compress(head, 1)) / len(head)) if len(data) >= 200 else 0.0
+def saved_by_compression(data: bytes, piece: int = 1 << 16) -> float:
+    """The share of a text that compression saves, from 0 to below 1; 0 for texts too short to tell."""
+    if len(data) < 200:
+        return 0.0
+    pack = zlib.compressobj(1)
+    packed = sum(len(pack.compress(data[at:at + piece])) for at in range(0, len(data), piece)) + len(pack.flush())
+    return max(0.0, 1 - packed / len(data))
 
 
 @dataclass

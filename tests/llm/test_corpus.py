@@ -190,6 +190,12 @@ def test_quality_rejects_a_sentence_said_a_hundred_times(spark):
     assert kept == set(range(210))
 
 
+def test_repetition_late_in_a_text_gets_a_bad_vote():
+    prose = made_up_prose(100)
+    assert "b" not in quality.Signals.of(" ".join(prose)).votes()
+    assert "b" in quality.Signals.of(" ".join(prose + [prose[0]] * 1000)).votes()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(none).count() == 0
