@@ -95,21 +95,19 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _record(data: bytes | memoryview, at: int) -> tuple[dict, int] | None:
+def _record(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record at a place and where it ends; None unless version, length, closing lines and digests are right."""
-    head = bytes(data[at: at + 65536])
-    stop = head.find(b"\r\n\r\n")
-    if not VERSION.match(head) or stop < 0:
+    if not VERSION.match(data, at) or (stop := data.find(b"\r\n\r\n", at)) < 0:
         return None
-    fields = _fields(head[:stop])
+    fields = _fields(data[at:stop])
     length = fields.get("content-length", "")
     if not (length.isascii() and length.isdigit()):
         return None
-    start = at + stop + 4
+    start = stop + 4
     end = start + int(length)
-    if bytes(data[end: end + 4]) != b"\r\n\r\n":
+    if data[end: end + 4] != b"\r\n\r\n":
         return None
-    block = bytes(data[start:end])
+    block = data[start:end]
     known = fields.get("warc-block-digest", "")
     if known.startswith("sha1:") and known[5:].upper() != digest(block):
         return None
@@ -150,7 +148,7 @@ def salvage(data: memoryview) -> Iterator[dict]:
                         found.append(row)
                     if not any("record_type" in row for row in found):
                         found, end = [], 0
-        elif (got := _record(data, at)) is not None:
+        elif (got := _record(whole, at)) is not None:
             found, end = [got[0]], got[1]
         if end:
             if bad is not None:

@@ -75,6 +75,14 @@ def test_salvage_goes_on_behind_damage():
     assert (rows[1]["place"], rows[1]["length"]) == (len(records[0]), len(broken))
 
 
+@pytest.mark.parametrize("pack", [bytes, lambda record: zlib.compress(record, 6, 31)])
+def test_records_with_very_long_urls_are_read(pack):
+    url = "data:text/plain," + "x" * 200_000
+    record = warc.record(1, url, b"page", None, "2026-01-01T00:00:00Z")
+    rows = list(warc.salvage(memoryview(pack(record) * 2)))
+    assert [(r.get("uri"), r.get("payload")) for r in rows] == [(url, b"page")] * 2
+
+
 def test_benchmark_windows(spark, docs):
     items = spark.createDataFrame([(1, " ".join(WORDS[50:62])), (2, "one word"), (3, None)], "item_id long, text string")
     got = by_id(decontaminate.contamination(docs, items))
