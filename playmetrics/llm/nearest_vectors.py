@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmetrics.llm.near_duplicates import numbered
 from playmetrics.llm.shared import read, staged
 
 SEGMENTS = (1, 4, 16)
@@ -92,9 +93,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     longest = max(df.agg(F.max(F.size("vector"))).first()[0] or 0 for df in (vectors, queries))
     width = max(1, -(-longest // SEGMENTS[-1])) * SEGMENTS[-1]
     asked = staged(blocks(queries, QUERIES, width), "query-blocks")
-    # Query blocks are numbered, and each candidate block is dealt to every number.
-    asked = staged(asked.select(F.row_number().over(Window.orderBy(F.xxhash64("ids"), "ids")).alias("number"),
-                                F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "queries")
+    # Query blocks are numbered where they lie, and each candidate block is dealt to every number.
+    asked = numbered(asked.withColumn("hash", F.xxhash64("ids")), "hash")
+    asked = staged(asked.select((F.col("at") + 1).alias("number"), F.col("ids").alias("query_ids"),
+                                F.col("vectors").alias("queries")), "queries")
     stored = staged(blocks(vectors, BLOCK, width), "vector-blocks")
     met = (stored.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(max(1, asked.count())))))
            .join(asked, "number").select("query_ids", "queries", "ids", "vectors"))

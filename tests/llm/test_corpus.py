@@ -130,6 +130,19 @@ def test_nearest_vectors_equal_all_scores(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_query_vectors_stay_spread(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(nearest_vectors, "staged", lambda df, name: tables.setdefault(name, staged(df, name)))
+    frame = spark.range(400).repartition(8).selectExpr("id", "array(id, 1L) AS vector")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        assert nearest_vectors.top_k(frame, frame, 3).count() == 1200
+    finally:
+        spark.conf.unset(merge)
+    assert len(tables["queries"].inputFiles()) > 1
+
+
 def test_contexts_find_identifiers_that_no_pattern_knows(spark):
     # Made-up contact lines: the numbers behind "mobile:" are known by their plus sign, all but the last.
     rows = [(i, f"mobile: +1 (555) 010-{1000 + i} thanks") for i in range(9)] + [(9, "mobile: 555-0199-22 thanks")]
