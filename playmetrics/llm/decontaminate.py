@@ -25,15 +25,15 @@ def words(text: Column) -> Column:
 
 
 def windows(items: DataFrame, size: int = 10) -> DataFrame:
-    """Distinct windows of ``size`` consecutive words of ``item_id, text``, and the items that hold each.
+    """Windows of ``size`` consecutive words of ``item_id, text``, with a row for each item that holds one.
 
     An item of fewer words is one window; one without words has none. ``phrase`` is the words joined by spaces.
     """
     item = items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     cut = item.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("terms"))
-    return (cut.groupBy("terms").agg(F.collect_set("item_id").alias("items"))
-            .select(F.array_join("terms", " ").alias("phrase"), "terms", F.size("terms").alias("length"), "items"))
+    return cut.distinct().select(F.array_join("terms", " ").alias("phrase"), "terms", F.size("terms").alias("length"),
+                                 "item_id")
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -60,14 +60,14 @@ def anchors(wanted: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def occurrences(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 0) -> DataFrame:
-    """Where windows of benchmark items occur: ``doc_id, start, length, items, exact``.
+    """Where windows of benchmark items occur: ``doc_id, start, length, phrase, exact``.
 
     With ``slack`` there are also proximity matches (``exact`` false): the two rarest terms are up to that many words
     off their places in the phrase, and all terms lie in the stretch widened by it on both sides. Rows without a
     ``doc_id`` or words have no matches.
     """
     docs = docs.select("doc_id", "text")
-    wanted = staged(windows(items, size), "windows")
+    wanted = staged(windows(items, size).drop("item_id").distinct(), "windows")
     index = staged(build_index(docs, wanted.select(F.explode("terms").alias("term")).distinct()), "postings")
     chosen = staged(anchors(wanted, index), "anchors")
 
@@ -98,8 +98,7 @@ def occurrences(docs: DataFrame, items: DataFrame, size: int = 10, slack: int =
                                                    a["phrase"].alias("phrase"), exact(a).alias("exact"),
                                                    (near(a) if slack else F.lit(False)).alias("near")))
     rows = held.select("doc_id", F.explode(F.filter(checked, lambda a: a["exact"] | a["near"])).alias("at"))
-    return (rows.select("doc_id", "at.*").join(small(wanted.select("phrase", "items")), "phrase")
-            .select("doc_id", "start", "length", "items", "exact"))
+    return rows.select("doc_id", "at.start", "at.length", "at.phrase", "at.exact")
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
@@ -114,7 +113,10 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     hit = (spans.withColumn("new", F.greatest(end - F.greatest("start", F.coalesce(F.max(end).over(earlier), F.lit(0))),
                                               F.lit(0)))
            .groupBy("doc_id").agg(F.sum("new").cast("long").alias("n_hit")))
-    items_of = (found.select("doc_id", F.explode("items").alias("item")).distinct()
+    holders = staged(windows(items, size).where("item_id IS NOT NULL").select("phrase", F.col("item_id").alias("item")),
+                     "phrase-items")
+    items_of = (found.select("doc_id", "phrase").distinct().join(small(holders), "phrase")
+                .select("doc_id", "item").distinct()
                 .groupBy("doc_id").agg(F.count("*").alias("n_items"), F.array_join(
                     F.sort_array(F.collect_list(F.col("item").cast("string"))), ",").alias("item_list")))
     return hit.join(items_of, "doc_id")

@@ -90,6 +90,15 @@ def test_benchmark_windows(spark, docs):
         3: (2, "2"), 7: (12, "1"), 8: (12, "1"), 9: (12, "1")}
 
 
+def test_items_that_share_a_phrase_stay_rows(spark, docs):
+    items = spark.createDataFrame([(i, " ".join(WORDS[50:60] + [f"only{i}"])) for i in range(300)],
+                                  "item_id long, text string")
+    assert not [kind for _, kind in decontaminate.occurrences(docs, items).dtypes if kind.startswith("array")]
+    got = by_id(decontaminate.contamination(docs, items))
+    everyone = ",".join(sorted(map(str, range(300))))
+    assert {i: (r.n_hit, r.n_items, r.item_list) for i, r in got.items()} == {i: (10, 300, everyone) for i in (7, 8, 9)}
+
+
 def test_near_duplicates_group_copies(docs):
     got = by_id(near_duplicates.near_duplicates(docs))
     assert [got[i].component_id for i in range(len(TEXTS))] == [0, 1, 2, 3, 4, 5, 6, 7, 7, 7]
