@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.jobs import SPAN
 from playmetrics.operators import lifecycle as lc
+from playmetrics.operators import restatement
 from playmetrics.sources.tables import Tables
 
 
@@ -45,3 +46,9 @@ def combine_portfolio(spark: SparkSession, root: str, code: str = "portfolio_a",
                       members=("lotusgate", "ironkite"), span=SPAN) -> DataFrame:
     t = Tables(spark, root)
     return lc.combine_portfolio(t.activity_log, t.account_history, code, list(members), span)
+
+
+def late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """The days that late rows changed, with their KPIs as first published and as they are now."""
+    t = Tables(spark, root)
+    return restatement.changed(restatement.published_and_restated(t.activity_log, t.payment_log, t.account_history))

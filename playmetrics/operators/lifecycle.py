@@ -102,17 +102,28 @@ def new_accounts(activity: DataFrame, history: DataFrame, span: tuple[str, str])
 
 def first_charges(payments: DataFrame, history: DataFrame, span: tuple[str, str]) -> DataFrame:
     """Each account's first paying day in the span, with the first payment of that day (greatest OS, then
-    earliest time)."""
+    earliest time).
+
+    Where no payment of that day is stored, time and gross amount are those of its earliest historical charge (the
+    greatest amount on a tie), and the rest is null.
+    """
     start, end = span
-    fp = first_paid(payments, history).withColumnRenamed("first_paid", "charge_date").where(
-        F.col("charge_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    charges = history.where((F.col("kind") == "charge") & F.col("id").isNotNull())
+    old = (charges.groupBy("game_code", "id", day_of("log_date").alias("charge_date"))
+           .agg(F.min(F.struct("log_date", F.col("amount").isNull().alias("_none"), (-F.col("amount")).alias("_less"),
+                               "amount")).alias("_old")))
     day_rows = (payments.where(F.col("id").isNotNull())
                 .select("game_code", "id", day_of("log_date").alias("charge_date"), "log_date", "os",
                         "pay_channel", "gross_amt", "net_amt"))
     chosen = _pick_first_by_os(day_rows, ["game_code", "id", "charge_date"],
                                ["log_date", "os", "pay_channel", "gross_amt", "net_amt"])
-    return fp.join(chosen, ["game_code", "id", "charge_date"], "left").select(
-        "game_code", "id", "charge_date", "log_date", "os", "pay_channel", "gross_amt", "net_amt")
+    fp = first_paid(payments, history).withColumnRenamed("first_paid", "charge_date").where(
+        F.col("charge_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    keys = ["game_code", "id", "charge_date"]
+    return fp.join(chosen, keys, "left").join(old, keys, "left").select(
+        *keys, F.coalesce("log_date", "_old.log_date").alias("log_date"), "os", "pay_channel",
+        F.when(F.col("log_date").isNull(), F.col("_old.amount")).otherwise(F.col("gross_amt")).alias("gross_amt"),
+        "net_amt")
 
 
 def first_charges_from_flag(payments: DataFrame, span: tuple[str, str], flag: str = "first_charge") -> DataFrame:
