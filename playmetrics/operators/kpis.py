@@ -6,11 +6,15 @@ Game, report day and timing are columns, so one plan covers all of them; nothing
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.functions import timing as tm
 from playmetrics.operators import lifecycle as lc
 from playmetrics.operators import windows as win
+from playmetrics.operators.day_sets import day_sets
 
 G = ["game_code"]
 ALL_TIMINGS = ["a1", "a7", "a30", "ac7", "ac30"]
@@ -147,26 +151,30 @@ def payer_retention(payments, history, span, lags=RETENTION_LAGS, known: DataFra
 
 
 def cohort_matrix(activity, history, grains=("a1", "ac7", "ac30")) -> DataFrame:
-    """Active accounts of each period broken down by the period in which they were first seen."""
-    fs = lc.first_seen(activity, history)
-    ud = _with_day(activity).where(F.col("id").isNotNull()).select("game_code", "id", "day").distinct()
+    """Active accounts of each period broken down by the period in which they were first seen.
+
+    One row per account carries its active days and its first one; periods are read from it.
+    """
+    first, last = activity.agg(F.min("log_date"), F.max("log_date")).first()
+    if first is None:
+        first = last = dt.datetime(1970, 1, 1)
+    day = lc.day_of("log_date")
+    rows = (activity.select("game_code", "id", day.alias("day"), day.alias("active"))
+            .unionByName(history.where(F.col("kind") == "login")
+                         .select("game_code", "id", day.alias("day"), F.lit(None).cast("date").alias("active"))))
+    sets = day_sets(rows.where(F.col("id").isNotNull()), ["game_code", "id"], {"days": F.col("active")},
+                    str(first.date()), str(last.date()), [F.min("day").alias("first_seen")])
 
     def label(c, g):
-        return c if g == "a1" else (F.date_add(F.trunc(c, "week"), 6) if g == "ac7" else F.last_day(c))
-
-    parts = [ud.select("game_code", "id", F.lit(g).alias("timing"), label(F.col("day"), g).alias("period_end"))
-             for g in grains]
-    periods = parts[0]
-    for p in parts[1:]:
-        periods = periods.unionByName(p)
-    periods = periods.distinct()
-    fsl = fs.select("game_code", "id", *[label(F.col("first_seen"), g).alias(f"_c_{g}") for g in grains])
-    cohort = F.col(f"_c_{grains[0]}")
-    for g in grains[1:]:
-        cohort = F.when(F.col("timing") == g, F.col(f"_c_{g}")).otherwise(cohort)
-    return (periods.join(fsl, ["game_code", "id"], "inner")
-            .groupBy("game_code", "timing", "period_end", cohort.alias("cohort_end"))
-            .agg(F.count(F.lit(1)).alias("users")))
+        return c if g == "a1" else tm.period_end(c, tm.CALENDAR_UNITS[g])
+
+    def periods(g):
+        ends = F.array_distinct(F.transform("days", lambda d: label(d, g)))
+        return F.transform(ends, lambda end: F.struct(F.lit(g).alias("timing"), end.alias("period_end"),
+                                                      label(F.col("first_seen"), g).alias("cohort_end")))
+
+    return (sets.select("game_code", F.explode(F.concat(*map(periods, grains))).alias("_p")).select("game_code", "_p.*")
+            .groupBy("game_code", "timing", "period_end", "cohort_end").agg(F.count(F.lit(1)).alias("users")))
 
 
 def total_users(activity, history, span, known: DataFrame | None = None) -> DataFrame:

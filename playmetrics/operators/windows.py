@@ -1,12 +1,11 @@
 """Exact metrics over rolling and calendar windows for every report day at once.
 
 Distinct counts cannot be summed across days, and ``count(distinct) over (...)`` is not supported, so each metric is
-reduced first to distinct ``(groups, key, day)`` rows. An active day ``d`` followed by the key's next active day
-``d2`` covers the report days ``[d, min(d2, cap(d)))``, where ``cap`` is ``d + N`` for ``aN`` and the day after the
-period end for calendar timings. The intervals of one key never overlap, so the number of keys in a window equals
-the number of intervals covering the report day: emit +1 and -1 at the interval ends and take a running sum over
-a date spine. This costs two rows per key-day and timing for any window length, needs one shuffle by key for the
-``lead`` and aggregates the deltas map-side before the second, tiny shuffle.
+reduced first to one row per ``(groups, key)`` with the key's set of days. From it follow, for every timing, the runs of
+report days whose window holds one of these days. The runs of one key never overlap, so the number of keys in a window
+equals the number of runs covering the report day: emit +1 and -1 at the runs' ends and take a running sum over a date
+spine. Only one row per key is shuffled, for any number of timings and any window length; the deltas are aggregated
+map-side before the second, tiny shuffle.
 
 Additive measures (revenue, seconds, rows) are summed per ``(groups, day)`` first, then added at the first report
 day whose window holds the day and removed after the last, in decimal, so running totals are exact.
@@ -14,10 +13,13 @@ day whose window holds the day and removed after the last, in decimal, so runnin
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions import timing as tm
+from playmetrics.operators import day_sets as ds
 
 
 def _spine(groups_df: DataFrame, groups: list[str], span: tuple[str, str], timings: list[str]) -> DataFrame:
@@ -73,52 +75,76 @@ def _single_day_spine(out: DataFrame, groups: list[str], day: str, timings: list
         *groups, "report_date", "timing", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names])
 
 
+def key_runs(df: DataFrame, groups: list[str], key: str, day: str, timings: list[str], span: tuple[str, str],
+             lo: str | None = None) -> DataFrame:
+    """``groups, key, timing, start, end``: the report days ``[start, end)`` in whose window each key counts.
+
+    The runs of one key and timing are disjoint. With ``lo``, a day that every key has one of (its registration, say), a
+    window must hold that day and one of the key's other days.
+    """
+    for t in timings:
+        tm.check(t)
+    df = df.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    keys = [*groups, key]
+    if lo is None:
+        sets = ds.day_sets(df, keys, {"_days": F.col(day)}, ds.first_needed(span[0], timings), span[1])
+        per_timing = [(t, ds.runs(F.col("_days"), t)) for t in timings]
+    else:
+        # Of the key's other days only the last before its own day and the first from it on can matter.
+        own, d = F.col(lo), F.col(day)
+        sets = df.where(own.isNotNull()).groupBy(*keys, own.alias("_own")).agg(
+            F.max(F.when(d < own, d)).alias("_before"), F.min(F.when(d >= own, d)).alias("_after"))
+        own = F.col("_own")
+
+        def run(start, end):
+            return F.when(end > start, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(
+                F.array().cast("array<struct<start:date,end:date>>"))
+
+        def both(t):
+            early, late = tm.coverage_cap(F.col("_before"), t), tm.coverage_cap(own, t)
+            return F.when(early >= F.col("_after"), run(own, late)).otherwise(
+                F.concat(run(own, early), run(F.col("_after"), late)))
+        per_timing = [(t, both(t)) for t in timings]
+
+    def named(t, found):
+        return F.transform(found, lambda r: F.struct(F.lit(t).alias("timing"), r["start"].alias("start"),
+                                                     r["end"].alias("end")))
+    found = F.concat(*[named(t, r) for t, r in per_timing])
+    first, last = (F.lit(x).cast("date") for x in span)
+    return (sets.select(*keys, F.explode(found).alias("_r"))
+            .select(*keys, "_r.timing", F.greatest("_r.start", first).alias("start"),
+                    F.least("_r.end", F.date_add(last, 1)).alias("end"))
+            .where(F.col("end") > F.col("start")))
+
+
 def distinct_over_windows(df: DataFrame, groups: list[str], key: str, day: str, timings: list[str],
                           span: tuple[str, str], spine_groups: DataFrame | None = None,
                           value: str = "value", lo: str | None = None) -> DataFrame:
     """Distinct non-null ``key`` per ``groups``, report day in ``span`` and timing.
 
-    A row counts in the windows that contain its ``day``; when ``lo`` names a second day column, the window must
-    contain both (e.g. a payment and the payer's registration). With ``spine_groups`` every group of that frame
-    gets a row for every day and timing (0 when none); without it only windows with at least one key are returned.
+    A row counts in the windows that contain its ``day``; when ``lo`` names a second day column, of which each key has
+    one value, the window must contain both (e.g. a payment and the payer's registration). With ``spine_groups`` every
+    group of that frame gets a row for every day and timing (0 when none); without it only windows with at least one key
+    are returned.
     """
+    return count_runs(key_runs(df, groups, key, day, timings, span, lo), groups, timings, span, spine_groups, value)
+
+
+def count_runs(found: DataFrame, groups: list[str], timings: list[str], span: tuple[str, str],
+               spine_groups: DataFrame | None = None, value: str = "value") -> DataFrame:
+    """How many runs cover each report day, per ``groups`` and timing."""
     start, end = span
-    lo = lo or day
     if start == end:
-        # One report day: window membership is a filter, so no interval algebra is needed.
-        for t in timings:
-            tm.check(t)
-        lo_c, hi_c = F.least(F.col(lo), F.col(day)), F.greatest(F.col(lo), F.col(day))
-        one = (df.where(F.col(key).isNotNull() & F.col(day).isNotNull() & F.col(lo).isNotNull())
-               .select(*groups, key, _single_day_timings(lo_c, hi_c, timings, start)).distinct()
-               .groupBy(*groups, "timing").agg(F.count(F.lit(1)).alias(value))
+        one = (found.groupBy(*groups, "timing").agg(F.count(F.lit(1)).alias(value))
                .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", value))
         return _single_day_spine(one, groups, start, timings, spine_groups, [value])
-    rows = (df.where(F.col(key).isNotNull() & F.col(day).isNotNull() & F.col(lo).isNotNull())
-            .select(*groups, key, F.least(F.col(lo), F.col(day)).alias("_lo"),
-                    F.greatest(F.col(lo), F.col(day)).alias("_hi"))
-            .distinct()
-            .select(*groups, key, "_lo", "_hi", _explode_timings(timings)))
-    s, e = _covered(F.col("_lo"), F.col("_hi"), timings)
-    iv = rows.select(*groups, key, "timing", s.alias("_s"), e.alias("_e")).where(F.col("_e") > F.col("_s"))
-    # Rows sorted by start: the part of an interval not already covered by earlier ones starts at the running
-    # maximum of earlier ends, so each key's union is counted once.
-    prev = F.max("_e").over(Window.partitionBy(*groups, key, "timing").orderBy("_s", "_e")
-                            .rowsBetween(Window.unboundedPreceding, -1))
-    iv = iv.withColumn("_s", F.greatest(F.col("_s"), F.coalesce(prev, F.col("_s"))))
-    iv = iv.withColumn("_s", F.greatest(F.col("_s"), F.lit(start).cast("date")))
-    iv = iv.where((F.col("_e") > F.col("_s")) & (F.col("_s") <= F.lit(end).cast("date")))
-    deltas = (iv.select(*groups, "timing", F.explode(F.array(
-        F.struct(F.col("_s").alias("report_date"), F.lit(1).alias("d")),
-        F.struct(F.col("_e").alias("report_date"), F.lit(-1).alias("d")))).alias("_ev"))
-        .select(*groups, "timing", "_ev.report_date", "_ev.d")
-        .where(F.col("report_date") <= F.lit(end).cast("date"))
-        .groupBy(*groups, "timing", "report_date").agg(F.sum("d").alias(value)))
+    ends = F.explode(F.array(F.struct(F.col("start").alias("report_date"), F.lit(1).alias("d")),
+                             F.struct(F.col("end").alias("report_date"), F.lit(-1).alias("d"))))
+    deltas = (found.select(*groups, "timing", ends.alias("_ev")).select(*groups, "timing", "_ev.*")
+              .groupBy(*groups, "timing", "report_date").agg(F.sum("d").alias(value)))
     out = _running(deltas, groups, span, timings, spine_groups, [value])
     out = out.withColumn(value, F.col(value).cast("long"))
-    if spine_groups is None:
-        out = out.where(F.col(value) > 0)
-    return out
+    return out if spine_groups is not None else out.where(F.col(value) > 0)
 
 
 def _finish(n: str) -> Column:
@@ -139,23 +165,18 @@ def sums_over_intervals(df: DataFrame, groups: list[str], day: str, lo: str, mea
     dec = "decimal(38,8)"
     counts = [f"_nn_{n}" for n in measures] + ["_rows"]
     names = list(measures) + counts
+    lo_c, hi_c = F.least(F.col(lo), F.col(day)), F.greatest(F.col(lo), F.col(day))
+    daily = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
+             .groupBy(*groups, lo_c.alias("_lo"), hi_c.alias("_hi"))
+             .agg(*[F.sum(c.cast(dec)).alias(n) for n, c in measures.items()],
+                  *[F.count(c).alias(f"_nn_{n}") for n, c in measures.items()], F.count(F.lit(1)).alias("_rows")))
     if start == end:
-        lo_c, hi_c = F.least(F.col(lo), F.col(day)), F.greatest(F.col(lo), F.col(day))
-        one = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
-               .select(*groups, *[c.alias(n) for n, c in measures.items()],
-                       _single_day_timings(lo_c, hi_c, timings, start))
-               .groupBy(*groups, "timing")
-               .agg(*[F.sum(F.col(n).cast(dec)).alias(n) for n in measures],
-                    *[F.count(n).alias(f"_nn_{n}") for n in measures], F.count(F.lit(1)).alias("_rows"))
+        one = (daily.select(*groups, *names, _single_day_timings(F.col("_lo"), F.col("_hi"), timings, start))
+               .groupBy(*groups, "timing").agg(*[F.sum(n).alias(n) for n in names])
                .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", *names))
         out = _single_day_spine(one, groups, start, timings, spine_groups, names)
     else:
-        rows = (df.where(F.col(day).isNotNull() & F.col(lo).isNotNull())
-                .groupBy(*groups, F.least(F.col(lo), F.col(day)).alias("_lo"),
-                         F.greatest(F.col(lo), F.col(day)).alias("_hi"))
-                .agg(*[F.sum(c.cast(dec)).alias(n) for n, c in measures.items()],
-                     *[F.count(c).alias(f"_nn_{n}") for n, c in measures.items()], F.count(F.lit(1)).alias("_rows"))
-                .select(*groups, "_lo", "_hi", *names, _explode_timings(timings)))
+        rows = daily.select(*groups, "_lo", "_hi", *names, _explode_timings(timings))
         s_, e_ = _covered(F.col("_lo"), F.col("_hi"), timings)
         iv = (rows.select(*groups, "timing", F.greatest(s_, F.lit(start).cast("date")).alias("_s"), e_.alias("_e"),
                           *names)
@@ -180,19 +201,6 @@ def sums_over_windows(df: DataFrame, groups: list[str], day: str, measures: dict
     ``measures`` maps output names to per-row expressions. A ``_rows`` count is always included so callers can keep
     only windows that have rows. A window without rows sums to 0; one whose values are all null sums to null.
     """
-    start, end = span
-    counts = [f"_nn_{n}" for n in measures] + ["_rows"]
-    names = list(measures) + counts
-    if start == end:
-        d = F.col(day)
-        one = (df.where(d.isNotNull())
-               .select(*groups, *[c.alias(n) for n, c in measures.items()], _single_day_timings(d, d, timings, start))
-               .groupBy(*groups, "timing")
-               .agg(*[F.sum(n).alias(n) for n in measures], *[F.count(n).alias(f"_nn_{n}") for n in measures],
-                    F.count(F.lit(1)).alias("_rows"))
-               .select(*groups, F.lit(start).cast("date").alias("report_date"), "timing", *names))
-        out = _single_day_spine(one, groups, start, timings, spine_groups, names)
-        return out.select(*groups, "report_date", "timing", *[_finish(n) for n in measures], "_rows")
     # Every day of a window counts, so this is the interval form with both days equal: exact decimal deltas and
     # one running sum, instead of one window pass per timing.
     types = {n: df.select(c.alias(n)).schema[n].dataType for n, c in measures.items()}
@@ -207,19 +215,31 @@ def retention(cohort: DataFrame, returns: DataFrame, groups: list[str], key: str
               span: tuple[str, str], spine_groups: DataFrame | None = None) -> DataFrame:
     """Share of a cohort day's members found again on the report day ``D = cohort day + lag``.
 
-    ``cohort`` and ``returns`` both carry ``groups, key, day``; both are made distinct first, so repeated rows never
-    weight the rate. With ``spine_groups`` empty cohorts give rows of zeros; otherwise only non-empty cohorts appear.
+    ``cohort`` and ``returns`` both carry ``groups, key, day``; repeated rows never weight the rate. Both become day sets
+    of one row per key, so no join is needed. With ``spine_groups`` empty cohorts give rows of zeros; otherwise only
+    non-empty cohorts appear.
     """
     start, end = span
-    c = (cohort.where(F.col(key).isNotNull()).select(*groups, key, day).distinct()
-         .select(*groups, key, day, F.explode(F.array(*[F.lit(n) for n in lags])).alias("lag"))
-         .select(*groups, key, "lag", F.date_add(F.col(day), F.col("lag")).alias("report_date"))
-         .where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
-    r = (returns.where(F.col(key).isNotNull()).groupBy(*groups, key, F.col(day).alias("report_date"))
-         .agg(F.lit(True).alias("_hit")))
-    agg = (c.join(r, [*groups, key, "report_date"], "left")
-           .groupBy(*groups, "report_date", F.concat(F.lit("a"), F.col("lag")).alias("timing"))
-           .agg(F.count(F.lit(1)).alias("cohort"), F.count("_hit").alias("retained")))
+    cols = [*groups, key, day]
+    if cohort is returns:
+        rows, sets = cohort.select(*cols), {"_from": F.col(day)}
+    else:
+        rows = (cohort.select(*cols, F.lit(True).alias("_first"))
+                .unionByName(returns.select(*cols, F.lit(False).alias("_first"))))
+        sets = {"_from": F.when(F.col("_first"), F.col(day)), "_to": F.when(~F.col("_first"), F.col(day))}
+    first = (dt.date.fromisoformat(start) - dt.timedelta(days=max(lags))).isoformat()
+    sets = ds.day_sets(rows.where(F.col(key).isNotNull()), [*groups, key], sets, first, end)
+    back = F.col("_from" if cohort is returns else "_to")
+
+    def members(lag: int):
+        return F.transform("_from", lambda d: F.struct(
+            F.date_add(d, lag).alias("report_date"), F.lit(f"a{lag}").alias("timing"),
+            F.array_contains(back, F.date_add(d, lag)).alias("hit")))
+    agg = (sets.select(*groups, F.explode(F.concat(*[members(lag) for lag in lags])).alias("_m"))
+           .select(*groups, "_m.*")
+           .where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+           .groupBy(*groups, "report_date", "timing")
+           .agg(F.count(F.lit(1)).alias("cohort"), F.count_if("hit").alias("retained")))
     if spine_groups is not None:
         spine = _spine(spine_groups, groups, span, [f"a{n}" for n in lags])
         agg = (spine.join(agg, [*groups, "report_date", "timing"], "left")
