@@ -62,3 +62,9 @@ def media_key(media_source: Column) -> Column:
 
 def campaign_or_others(campaign: Column) -> Column:
     return F.when(campaign.isNull() | (campaign == ""), F.lit("others")).otherwise(campaign)
+
+
+def country(channel: Column) -> Column:
+    """The country that a channel such as ``google_vn`` names behind its first ``_``; null if there is none."""
+    part = F.get(F.split(channel, "_"), F.lit(1))
+    return F.when(F.trim(part) != "", part)

@@ -55,6 +55,17 @@ def runs(days: Column, timing: str) -> Column:
     return F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), gone(e).alias("end")))
 
 
+def runs_with(own: Column, before: Column, after: Column, timing: str) -> Column:
+    """Report days whose window holds ``own`` and another day as well: ``before``, the last one before it, or ``after``, the
+    first one from it on. Either may be null."""
+    def run(start: Column, end: Column) -> Column:
+        return F.when(end > start, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(
+            F.array().cast("array<struct<start:date,end:date>>"))
+
+    early, late = tm.coverage_cap(before, timing), tm.coverage_cap(own, timing)
+    return F.when(early >= after, run(own, late)).otherwise(F.concat(run(own, early), run(after, late)))
+
+
 def first_needed(start: str, timings: list[str]) -> str:
     """The first day that a window of ``timings`` ending on ``start`` or later can hold."""
     return min(tm.window_start_literal(start, t) for t in timings)

@@ -94,17 +94,7 @@ def key_runs(df: DataFrame, groups: list[str], key: str, day: str, timings: list
         own, d = F.col(lo), F.col(day)
         sets = df.where(own.isNotNull()).groupBy(*keys, own.alias("_own")).agg(
             F.max(F.when(d < own, d)).alias("_before"), F.min(F.when(d >= own, d)).alias("_after"))
-        own = F.col("_own")
-
-        def run(start, end):
-            return F.when(end > start, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(
-                F.array().cast("array<struct<start:date,end:date>>"))
-
-        def both(t):
-            early, late = tm.coverage_cap(F.col("_before"), t), tm.coverage_cap(own, t)
-            return F.when(early >= F.col("_after"), run(own, late)).otherwise(
-                F.concat(run(own, early), run(F.col("_after"), late)))
-        per_timing = [(t, both(t)) for t in timings]
+        per_timing = [(t, ds.runs_with(F.col("_own"), F.col("_before"), F.col("_after"), t)) for t in timings]
 
     def named(t, found):
         return F.transform(found, lambda r: F.struct(F.lit(t).alias("timing"), r["start"].alias("start"),

@@ -16,6 +16,7 @@ from playmetrics.functions import timing as tm
 from playmetrics.operators import groups as grp
 from playmetrics.operators import kpis, marketing
 from playmetrics.operators import lifecycle as lc
+from playmetrics.operators import profiles as pr
 from playmetrics.operators import windows as win
 
 # KPI family base ids; the timing offset is added to each.
@@ -66,6 +67,74 @@ def _long(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame
                           .cast("int"))
 
 
+def profile_kpis(days: DataFrame) -> DataFrame:
+    """``profiles.kpi_days`` as rows of ``game_code, label, timing, report_date, kpi, kpi_id, value``; sums of nothing are 0."""
+    rate = F.lit(100.0) * F.col("rows") / F.col("users")
+    amounts = {"net": F.col("net"), "gross": F.col("gross"), "time": F.col("net")}
+
+    def values(family: str) -> Column:
+        kpis_of = FAMILY_KPIS.get(family, [family])
+        return F.array(*[F.struct(F.lit(k).alias("kpi"), kpi_id(k, F.col("timing")).alias("kpi_id"),
+                                  (rate if k.endswith("retention") else amounts.get(k.split("_")[-1], F.col("users")))
+                                  .cast("double").alias("value")) for k in kpis_of])
+
+    found = F.coalesce(*[F.when(F.col("family") == f, values(f)) for f in [*pr.FAMILIES, "playing_time"]])
+    keys = ["game_code", "label", "timing", "report_date"]
+    return days.select(*keys, F.explode(found).alias("_k")).select(*keys, "_k.*")
+
+
+def with_zeros(found: DataFrame, families: list[str], timings: list[str]) -> DataFrame:
+    """A row for every KPI of the games and days in ``found``, 0 if it has none. Playing time and payer retention, which mean
+    nothing without logouts or payers, stay out where they are missing."""
+    rolling = [t for t in timings if tm.rolling_days(t) is not None]
+    wanted = [F.struct(F.lit(t).alias("timing"), F.lit(k).alias("kpi"), kpi_id(k, F.lit(t)).alias("kpi_id"),
+                       F.lit(None if f in ("playing_time", "payer_retention") else 0.0).cast("double").alias("none"))
+              for f in families for k in FAMILY_KPIS.get(f, [f])
+              for t in (["a1"] if f == "total_registered" else rolling if f.endswith("retention") else timings)
+              if f != "total_registered" or "a1" in timings]
+    keys = ["game_code", "report_date"]
+    entry = F.struct(F.concat_ws(" ", "kpi", "timing"), "value")
+    by_name = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_values"))
+    rows = by_name.select(*keys, "_values", F.explode(F.array(*wanted)).alias("_k"))
+    value = F.coalesce(F.try_element_at("_values", F.concat_ws(" ", "_k.kpi", "_k.timing")), F.col("_k.none"))
+    return rows.select(*keys, "_k.timing", "_k.kpi", "_k.kpi_id", value.alias("value")).where(F.col("value").isNotNull())
+
+
+def labelled_report(activity: DataFrame, payments: DataFrame, history: DataFrame, daily: DataFrame, timings: list[str],
+                    span: tuple[str, str]) -> DataFrame:
+    """Every game's KPIs by a label of its accounts, for all days of the span: ``profile_kpis`` rows with labels.
+
+    ``daily`` holds the accounts' labels by day (``profiles.daily_labels``). In each window an account counts under its latest
+    label there, or ``other``, so labels add up to the game.
+    """
+    first = pr.first_day(span, timings)
+    accounts = pr.account_profiles(activity, payments, history, first, span[1])
+    accounts = pr.with_labels(accounts, daily.where(F.col("day").between(first, span[1])))
+    families = [f for f in pr.FAMILIES if f != "total_registered"]
+    return profile_kpis(pr.kpi_days(accounts, timings, span, families))
+
+
+def device_report(activity: DataFrame, payments: DataFrame, history: DataFrame, timings: list[str],
+                  span: tuple[str, str]) -> DataFrame:
+    """Every game's KPIs counted by device, as ``game_code, report_date, kpi_id, value`` with a row for every KPI and day.
+
+    Blank device ids don't count, but payments without a device still add revenue.
+    """
+    def by_device(df: DataFrame) -> DataFrame:
+        return df.withColumn("id", F.when(F.trim("did") != "", F.col("did")))
+
+    families = [f for f in pr.FAMILIES if not f.endswith("retention")]
+    devices = pr.account_profiles(*map(by_device, (activity, payments, history)), pr.first_day(span, timings), span[1])
+    found = profile_kpis(pr.kpi_days(devices, timings, span, families))
+    ids = [KPI_BASE[k] + tm.TIMING_ID_OFFSET[t] for f in families for k in FAMILY_KPIS.get(f, [f]) for t in timings
+           if f != "total_registered" or t == "a1"]
+    games = activity.select("game_code").unionByName(payments.select("game_code")).distinct()
+    every = games.select("game_code", tm.report_days(*span).alias("report_date")).select(
+        "*", F.explode(F.array(*map(F.lit, ids))).alias("kpi_id"))
+    keys = ["game_code", "report_date", "kpi_id"]
+    return every.join(found, keys, "left").select(*keys, F.coalesce("value", F.lit(0.0)).alias("value"))
+
+
 def earliest_day(day: str, timings: list[str]) -> str:
     """The first day any window (or retention cohort day) of ``timings`` ending on ``day`` needs."""
     import datetime as dt
@@ -94,63 +163,32 @@ def daily_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
                      closed_only: bool = False, source: str = "ingame", known: DataFrame | None = None) -> DataFrame:
     """Chosen KPI families x timings for one game and day as one long table.
 
-    With ``known`` (the stored first-seen / first-paid table) registrations and first payments come from it, and
-    every fact scan is limited to the dates the report's windows need.
+    All families but concurrency come from one row per account, so each fact table is read once. With ``known`` (the
+    stored first-seen / first-paid table) the scans are limited to the dates the report's windows need.
     """
     def only(df):
         return df.where(F.col("game_code") == game)
-    a, p, c, h = only(activity), only(payments), only(ccu), only(history)
-    span = (day, day)
-    ts = _closed(timings, day, closed_only)
-    rolling = [t for t in ts if tm.rolling_days(t) is not None]
-    # Window metrics only need rows from the earliest window start (or cohort day) to the report day; the range
-    # reaches the Parquet scan as a filter on log_date. First-seen and first-paid days still need all history.
-    a_win, p_win = pruned(a, day, ts), pruned(p, day, ts)
-    kn = known.where(F.col("game_code") == game) if known is not None else None
-    if kn is not None:
-        a, p = a_win, p_win
-    keys = ["game_code", "report_date"]
+    span, ts = (day, day), _closed(timings, day, closed_only)
+    keys = ["game_code", "report_date", "timing", "kpi", "kpi_id", "value"]
     parts = []
-    if "active" in families and ts:
-        parts.append(_long(kpis.active_users(a_win, span, ts), keys, {"active": "active"}))
-    if "registered" in families and ts:
-        parts.append(_long(kpis.registrations_window(a, h, span, ts, known=kn), keys, {"registered": "registered"}))
-    if "revenue" in families and ts:
-        parts.append(_long(kpis.revenue_window(p_win, span, ts), keys, {"payers": "payers", "net": "net",
-                                                                    "gross": "gross"}))
-    if "first_charge" in families and ts:
-        parts.append(_long(kpis.first_charge_revenue(p, h, span, ts, known=kn), keys,
-                           {"first_payers": "payers", "first_net": "net", "first_gross": "gross"}))
-    if "new_user_revenue" in families and ts:
-        parts.append(_long(kpis.new_user_revenue(a, h, p, span, ts, known=kn), keys,
-                           {"new_payers": "payers", "new_net": "net", "new_gross": "gross"}))
-    if "playing_time" in families and ts:
-        parts.append(_long(kpis.playing_time(a_win, span, ts), keys, {"playing_time": "seconds"}))
+    counted = [f for f in families if f != "concurrency"]
+    if counted and ts:
+        sums, runs = pr.playing_time_runs(ts, day) if "playing_time" in counted else ({}, [])
+        accounts = pr.account_profiles(only(activity), only(payments), only(history), pr.first_day(span, ts), day,
+                                       only(known) if known is not None else None, sums)
+        found = profile_kpis(pr.kpi_days(accounts, ts, span, counted, runs))
+        parts.append(with_zeros(found, counted, ts).select(*keys))
     if "concurrency" in families and "a1" in ts:
-        conc = (kpis.game_concurrency(c).where(F.col("day") == F.lit(day).cast("date"))
+        conc = (kpis.game_concurrency(only(ccu)).where(F.col("day") == F.lit(day).cast("date"))
                 .select("game_code", F.col("day").alias("report_date"), F.lit("a1").alias("timing"), "acu", "pcu"))
-        parts.append(_long(conc, keys, {"acu": "acu", "pcu": "pcu"}))
-    if "total_registered" in families and "a1" in ts:
-        tot = kpis.total_users(a, h, span, known=kn).withColumn("timing", F.lit("a1"))
-        parts.append(_long(tot, keys, {"total_registered": "total"}))
-    lags = [tm.rolling_days(t) for t in rolling]
-    if lags:
-        if "user_retention" in families:
-            parts.append(_long(kpis.user_retention(a_win, span, lags), keys, {"user_retention": "rate"}))
-        if "new_user_retention" in families:
-            parts.append(_long(kpis.new_user_retention(a_win, h, span, lags, known=kn) if kn is not None else
-                               kpis.new_user_retention(a, h, span, lags), keys, {"new_user_retention": "rate"}))
-        if "payer_retention" in families:
-            parts.append(_long(kpis.payer_retention(p_win, h, span, lags, known=kn) if kn is not None else
-                               kpis.payer_retention(p, h, span, lags), keys, {"payer_retention": "rate"}))
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out.select(F.lit(source).alias("source"), "game_code", "report_date", "timing", "kpi", "kpi_id", "value",
-                      F.localtimestamp().alias("created"))
+        parts.append(_long(conc, ["game_code", "report_date"], {"acu": "acu", "pcu": "pcu"}).select(*keys))
+    if not parts:
+        raise ValueError(f"no KPI family or timing to report for {day}")
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.select(F.lit(source).alias("source"), *keys, F.localtimestamp().alias("created"))
 
 
-def dimension(df: DataFrame, by: str, merges: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
+def dimension(df: DataFrame, by: str, merges: DataFrame | None = None) -> DataFrame:
     """Adds the ``grp`` column for a report dimension; null or blank groups become ``other``."""
     if by == "server":
         return grp.merged_server(df, merges).withColumn("grp", F.col("sid"))
@@ -160,9 +198,6 @@ def dimension(df: DataFrame, by: str, merges: DataFrame | None = None, attrs: Da
         return df.withColumn("grp", dims.blank_to(F.col("channel")))
     if by == "package":
         return df.withColumn("grp", dims.blank_to(F.col("package_name")))
-    if by == "attribute":
-        a = attrs.select("game_code", "id", F.col("value").alias("_attr"))
-        return df.join(a, ["game_code", "id"], "left").withColumn("grp", dims.blank_to(F.col("_attr"))).drop("_attr")
     raise ValueError(f"unknown dimension {by!r}")
 
 
@@ -173,14 +208,22 @@ def group_kpi_report(activity: DataFrame, payments: DataFrame, ccu: DataFrame, h
 
     The user must come back in the same group to count as retained; first charge and registration are judged
     game-wide and grouped by the row's own group.
+
+    By ``attribute``, every account counts under its latest label in the window. ``attrs`` then holds the labels by day
+    (``game_code, day, id, label``).
     """
     def only(df):
         return df.where(F.col("game_code") == game)
+    if by == "attribute":
+        rows = labelled_report(only(activity), only(payments), only(history), only(attrs), [tm.check(timing)], (day, day))
+        return rows.select(F.lit(source).alias("source"), "game_code", "report_date", "timing", F.lit(by).alias("group_dim"),
+                           F.col("label").alias("group_value"), "kpi", "kpi_id", "value",
+                           F.localtimestamp().alias("created"))
     span, ts, g = (day, day), [tm.check(timing)], ["game_code", "grp"]
     # Registration and first payment need all history; every windowed count only the dates its window reaches.
     a_all, h = only(activity), only(history)
-    a = dimension(pruned(a_all, day, ts), by, merges, attrs)
-    p = dimension(pruned(only(payments), day, ts), by, merges, attrs)
+    a = dimension(pruned(a_all, day, ts), by, merges)
+    p = dimension(pruned(only(payments), day, ts), by, merges)
     keys = ["game_code", "grp", "report_date"]
     if by == "os":
         # Actives keep one OS per account in the window (ios over android over blank), so OS groups add up.

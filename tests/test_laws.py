@@ -184,3 +184,24 @@ def test_hourly_totals_by_server_add_up(spark, root):
     j = whole.join(split, ["game_code", "day"], "inner")
     assert j.count() > 0
     assert j.where((F.abs(F.col("n") - F.col("net")) > 1e-6) | (F.col("u") != F.col("new_users"))).count() == 0
+
+
+def test_countries_add_up_to_the_game(spark, root):
+    """Each account counts under one country per window, and no payment is counted twice."""
+    from playmetrics.jobs import reports
+    rep = reports.country_kpi_report(spark, root)
+    for kpi, whole, column in ((10007, jk.active_users_window(spark, root), "active"),
+                               (52007, jk.revenue_window(spark, root), "gross")):
+        split = rep.where(F.col("kpi_id") == kpi).groupBy("game_code", "report_date").agg(F.sum("value").alias("v"))
+        j = whole.where(F.col("timing") == "a7").join(split, ["game_code", "report_date"], "left")
+        assert j.where(F.abs(F.coalesce("v", F.lit(0)) - F.col(column)) > 1e-6).count() == 0
+
+
+def test_one_day_attribute_report_equals_the_country_report(spark, root):
+    from playmetrics.jobs import reports
+    day, game = "2026-03-29", "lotusgate"
+    one = reports.group_kpi_report(spark, root, game, day, "a7", "attribute", reports.account_countries(spark, root))
+    span = reports.country_kpi_report(spark, root, timings=("a7",)).where(
+        (F.col("game_code") == game) & (F.col("report_date") == day))
+    got = {(r.group_value, r.kpi_id): r.value for r in one.collect()}
+    assert got and got == {(r.country, r.kpi_id): r.value for r in span.collect()}
