@@ -52,6 +52,15 @@ def coverage_cap(day: Column, timing: str) -> Column:
     return F.date_add(period_end(day, CALENDAR_UNITS[timing]), 1)
 
 
+def gone(day: str, timing: str) -> str:
+    """``coverage_cap`` as SQL text, for expressions over arrays of days."""
+    n = rolling_days(timing)
+    if n is not None:
+        return f"date_add({day}, {n})"
+    last = f"date_add(trunc({day}, 'week'), 6)" if CALENDAR_UNITS[timing] == "week" else f"last_day({day})"
+    return f"date_add({last}, 1)"
+
+
 def window_start(report_date: Column, timing: str) -> Column:
     n = rolling_days(timing)
     if n is not None:

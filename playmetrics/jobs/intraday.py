@@ -32,3 +32,10 @@ def hourly_totals(spark: SparkSession, root: str) -> DataFrame:
 def hourly_first_charge_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return intraday.hourly_first_charge_revenue(t.payment_log, t.account_history)
+
+
+def hourly_server_report(spark: SparkSession, root: str) -> DataFrame:
+    """The day so far on every merged server, hour by hour."""
+    t = Tables(spark, root)
+    return intraday.server_hours(groups.merged_server(t.activity_log, t.server_merges),
+                                 groups.merged_server(t.payment_log, t.server_merges), t.account_history)

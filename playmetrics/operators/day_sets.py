@@ -45,25 +45,25 @@ def day_sets(df: DataFrame, keys: list[str], days: dict[str, Column], first: str
                          *[F.concat(*[bits(name, n) for n in words]).alias(name) for name in days])
 
 
-def runs(days: Column, timing: str) -> Column:
-    """Report days ``[start, end)`` whose window of ``timing`` holds one of ``days``, as disjoint runs."""
-    def gone(day: Column) -> Column:
-        return tm.coverage_cap(day, timing)
+def runs(days: str, timing: str) -> str:
+    """Report days ``[start, end)`` whose window of ``timing`` holds one of ``days``, as disjoint runs.
 
-    starts = F.filter(days, lambda day, i: F.coalesce(gone(F.get(days, i - 1)) < day, F.lit(True)))
-    ends = F.filter(days, lambda day, i: F.coalesce(gone(day) < F.get(days, i + 1), F.lit(True)))
-    return F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), gone(e).alias("end")))
+    Takes and gives SQL text, like ``runs_with``: expressions of many timings are then built in one step.
+    """
+    before, after = f"get({days}, i - 1)", f"get({days}, i + 1)"
+    return f"""zip_with(filter({days}, (d, i) -> coalesce({tm.gone(before, timing)} < d, true)),
+                        filter({days}, (d, i) -> coalesce({tm.gone('d', timing)} < {after}, true)),
+                        (s, e) -> named_struct('start', s, 'end', {tm.gone('e', timing)}))"""
 
 
-def runs_with(own: Column, before: Column, after: Column, timing: str) -> Column:
+def runs_with(own: str, before: str, after: str, timing: str) -> str:
     """Report days whose window holds ``own`` and another day as well: ``before``, the last one before it, or ``after``, the
     first one from it on. Either may be null."""
-    def run(start: Column, end: Column) -> Column:
-        return F.when(end > start, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(
-            F.array().cast("array<struct<start:date,end:date>>"))
+    def run(start: str, end: str) -> str:
+        return f"if({end} > {start}, array(named_struct('start', {start}, 'end', {end})), array())"
 
-    early, late = tm.coverage_cap(before, timing), tm.coverage_cap(own, timing)
-    return F.when(early >= after, run(own, late)).otherwise(F.concat(run(own, early), run(after, late)))
+    early, late = tm.gone(before, timing), tm.gone(own, timing)
+    return f"if({early} >= {after}, {run(own, late)}, concat({run(own, early)}, {run(after, late)}))"
 
 
 def first_needed(start: str, timings: list[str]) -> str:

@@ -125,3 +125,47 @@ def hourly_first_charge_revenue(payments: DataFrame, history: DataFrame, groups:
     total = sel.groupBy("game_code", "day", *groups).agg(F.sum("net_amt").alias("net")).withColumn(
         "hour", F.lit("total"))
     return hourly.unionByName(total).select("game_code", "day", *groups, "hour", "net")
+
+
+def server_hours(activity: DataFrame, payments: DataFrame, history: DataFrame) -> DataFrame:
+    """``game_code, day, sid, hour, active, payers, net, new_users, new_payers, first_net``: 24 rows per server and day.
+
+    Actives and payers are counted up from midnight, the rest within the hour. An account is new on the server of its first
+    row (the smallest, if several share the time), or on ``other`` if only the history has that row. ``first_net`` is what
+    accounts paid on the day of their first payment. Every branch is reduced by hour first, then all are added up at once.
+    """
+    keys, amounts = ["game_code", "day", "sid", "hour"], ["active", "payers", "net", "new_users", "new_payers", "first_net"]
+    money = "decimal(38,8)"
+    day, hour = lc.day_of("log_date").alias("day"), F.hour("log_date").alias("hour")
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        """Each account at its first hour on the server; rows without one only show that the server had any."""
+        return (rows.groupBy("game_code", day, "sid", "id").agg(F.min(F.hour("log_date")).alias("hour"))
+                .select(*keys, F.col("id").isNotNull().cast("long").alias(name)))
+
+    def new(rows: DataFrame, kind: str, name: str) -> DataFrame:
+        old = history.where(F.col("kind") == kind).select("game_code", "id", "log_date", F.lit(True).alias("old"),
+                                                          F.lit("other").alias("sid"))
+        every = rows.select("game_code", "id", "log_date", F.lit(False).alias("old"), "sid").unionByName(old)
+        first = (every.where(F.col("id").isNotNull()).groupBy("game_code", "id")
+                 .agg(F.min(F.struct("log_date", "old", "sid")).alias("_f")).select("game_code", "_f.*"))
+        return first.select("game_code", day, "sid", hour, F.lit(1).cast("long").alias(name))
+
+    paid = payments.groupBy("game_code", "id", day, "sid", hour).agg(F.sum(F.col("net_amt").cast(money)).alias("net"))
+    first_net = F.when(F.col("day") == F.col("first_paid"), F.col("net")).alias("first_net")
+    net = paid.join(lc.first_paid(payments, history), ["game_code", "id"], "left").select(*keys, "net", first_net)
+    parts = [counted(activity, "active"), counted(payments, "payers"), net, new(activity, "login", "new_users"),
+             new(payments, "charge", "new_payers")]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    hours = every.groupBy(*keys).agg(*[F.sum(a).alias(a) for a in amounts])
+    # Days that only the history knows are left out.
+    days = activity.select("game_code", day).unionByName(payments.select("game_code", day)).distinct()
+    servers = hours.select(*keys[:3]).distinct().join(days, ["game_code", "day"], "left_semi")
+    spine = servers.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    so_far = Window.partitionBy(*keys[:3]).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    full = spine.join(hours, keys, "left").fillna(0, amounts)
+    kind = {a: "double" if a.endswith("net") else "long" for a in amounts}
+    return full.select(*keys, *[(F.sum(a).over(so_far) if a in ("active", "payers") else F.coalesce(a, F.lit(0)))
+                                .cast(kind[a]).alias(a) for a in amounts])

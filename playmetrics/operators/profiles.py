@@ -18,6 +18,7 @@ from playmetrics.operators import lifecycle as lc
 
 MONEY = "decimal(38,8)"
 OTHER = "other"
+EVER = "DATE'9999-12-31'"
 KEYS = ["game_code", "id"]
 AMOUNTS = ["users", "net", "gross", "rows"]
 FAMILIES = ["active", "registered", "revenue", "first_charge", "new_user_revenue", "total_registered",
@@ -79,119 +80,103 @@ def with_labels(profiles: DataFrame, daily: DataFrame) -> DataFrame:
     return profiles.join(packed, KEYS, "left").withColumn("labels", F.coalesce("labels", nothing))
 
 
-def label_periods(timing: str) -> Column:
+def label_periods(timing: str) -> str:
     """Which label an account has for the window ending on each report day: periods ``start, end, label`` without gaps."""
-    never, ever = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
+    def period(start: str, end: str, label: str) -> str:
+        return f"named_struct('start', {start}, 'end', {end}, 'label', {label})"
 
-    def period(start, end, label):
-        return F.struct(start.alias("start"), end.alias("end"), label.alias("label"))
+    following = f"coalesce(get(labels, i + 1).day, {EVER})"
+    gone = f"least({following}, {tm.gone('x.day', timing)})"
+    return f"""concat(array({period("DATE'0001-01-01'", f"coalesce(get(labels, 0).day, {EVER})", f"'{OTHER}'")}),
+        flatten(transform(labels, (x, i) -> array({period('x.day', gone, 'x.label')},
+                                                  {period(gone, following, f"'{OTHER}'")}))))"""
 
-    def from_day(x: Column, i: Column) -> Column:
-        following = F.coalesce(F.get("labels", i + 1)["day"], ever)
-        gone = F.least(following, tm.coverage_cap(x["day"], timing))
-        return F.array(period(x["day"], gone, x["label"]), period(gone, following, F.lit(OTHER)))
 
-    before = period(never, F.coalesce(F.get("labels", F.lit(0))["day"], ever), F.lit(OTHER))
-    return F.concat(F.array(before), F.flatten(F.transform("labels", from_day)))
+def _run(family: str, timing: str, start: str, end: str, users: int = 0, net: str = "null", gross: str = "null",
+         rows: str = "0", label: str = "null") -> str:
+    return f"""named_struct('family', '{family}', 'timing', '{timing}', 'start', {start}, 'end', {end}, 'users', {users}L,
+        'net', cast({net} AS {MONEY}), 'gross', cast({gross} AS {MONEY}), 'rows', cast({rows} AS long),
+        'label', cast({label} AS string))"""
 
 
-def _run(family: str, timing: str, start: Column, end: Column, users: int = 0, pay: Column | None = None,
-         label: Column | None = None, rows: Column | None = None) -> Column:
-    net, gross, n = (pay["net"], pay["gross"], pay["rows"]) if pay is not None else (F.lit(None), F.lit(None), F.lit(0))
-    return F.struct(F.lit(family).alias("family"), F.lit(timing).alias("timing"), start.alias("start"), end.alias("end"),
-                    F.lit(users).cast("long").alias("users"), net.cast(MONEY).alias("net"),
-                    gross.cast(MONEY).alias("gross"), (rows if rows is not None else n).cast("long").alias("rows"),
-                    (label if label is not None else F.lit(None)).cast("string").alias("label"))
+def _window_runs(timing: str, last: str) -> dict[str, str]:
+    """Arrays of runs by family for one timing, as SQL text."""
+    def counted(family: str, runs: str) -> str:
+        return f"transform({runs}, r -> {_run(family, timing, 'r.start', 'r.`end`', 1)})"
 
+    def amounts(family: str, start: str, end: str) -> str:
+        return f"transform(pays, p -> {_run(family, timing, start, end, 0, 'p.net', 'p.gross', 'p.rows')})"
 
-def _window_runs(timing: str, last: str) -> dict[str, Column]:
-    """Arrays of runs by family for one timing."""
-    seen, paid = F.col("first_seen"), F.col("first_paid")
-
-    def gone(day):
-        return tm.coverage_cap(day, timing)
-
-    def counted(family, runs):
-        return F.transform(runs, lambda r: _run(family, timing, r["start"], r["end"], 1))
-
-    def amounts(family, start, end):
-        return F.transform("pays", lambda p: _run(family, timing, start(p["day"]), end(p["day"]), pay=p))
-
-    before = F.array_max(F.filter("pay_days", lambda d: d < seen))
-    after = F.array_min(F.filter("pay_days", lambda d: d >= seen))
+    before, after = "array_max(filter(pay_days, d -> d < first_seen))", "array_min(filter(pay_days, d -> d >= first_seen))"
+    paid, seen = tm.gone("first_paid", timing), tm.gone("first_seen", timing)
+    both = f"if(first_seen IS NOT NULL, {tm.gone('least(p.day, first_seen)', timing)}, null)"
     out = {
-        "active": counted("active", ds.runs(F.col("days"), timing)),
-        "registered": F.array(_run("registered", timing, seen, gone(seen), 1)),
-        "revenue": F.concat(counted("revenue", ds.runs(F.col("pay_days"), timing)),
-                            amounts("revenue", lambda d: d, gone)),
-        "first_charge": F.concat(F.array(_run("first_charge", timing, paid, gone(paid), 1)),
-                                 amounts("first_charge", lambda d: d, lambda d: gone(paid))),
-        "new_user_revenue": F.concat(counted("new_user_revenue", ds.runs_with(seen, before, after, timing)),
-                                     amounts("new_user_revenue", lambda d: F.greatest(d, seen),
-                                             lambda d: F.when(seen.isNotNull(), gone(F.least(d, seen)))))}
+        "active": counted("active", ds.runs("days", timing)),
+        "registered": f"array({_run('registered', timing, 'first_seen', seen, 1)})",
+        "revenue": f"""concat({counted("revenue", ds.runs("pay_days", timing))},
+                              {amounts("revenue", "p.day", tm.gone("p.day", timing))})""",
+        "first_charge": f"""concat(array({_run("first_charge", timing, "first_paid", paid, 1)}),
+                                   {amounts("first_charge", "p.day", paid)})""",
+        "new_user_revenue": f"""concat({counted("new_user_revenue", ds.runs_with("first_seen", before, after, timing))},
+                                       {amounts("new_user_revenue", "greatest(p.day, first_seen)", both)})"""}
     if timing == "a1":
-        out["total_registered"] = F.array(_run("total_registered", timing, seen, F.date_add(F.lit(last).cast("date"), 1), 1))
+        out["total_registered"] = f"array({_run('total_registered', timing, 'first_seen', f'date_add(DATE{last!r}, 1)', 1)})"
     return out
 
 
-def _retention_runs(timing: str, labelled: bool) -> dict[str, Column]:
+def _retention_runs(timing: str, labelled: bool) -> dict[str, str]:
     """One-day runs on the report day N days after each cohort day; ``rows`` is 1 if the account is back.
 
     With labels, the cohort's is that of the cohort day alone, and the account must have the same one for the report day's
     window.
     """
-    lag = tm.rolling_days(timing)
-
-    def members(family, cohort, back):
-        def member(day):
-            report = F.date_add(day, lag)
-            hit, label = F.array_contains(back, report), None
-            if labelled:
-                own = F.filter("labels", lambda x: x["day"] == day)
-                label = F.coalesce(F.get(own, F.lit(0))["label"], F.lit(OTHER))
-                now = F.filter(f"periods_{timing}", lambda x: (x["start"] <= report) & (x["end"] > report))
-                hit = hit & (F.get(now, F.lit(0))["label"] == label)
-            return _run(family, timing, report, F.date_add(report, 1), 1, label=label, rows=hit.cast("long"))
-        return F.transform(cohort, member)
-
-    return {"user_retention": members("user_retention", F.col("days"), F.col("days")),
-            "new_user_retention": members("new_user_retention", F.array_compact(F.array("first_seen")), F.col("days")),
-            "payer_retention": members("payer_retention", F.array_compact(F.array("first_paid")), F.col("pay_days"))}
-
-
-def playing_time_runs(timings: list[str], day: str) -> tuple[dict[str, Column], list[Column]]:
+    report = tm.gone("c", timing)
+
+    def members(family: str, cohort: str, back: str) -> str:
+        hit, label = f"array_contains({back}, {report})", "null"
+        if labelled:
+            label = f"coalesce(get(filter(labels, x -> x.day = c), 0).label, '{OTHER}')"
+            now = f"get(filter(periods_{timing}, x -> x.start <= {report} AND x.`end` > {report}), 0).label"
+            hit = f"{hit} AND {now} = {label}"
+        run = _run(family, timing, report, f"date_add({report}, 1)", 1, rows=f"({hit})", label=label)
+        return f"transform({cohort}, c -> {run})"
+
+    return {"user_retention": members("user_retention", "days", "days"),
+            "new_user_retention": members("new_user_retention", "array_compact(array(first_seen))", "days"),
+            "payer_retention": members("payer_retention", "array_compact(array(first_paid))", "pay_days")}
+
+
+def playing_time_runs(timings: list[str], day: str) -> tuple[dict[str, Column], list[str]]:
     """Session seconds of the windows that end on one report day: what to add up per account, and the runs of these sums."""
-    report, event = F.lit(day).cast("date"), lc.day_of("log_date")
+    report, event = f"DATE'{day}'", lc.day_of("log_date")
     sums, runs = {}, []
     for t in timings:
         counts = (F.col("action") == "logout") & event.between(tm.window_start_literal(day, t), day)
         sums[f"seconds_{t}"] = F.when(counts, F.col("online_time"))
-        seconds = F.col(f"seconds_{t}")
-        pay = F.struct(seconds.alias("net"), F.lit(None).alias("gross"), seconds.isNotNull().cast("long").alias("rows"))
-        runs.append(F.array(_run("playing_time", t, report, F.date_add(report, 1), pay=pay)))
+        run = _run("playing_time", t, report, f"date_add({report}, 1)", 0, f"seconds_{t}", rows=f"(seconds_{t} IS NOT NULL)")
+        runs.append(f"array({run})")
     return sums, runs
 
 
-def _cut(runs: Column, periods: str) -> Column:
+def _cut(runs: str, periods: str) -> str:
     """Runs cut where the account's label changes."""
-    def parts(run):
-        met = F.filter(periods, lambda p: (p["start"] < run["end"]) & (p["end"] > run["start"]))
-        return F.transform(met, lambda p: F.struct(
-            run["family"].alias("family"), run["timing"].alias("timing"), F.greatest(run["start"], p["start"]).alias("start"),
-            F.least(run["end"], p["end"]).alias("end"), *[run[a].alias(a) for a in AMOUNTS], p["label"].alias("label")))
-    return F.flatten(F.transform(F.filter(runs, lambda r: r["start"] < r["end"]), parts))
+    same = ", ".join(f"'{a}', r.{a}" for a in AMOUNTS)
+    return f"""flatten(transform(filter({runs}, r -> r.start < r.`end`), r -> transform(
+        filter({periods}, p -> p.start < r.`end` AND p.`end` > r.start), p -> named_struct(
+            'family', r.family, 'timing', r.timing, 'start', greatest(r.start, p.start), 'end', least(r.`end`, p.`end`),
+            {same}, 'label', p.label))))"""
 
 
 def kpi_days(profiles: DataFrame, timings: list[str], span: tuple[str, str],
-             families: list[str] = FAMILIES, more: list[Column] | None = None) -> DataFrame:
+             families: list[str] = FAMILIES, more: list[str] | None = None) -> DataFrame:
     """``game_code, label, family, timing, report_date, users, net, gross, rows`` for every window with accounts or payments.
 
     ``users`` counts the family's accounts and ``rows`` its payments; for retention they are the cohort and those who are
-    back. ``label`` is null unless the profiles have labels. ``more`` are further arrays of runs.
+    back. ``label`` is null unless the profiles have labels. ``more`` are further arrays of runs, as SQL text.
     """
     labelled = "labels" in profiles.columns
     if labelled:
-        profiles = profiles.select("*", *[label_periods(t).alias(f"periods_{t}") for t in timings])
+        profiles = profiles.select("*", *[F.expr(label_periods(t)).alias(f"periods_{t}") for t in timings])
     found = list(more or [])
     for t in timings:
         windows = {f: r for f, r in _window_runs(tm.check(t), span[1]).items() if f in families}
@@ -199,7 +184,7 @@ def kpi_days(profiles: DataFrame, timings: list[str], span: tuple[str, str],
         if tm.rolling_days(t) is not None:
             found += [r for f, r in _retention_runs(t, labelled).items() if f in families]
     first, behind = F.lit(span[0]).cast("date"), F.date_add(F.lit(span[1]).cast("date"), 1)
-    runs = profiles.select("game_code", F.explode(F.concat(*found)).alias("_r")).select("game_code", "_r.*")
+    runs = profiles.select("game_code", F.explode(F.expr(f"concat({', '.join(found)})")).alias("_r")).select("game_code", "_r.*")
     # Runs with a null end don't exist; they must go first, since greatest and least skip nulls.
     runs = (runs.where(F.col("start") < F.col("end")).withColumn("start", F.greatest("start", first)).withColumn("end", F.least("end", behind))
             .where(F.col("start") < F.col("end")))

@@ -88,18 +88,15 @@ def key_runs(df: DataFrame, groups: list[str], key: str, day: str, timings: list
     keys = [*groups, key]
     if lo is None:
         sets = ds.day_sets(df, keys, {"_days": F.col(day)}, ds.first_needed(span[0], timings), span[1])
-        per_timing = [(t, ds.runs(F.col("_days"), t)) for t in timings]
+        per_timing = [(t, ds.runs("_days", t)) for t in timings]
     else:
         # Of the key's other days only the last before its own day and the first from it on can matter.
         own, d = F.col(lo), F.col(day)
         sets = df.where(own.isNotNull()).groupBy(*keys, own.alias("_own")).agg(
             F.max(F.when(d < own, d)).alias("_before"), F.min(F.when(d >= own, d)).alias("_after"))
-        per_timing = [(t, ds.runs_with(F.col("_own"), F.col("_before"), F.col("_after"), t)) for t in timings]
-
-    def named(t, found):
-        return F.transform(found, lambda r: F.struct(F.lit(t).alias("timing"), r["start"].alias("start"),
-                                                     r["end"].alias("end")))
-    found = F.concat(*[named(t, r) for t, r in per_timing])
+        per_timing = [(t, ds.runs_with("_own", "_before", "_after", t)) for t in timings]
+    found = F.expr("concat(" + ", ".join(
+        f"transform({r}, r -> named_struct('timing', '{t}', 'start', r.start, 'end', r.`end`))" for t, r in per_timing) + ")")
     first, last = (F.lit(x).cast("date") for x in span)
     return (sets.select(*keys, F.explode(found).alias("_r"))
             .select(*keys, "_r.timing", F.greatest("_r.start", first).alias("start"),

@@ -50,12 +50,6 @@ def report_scope(spark: SparkSession, game: str, day: str, timings: list[str] =
                                  F.explode(F.lit(ids).cast("array<int>")).alias("kpi_id"))
 
 
-def kpi_id(kpi: str, timing: Column) -> Column:
-    """Numeric id, or null for a timing without an id offset."""
-    offsets = F.create_map(*[x for t, o in tm.TIMING_ID_OFFSET.items() for x in (F.lit(t), F.lit(o))])
-    return (F.lit(KPI_BASE[kpi]) + F.try_element_at(offsets, timing)).cast("int")
-
-
 def _long(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:
     """Unpivot measure columns to ``(kpi, kpi_id, value)`` rows."""
     rows = F.explode(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(c).cast("double").alias("value"))
@@ -69,33 +63,38 @@ def _long(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame
 
 def profile_kpis(days: DataFrame) -> DataFrame:
     """``profiles.kpi_days`` as rows of ``game_code, label, timing, report_date, kpi, kpi_id, value``; sums of nothing are 0."""
-    rate = F.lit(100.0) * F.col("rows") / F.col("users")
-    amounts = {"net": F.col("net"), "gross": F.col("gross"), "time": F.col("net")}
+    amounts = {"net": "net", "gross": "gross", "time": "net", "retention": "100.0D * rows / users"}
 
-    def values(family: str) -> Column:
-        kpis_of = FAMILY_KPIS.get(family, [family])
-        return F.array(*[F.struct(F.lit(k).alias("kpi"), kpi_id(k, F.col("timing")).alias("kpi_id"),
-                                  (rate if k.endswith("retention") else amounts.get(k.split("_")[-1], F.col("users")))
-                                  .cast("double").alias("value")) for k in kpis_of])
+    def values(family: str) -> str:
+        return ", ".join(f"""named_struct('kpi', '{k}', 'base', {KPI_BASE[k]}, 'value',
+            cast({amounts.get(k.split("_")[-1], "users")} AS double))""" for k in FAMILY_KPIS.get(family, [family]))
 
-    found = F.coalesce(*[F.when(F.col("family") == f, values(f)) for f in [*pr.FAMILIES, "playing_time"]])
+    cases = " ".join(f"WHEN '{f}' THEN array({values(f)})" for f in [*pr.FAMILIES, "playing_time"])
+    offsets = F.expr("map(" + ", ".join(f"'{t}', {o}" for t, o in tm.TIMING_ID_OFFSET.items()) + ")")
     keys = ["game_code", "label", "timing", "report_date"]
-    return days.select(*keys, F.explode(found).alias("_k")).select(*keys, "_k.*")
+    return days.select(*keys, F.explode(F.expr(f"CASE family {cases} END")).alias("_k")).select(
+        *keys, "_k.kpi", (F.col("_k.base") + F.try_element_at(offsets, F.col("timing"))).alias("kpi_id"), "_k.value")
 
 
 def with_zeros(found: DataFrame, families: list[str], timings: list[str]) -> DataFrame:
     """A row for every KPI of the games and days in ``found``, 0 if it has none. Playing time and payer retention, which mean
     nothing without logouts or payers, stay out where they are missing."""
     rolling = [t for t in timings if tm.rolling_days(t) is not None]
-    wanted = [F.struct(F.lit(t).alias("timing"), F.lit(k).alias("kpi"), kpi_id(k, F.lit(t)).alias("kpi_id"),
-                       F.lit(None if f in ("playing_time", "payer_retention") else 0.0).cast("double").alias("none"))
-              for f in families for k in FAMILY_KPIS.get(f, [f])
-              for t in (["a1"] if f == "total_registered" else rolling if f.endswith("retention") else timings)
-              if f != "total_registered" or "a1" in timings]
+    def timings_of(family: str) -> list[str]:
+        if family == "total_registered":
+            return [t for t in timings if t == "a1"]
+        return rolling if family.endswith("retention") else timings
+
+    def wanted(family: str, k: str, t: str) -> str:
+        number = KPI_BASE[k] + tm.TIMING_ID_OFFSET[t] if t in tm.TIMING_ID_OFFSET else "null"
+        none = "null" if family in ("playing_time", "payer_retention") else "0"
+        return f"struct('{t}' AS timing, '{k}' AS kpi, cast({number} AS int) AS kpi_id, cast({none} AS double) AS none)"
+
+    every = ", ".join(wanted(f, k, t) for f in families for k in FAMILY_KPIS.get(f, [f]) for t in timings_of(f))
     keys = ["game_code", "report_date"]
     entry = F.struct(F.concat_ws(" ", "kpi", "timing"), "value")
     by_name = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_values"))
-    rows = by_name.select(*keys, "_values", F.explode(F.array(*wanted)).alias("_k"))
+    rows = by_name.select(*keys, "_values", F.explode(F.expr(f"array({every})")).alias("_k"))
     value = F.coalesce(F.try_element_at("_values", F.concat_ws(" ", "_k.kpi", "_k.timing")), F.col("_k.none"))
     return rows.select(*keys, "_k.timing", "_k.kpi", "_k.kpi_id", value.alias("value")).where(F.col("value").isNotNull())
 

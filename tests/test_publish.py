@@ -25,6 +25,7 @@ def test_day_tables_rerun_to_the_same_content(spark):
     assert publish.store_device_register(spark, SMALL, out).count() > 0
     assert publish.store_enriched_payments(spark, SMALL, out).count() > 0
     assert publish.store_gateway_totals(spark, SMALL, out).count() > 0
+    assert publish.store_server_hours(spark, SMALL, out).count() > 0
     assert publish.store_country_kpis(spark, SMALL, out).count() > 0
     assert publish.store_device_kpis(spark, SMALL, out).count() > 0
     assert publish.store_first_charges(spark, SMALL, out).count() > 0
