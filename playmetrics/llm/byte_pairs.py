@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import perfect_hash
-from playmetrics.llm.shared import Memo, pieces, read, slices, split_signs
+from playmetrics.llm.shared import Memo, per_text, pieces, read, slices, split_signs
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,7 +37,10 @@ class BytePairs:
         self.whole: list[bytes] = [b""] * len(tokens)
         for token, slot in zip(tokens, perfect_hash.slots(hashes, self.seeds, len(tokens)), strict=True):
             self.whole[slot] = token
-        self.bytes_of = {rank: token for token, rank in self.ranks.items()}
+        by_rank = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            by_rank[rank] = token
+        self.bytes_of = pa.array(by_rank, pa.binary())
         self.split = regex.compile(SPLIT)
         self.tokens = Memo(self._encode_tokens, 500_000)
         self.memo = Memo(self._encode_pieces, 300_000)
@@ -90,11 +93,16 @@ class BytePairs:
             i = end[i]
         return out
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(self.memo(pieces(text))), "<u4")
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.frombuffer(b"".join(found), "<u4") for found in per_text(self.memo, [pieces(t) for t in texts])]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> list[bytes]:
+        """Taking the ids' tokens from the vocabulary puts their bytes back to back, so each text is one range of them."""
+        taken = self.bytes_of.take(ids.flatten())
+        places = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1, 4 * taken.offset)
+        ends = places[np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])].tolist()
+        content = memoryview(taken.buffers()[2] or b"")
+        return [bytes(content[start:end]) for start, end in zip(ends, ends[1:])]
 
 
 _LOADED: dict[str, BytePairs] = {}
@@ -123,7 +131,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1).to_pylist()):
-                ids = [table.encode(t) for t in texts]
+                ids = table.encode(texts)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -144,9 +152,10 @@ def decode(encoded: DataFrame, ranks: bytes, key: str = "doc_id", ids: str = "id
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(name, shared.value)
         for batch in batches:
-            decoded = [table.decode(x.values.to_pylist()) if x.is_valid else b"" for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             names=["key", "ids", "decoded"])
+            for at in range(0, len(batch), 256):
+                some = batch.slice(at, 256)
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(table.decode(some.column(1)), pa.binary())],
+                                                 names=["key", "ids", "decoded"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids")).mapInArrow(

@@ -86,8 +86,11 @@ def context_scores(found: DataFrame, docs: DataFrame, least_seeds: int = 3, roun
              .agg(F.max(F.struct("n", "kind")).alias("top"), F.sum("n").alias("seeds"))
              .where(F.col("seeds") >= least_seeds).select("context", F.col("top.kind").alias("kind")))
     kinds = staged(kinds, "contexts")
-    # How often each context occurs at all: before an ordinary word it speaks against the pattern.
-    uses = (docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
+    # How often each context occurs at all: before an ordinary word it speaks against the pattern. Identifiers may touch
+    # their context, so they are set apart first; like ``last_word``, this takes the last 40 characters of longer words.
+    apart = F.when(F.col("text").rlike("[0-9@]"), F.regexp_replace("text", IDENTIFIER, " $0 ")).otherwise(F.col("text"))
+    uses = (docs.select(F.explode(F.split(F.lower(apart), r"\s+")).alias("word"))
+            .select(F.right("word", F.lit(40)).alias("context"))
             .join(small(kinds.select("context")), "context").groupBy("context").agg(F.count("*").alias("total")))
     kinds = staged(kinds.join(uses, "context"), "context-uses")
     others = found.select(F.explode("others").alias("span")).select(

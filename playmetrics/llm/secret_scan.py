@@ -101,6 +101,11 @@ def training_sample(labelled: DataFrame, most: int, seed: int = 7) -> DataFrame:
     return staged(sample.drop("draw"), "labelled-sample")
 
 
+def own_id() -> Column:
+    """The document's id, or a hash of its text where it has none."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None = None,
             most_labelled: int = 20_000, seed: int = 7) -> DataFrame:
     """All candidates with ``score`` (the forest's probability) and ``secret`` (at least one half).
@@ -109,8 +114,9 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
     corpus' own candidates are labelled by rule. The forest is fitted on a sample of at most ``most_labelled`` of them.
     Where all labelled rows are of one kind, no forest can be fitted and all candidates are of that kind; without any,
     none is a secret. Private keys always are, with score 1: a corpus may hold too few for the forest to learn them.
+    Findings in documents without an id carry a hash of the text instead.
     """
-    docs = docs.select("doc_id", "text", *([path] if path else []))
+    docs = docs.select(own_id().alias("doc_id"), "text", *([path] if path else []))
     described = staged(describe(staged(candidates(docs, path), "candidates"), dictionary(docs)), "described")
     labelled = label_by_rule(described) if labelled is None else labelled
     sample = training_sample(labelled, most_labelled, seed)
@@ -129,7 +135,7 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents with every confirmed secret masked, in all places where its document holds it; columns stay."""
     values = staged(found.where("secret").groupBy("doc_id").agg(F.collect_set("value").alias("value")), "secrets")
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(values, "doc_id", "left")
+    rows = docs.select(own_id().alias("doc_id"), F.struct(*docs.columns).alias("row")).join(values, "doc_id", "left")
     # Longer values first: one may hold another.
     longest = F.array_sort("value", lambda a, b: F.length(b) - F.length(a))
     text = F.when(F.col("value").isNull(), F.col("row.text")).otherwise(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +32,9 @@ def pieces(text: str) -> list[str]:
     return words[:1] + [" " + w for w in words[1:]]
 
 
-def split_signs(parts: list[str]) -> tuple[list[str], list[str]]:
+def split_signs(parts: list[str], is_letter: Callable[[str], bool] = str.isalpha) -> tuple[list[str], list[str]]:
     """Part each piece into what ends in a letter and the full stops and commas behind it, which never merge."""
-    words = [w if (w := p.rstrip(".,"))[-1:].isalpha() else p for p in parts]
+    words = [w if is_letter((w := p.rstrip(".,"))[-1:]) else p for p in parts]
     return words, [p[len(w):] for w, p in zip(words, parts, strict=True)]
 
 
@@ -51,6 +52,12 @@ def slices(texts: list[str | None], chars: int = 1 << 20) -> Iterator[list[str]]
         yield out
 
 
+def per_text(work: Callable[[list[str]], list], texts: list[list[str]]) -> Iterator[list]:
+    """Apply ``work`` once to the parts of all texts, and give each text's results."""
+    results = iter(work([part for parts in texts for part in parts]))
+    return (list(islice(results, len(parts))) for parts in texts)
+
+
 class Memo:
     """Remembers a function's result per piece of text, and starts afresh when it holds ``limit`` pieces."""
 
@@ -87,6 +94,7 @@ class PieceTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.form, self.join = form, join
+        self.letters: dict[str, bool] = {}
         self.space = next((s for s in ("\u0120", "") if all(self._model(s + w[1:]) == self._whole([w])[0]
                                                             for w in self.TRIAL)), None)
         self.stems = Memo(self._encode)
@@ -106,11 +114,25 @@ class PieceTokenizer:
         return [self.form(self._model((self.space or "") + p[skip:]) if easy else next(rest))
                 for p, easy in zip(parts, plain, strict=True)]
 
+    def _is_letter(self, sign: str) -> bool:
+        """Whether a letter is still one at its end once the tokenizer has normalised it: some end in a mark then, which
+        merges with signs behind it."""
+        if sign not in self.letters:
+            normal = self.tokenizer.normalizer.normalize_str(sign) if self.tokenizer.normalizer else sign
+            self.letters[sign] = sign.isalpha() and normal[-1:].isalpha()
+        return self.letters[sign]
+
     def _apart(self, parts: list[str]) -> list:
-        words, signs = split_signs(parts)
+        words, signs = split_signs(parts, self._is_letter)
         return list(map(self.join, self.stems(words), self.stems(signs)))
 
-    def __call__(self, text: str) -> list:
+    def _cut(self, text: str) -> list[str]:
         if self.space == "":  # spaces and line ends are dropped, so any of them is a place to cut
-            return self.memo(text.replace("\n", " ").split(" "))
-        return self.memo(pieces(text))
+            return text.replace("\n", " ").split(" ")
+        return pieces(text)
+
+    def __call__(self, text: str) -> list:
+        return self.memo(self._cut(text))
+
+    def many(self, texts: list[str]) -> Iterator[list]:
+        return per_text(self.memo, [self._cut(t) for t in texts])

@@ -108,7 +108,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, shar
         for batch in batches:
             keys.append(batch.column(0).to_numpy())
             for texts in slices(batch.column(1).to_pylist()):
-                ids = [b"".join(encode(t)) for t in texts]
+                ids = [b"".join(found) for found in encode.many(texts)]
                 counts += [len(x) // len(end) + 1 for x in ids]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["value"])
         if counts:

@@ -1,12 +1,16 @@
-"""Chat windows, fill-in-the-middle texts and whitening against plain Python, on rows made up for the tests."""
+"""Training texts, token ids and masking against plain Python, on rows made up for the tests."""
 
 import hashlib
+import os
 import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from playmetrics.llm import chat_windows, contour, fill_middle, whitening
+from playmetrics.llm import (chat_windows, contour, fill_middle, personal_data, secret_scan, token_files, whitening)
+
+WORD_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 TEXTS = [None, "", "a", "one two\nthree", "É 日本 12 \U0001f600 end", "holds <P> itself", "ends with <", "$1 \\ (x", "ab " * 60_000]
 
@@ -160,3 +164,33 @@ def test_whitening_pads_shorter_vectors_and_marks_sums_beyond_64_bits(spark):
     got = whitening.whiten(spark.createDataFrame([(1, [big]), (2, [0, 0]), (3, [0, 5])], "id long, vector array<long>"))
     deviation = {r.id: r.deviation for r in got.collect()}
     assert deviation == {1: None, 2: big ** 2 + 25, 3: big ** 2 + 100}
+
+
+def test_words_that_end_in_a_mark_once_normalised_keep_their_signs(spark, tmp_path):
+    """Lower-casing or decomposing the last letter can leave a mark at the end, which merges with the full stop."""
+    texts = ["BİRİNCİ.", "फफ़.", "İ, İ.", "ordinary words, with signs.", "É.", ""]
+    library = Tokenizer.from_file(WORD_TOKENIZER)
+    token_files.write(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "ids"),
+                      WORD_TOKENIZER)
+    got = token_files.fetch(spark, str(tmp_path / "ids"), token_files.id_type(WORD_TOKENIZER)).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u2").tolist() for r in got} == {
+        i: [*library.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
+def test_secrets_in_rows_without_an_id_are_masked(spark):
+    """Made-up key in the format of a cloud access key."""
+    key = "AKIA" + "QWERTYUIOP123456"
+    docs = spark.createDataFrame([(None, f"aws key = {key}"), (None, "nothing here"), (1, f"again {key}")],
+                                 "doc_id long, text string")
+    masked = secret_scan.redact(docs, secret_scan.secrets(docs))
+    texts = [r.text for r in masked.collect()]
+    assert len(texts) == 3 and "nothing here" in texts and not [t for t in texts if key in t]
+
+
+@pytest.mark.parametrize("context", ["mobile:", "mobile: ", '"phone":"'])
+def test_contexts_may_touch_their_identifier(spark, context):
+    """Made-up numbers: ten in a known format teach the context, which then finds one in another format."""
+    rows = [(i, f"Call {context}+49 170 55501{i:02}") for i in range(10)] + [(99, f"Call {context}555-0199-77")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.learned for r in personal_data.find_personal_data(docs).collect()}
+    assert [(s.kind, s.start) for s in found[99]] == [("phone", len(f"Call {context}"))]
