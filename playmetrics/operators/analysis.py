@@ -3,7 +3,7 @@ scorecard and retention curves."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions import dims
@@ -29,9 +29,17 @@ def revenue_share(payments: DataFrame) -> DataFrame:
              .withColumn("country", F.lit("All")))
     u = by_country.unionByName(all_c)
     total = F.sum("gross").over(Window.partitionBy("game_code", "day", "country"))
-    pct = F.when(total != 0, F.round((F.lit(100) * F.col("gross").cast("decimal(38,10)")
-                                      / total.cast("decimal(38,10)")), 2).cast("double"))
-    return u.select(*keys, "gross", "transactions", pct.alias("pct"))
+    return u.withColumn("_total", total).select(*keys, "gross", "transactions", percent("gross", "_total").alias("pct"))
+
+
+def percent(part: str, whole: str) -> Column:
+    """``100 * part / whole`` with two decimals, half up; null for a whole of 0.
+
+    The half is decided by whole-number division: a decimal quotient keeps few digits, so it would be rounded twice.
+    """
+    p, w = (F.col(c).cast("decimal(30,8)") for c in (part, whole))
+    hundredths = F.call_function("div", F.abs(p) * 20000 + F.abs(w), F.abs(w) * 2)
+    return F.when(w != 0, F.signum(p) * F.signum(w) * hundredths / 100)
 
 
 def lapsed_users(activity: DataFrame, payments: DataFrame, history: DataFrame, cutoff: str) -> DataFrame:

@@ -169,3 +169,11 @@ def test_os_report_keeps_one_os_per_account(spark):
                                    by="os")
     act = {r.group_value: r.value for r in rep.where(F.col("kpi") == "active").collect()}
     assert act == {"ios": 1.0}
+
+
+def test_shares_are_rounded_once(spark):
+    """A share just below a half stays below it, and one on the half goes up."""
+    from playmetrics.operators.analysis import percent
+    rows = [(12.3449999, 100.0), (12.345, 100.0), (1.0, 3.0), (-12.345, 100.0), (0.0, 5.0), (5.0, 0.0), (None, 5.0)]
+    df = spark.createDataFrame(rows, "part double, whole double")
+    assert [r[0] for r in df.select(percent("part", "whole")).collect()] == [12.34, 12.35, 33.33, -12.35, 0.0, None, None]
