@@ -3,14 +3,13 @@
 1. Documents with equal shingle sets form one class, so that copies cost one row from here on.
 2. Each class gets a HyperMinHash sketch: shingles are dealt to buckets, and a bucket's register keeps the leading-zero
    count and the next ten bits of its smallest hash. Bands of registers are the keys under which classes meet.
-3. Classes that share a key are compared with their neighbours under it, first by the registers' estimate, which is
-   corrected for chance collisions, then on the full sets.
+3. Classes that share a key are compared, first by the registers' estimate, which is corrected for chance collisions,
+   then on the full sets. A full key is dealt to small random slots, and only classes of one slot are compared here.
 4. Keys that still hold more than one component compare all their classes with a pivot, a class that shares many keys.
    What a class adds to the pivot's set or lacks of it is its difference. Two similar classes that aren't both linked
    to the pivot must share a rare part of their differences, so an index of these finds every pair left to compare.
-   Classes near a pivot are then done; the others go another round with 32 times as many pivots.
-
-Neighbours are found by joining on a row number over all sorted keys. No task holds a whole key, however full it is.
+   Classes near a pivot are then done. Where a key has few others, these are compared with each other; the rest go
+   another round with 32 times as many pivots.
 """
 
 from __future__ import annotations
@@ -32,7 +31,9 @@ from playmetrics.llm.shared import read, slices, staged
 BANDS, ROWS = 40, 6  # a pair at 0.8 shares no band with a chance of 5 in a million
 REGISTERS = BANDS * ROWS
 MANTISSA, LOW_BITS = 10, 48
-NEIGHBOURS = 6
+WHOLE = 7  # classes of a key that are all compared at once
+SLOT = 2  # mean size of the random slots of fuller keys: copies of one text meet under many keys, so a few partners do
+FEW = 256  # classes of a key that are all compared if none is near a pivot
 
 
 def shingles(texts: list[str], width: int) -> list[np.ndarray]:
@@ -106,7 +107,7 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
 
 
 def band_keys(classes: DataFrame) -> DataFrame:
-    """``key, id`` for every band of every class."""
+    """``key, id, size`` for every band of every class."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,10 +118,11 @@ def band_keys(classes: DataFrame) -> DataFrame:
             for k in range(ROWS):
                 keys = mix(keys + registers[:, :, k])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))],
-                names=["key", "id"])
+                [pa.array(keys.ravel().view(np.int64)),
+                 *(pa.array(np.repeat(batch.column(c).to_numpy(), BANDS)) for c in (0, 2))],
+                names=["key", "id", "size"])
 
-    return classes.select("id", "registers").mapInArrow(work, "key long, id long")
+    return classes.select("id", "registers", "size").mapInArrow(work, "key long, id long, size long")
 
 
 def _compare(pairs: DataFrame, sides: DataFrame, column: str, test) -> DataFrame:
@@ -204,29 +206,18 @@ def components(links: DataFrame) -> DataFrame:
     return down.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """The rows with their number ``at`` in the given order; equal leading values may span many tasks."""
-    rows = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
-        "at", F.monotonically_increasing_id()), "sorted-rows")  # the partition's number, then 33 bits for the row's
-    part = F.shiftright("at", 33)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))  # one row a partition
-    return (rows.withColumn("part", part).join(F.broadcast(starts), "part")
-            .withColumn("at", F.col("start") + F.col("at").bitwiseAND((1 << 33) - 1)).drop("part", "start"))
-
-
-def neighbours(members: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a, b`` that stand up to ``NEIGHBOURS`` apart under a key.
+def pairs_within(members: DataFrame, slot, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of different components that share a key and a slot.
 
     Pairs whose set sizes alone rule out the similarity are left out.
     """
-    left = members.where("at < last").select(
-        F.col("id").alias("a"), F.col("size").alias("a_size"),
-        F.explode(F.sequence(F.col("at") + 1, F.least("last", F.col("at") + NEIGHBOURS))).alias("at"))
-    return (left.join(members.select("at", "id", "size"), "at")
-            .where(100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size"))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    members = members.withColumn("slot", slot)
+    left = members.select("key", "slot", F.col("id").alias("a"), F.col("size").alias("a_size"),
+                          F.col("component").alias("a_component"))
+    return (left.join(members, ["key", "slot"])
+            .where((F.col("a") < F.col("id")) & (F.col("a_component") != F.col("component"))
+                   & (100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size")))
+            .select("a", F.col("id").alias("b")).distinct())
 
 
 def chosen_pivots(members: DataFrame, each: int) -> DataFrame:
@@ -302,6 +293,19 @@ def renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("into", "component")).drop("into"))
 
 
+def compared_with_pivots(members: DataFrame, pivots: int, classes: DataFrame, docs: DataFrame, width: int,
+                         percent: int) -> tuple[DataFrame, DataFrame]:
+    """The links of all classes near a pivot of their key, and the members that are near none."""
+    at = staged(members.select("key", "id").join(chosen_pivots(members, pivots), "key"), "pivots")
+    sets = full_sets(staged(members.select("id").distinct(), "member-ids"), docs, width)
+    apart = staged(differences(at.select("pivot", "id").distinct(), sets, percent), "differences")
+    pairs = staged(candidates(apart, members.select("id", "component").distinct(), percent), "pairs")
+    links = verified(pairs, classes, docs, width, percent, sets).union(
+        apart.where("linked AND id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    done = at.join(apart.where("near").select("pivot", "id"), ["pivot", "id"]).select("key", "id").distinct()
+    return links, members.join(done, ["key", "id"], "left_anti")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per document: its group's smallest id, and whether it is that one.
 
@@ -315,11 +319,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     named = classes.select("same", "id", F.col("id").alias("component"))
     keys = staged(band_keys(classes), "bands")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    rest = numbered(keys.join(shared, "key").join(classes.select("id", "size"), "id"), "key", "size", "id")
-    ends = rest.groupBy("key").agg(F.max("at").alias("last"))
-    rest = staged(rest.join(ends, "key").withColumn("component", F.col("id")), "band-members")
-    links = verified(staged(neighbours(rest, percent), "pairs"), classes, docs, width, percent)
-    rest = rest.where(F.col("n") > NEIGHBOURS + 1).select("key", "id", "component")
+    rest = staged(keys.join(shared, "key").withColumn("component", F.col("id")), "band-members")
+    slot = F.when(F.col("n") > WHOLE, F.pmod(F.xxhash64("key", "id"), F.ceil(F.col("n") / SLOT))).otherwise(0)
+    links = verified(staged(pairs_within(rest, slot, percent), "pairs"), classes, docs, width, percent)
+    rest = rest.where(F.col("n") > WHOLE).select("key", "id", "size", "component")
     pivots = 1
     while True:
         of = named.select("id", "component")
@@ -327,18 +330,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                             .where("a_component != b_component")
                             .select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
         named, rest = staged(renamed(named, merged), "named-classes"), renamed(rest, merged)
-        mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        rest = staged(rest.join(mixed.where("low != high").select("key"), "key", "left_semi"), "band-members")
+        mixed = rest.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                        F.max("component").alias("high")).where("low != high").select("key", "n")
+        rest = staged(rest.join(mixed, "key"), "band-members")
         if rest.isEmpty():
             break
-        at = staged(rest.select("key", "id").join(chosen_pivots(rest, pivots), "key"), "pivots")
-        sets = full_sets(staged(rest.select("id").distinct(), "member-ids"), docs, width)
-        apart = staged(differences(at.select("pivot", "id").distinct(), sets, percent), "differences")
-        pairs = staged(candidates(apart, rest.select("id", "component").distinct(), percent), "pairs")
-        links = verified(pairs, classes, docs, width, percent, sets).union(
-            apart.where("linked AND id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
-        done = at.join(apart.where("near").select("pivot", "id"), ["pivot", "id"]).select("key", "id").distinct()
-        rest = rest.join(done, ["key", "id"], "left_anti")
+        links = None
+        if pivots > 1:  # only classes far from all pivots are left
+            few = rest.where(F.col("n") <= FEW)
+            links = verified(staged(pairs_within(few, F.lit(0), percent), "pairs"), classes, docs, width, percent)
+            rest = staged(rest.where(F.col("n") > FEW), "band-members")
+        if pivots == 1 or not rest.isEmpty():
+            more, rest = compared_with_pivots(rest.drop("n"), pivots, classes, docs, width, percent)
+            links = more if links is None else links.union(more)
+        rest = rest.select("key", "id", "size", "component")
         pivots *= 32
     # Staged, the classes enter the join as they are, so Spark can split one that very many documents share.
     named = named.select("same", F.col("component").alias("id"))
