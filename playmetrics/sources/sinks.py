@@ -48,15 +48,15 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], scope:
     ``scope`` lists partition values (same columns) that this run owns: any of them that is stored but got no rows
     now is replaced by an empty file, so stale rows never survive a rerun. Which partitions got rows is read from
     the file listing before and after the write (a rewritten partition has new files), so ``df`` is computed once.
-    A first load writes no empty files. Rows are rebalanced on the partition columns so each partition is written
-    by few tasks and files stay large.
+    A first load writes no empty files. Rows are rebalanced on the partition columns: small partitions share a task,
+    and one that is larger than the advisory partition size is written by several.
     """
     spark = df.sparkSession
     before = stored_files(spark, path, partition_cols) if scope is not None else {}
     # The scope may be derived from the stored table itself, so it is resolved before anything is replaced.
     owned = ({tuple(str(v) for v in r) for r in scope.select(*partition_cols).distinct().collect()}
              if before else set())
-    out = df.repartition(*partition_cols) if rebalance else df
+    out = df.hint("rebalance", *partition_cols) if rebalance else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     if not before:

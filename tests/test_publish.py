@@ -96,3 +96,17 @@ def test_empty_kpi_rerun_clears_its_scope_only(spark):
     assert other > 0 and reports.replace_kpis(spark, SMALL, day="2026-03-29", store=store).count() > 0
     assert reports.replace_kpis(spark, _out(), day="2026-03-29", store=store).count() == 0
     assert spark.read.parquet(store).count() == other
+
+
+def test_known_accounts_follow_rows_that_arrive_late(spark):
+    """Made-up rows: a login and a payment of March 1st that are loaded on the 3rd, after the account's first update."""
+    root, path = _out(), os.path.join(_out(), "known")
+    for name in ("activity_log", "payment_log"):
+        spark.sql("""SELECT 'g' AS game_code, 'u' AS id, timestamp(day) AS log_date, date(loaded) AS ds
+                     FROM VALUES ('2026-03-02', '2026-03-02'), ('2026-03-01', '2026-03-03') AS t(day, loaded)
+                  """).write.parquet(os.path.join(root, f"{name}.parquet"))
+    first = []
+    for day in ("2026-03-02", "2026-03-03"):
+        known = publish.update_known_accounts(spark, root, path, day, day)
+        first += [(str(r.first_seen), str(r.first_paid)) for r in known.collect()]
+    assert first == [("2026-03-02", "2026-03-02"), ("2026-03-01", "2026-03-01")]

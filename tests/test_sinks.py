@@ -56,3 +56,18 @@ def test_sorted_csv_export(spark):
     back = spark.read.option("header", True).csv(path)
     assert sorted(r.k for r in back.collect()) == ["a", "b", "c"]
     assert glob.glob(os.path.join(path, "part-*"))
+
+
+def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    path, size = str(tmp_path / "t"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr(
+        "if(id % 100 = 0, 'small', 'large') AS game_code", "date'2026-03-01' AS ds", "sha2(string(id), 256) AS text")
+    spark.conf.set(size, "1m")
+    try:
+        sinks.write_partitions(rows, path, ["game_code", "ds"])
+    finally:
+        spark.conf.set(size, before)
+    files = sinks.stored_files(spark, path, ["game_code", "ds"])
+    assert len(files[("large", "2026-03-01")]) > 1 and len(files[("small", "2026-03-01")]) == 1
+    assert spark.read.parquet(path).count() == 400_000
