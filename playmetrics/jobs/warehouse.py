@@ -17,7 +17,7 @@ def daily_ingest(spark: SparkSession, root: str, span=SPAN, out_root: str | None
     t = Tables(spark, root)
     out_root = out_root or scratch_path(spark, "warehouse")
     return plan.daily_ingest(spark, t.raw_lines, t.ccu_docs, t.account_history, t.app_lookup, t.game_lookup,
-                             out_root, *span)
+                             out_root, *span, installs=t.install_events, prices=t.item_prices)
 
 
 def repair_activity_history(spark: SparkSession, root: str) -> DataFrame:

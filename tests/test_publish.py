@@ -82,7 +82,7 @@ def test_loads_in_any_order_equal_one_bulk_load(spark):
     warehouse.daily_ingest(spark, SMALL, ("2026-03-18", "2026-03-27"), out_root=bulk)
     for span in (("2026-03-18", "2026-03-21"), ("2026-03-25", "2026-03-27"), ("2026-03-22", "2026-03-24")):
         warehouse.daily_ingest(spark, SMALL, span, out_root=split)
-    for name in ("activity", "payment", "ccu", "known_accounts", "register", "first_charge"):
+    for name in ("activity", "payment", "ccu", "install", "known_accounts", "register", "first_charge"):
         a = spark.read.parquet(os.path.join(bulk, name))
         b = spark.read.parquet(os.path.join(split, name)).select(*a.columns)
         assert a.count() > 0
@@ -110,3 +110,12 @@ def test_known_accounts_follow_rows_that_arrive_late(spark):
         known = publish.update_known_accounts(spark, root, path, day, day)
         first += [(str(r.first_seen), str(r.first_paid)) for r in known.collect()]
     assert first == [("2026-03-02", "2026-03-02"), ("2026-03-01", "2026-03-01")]
+
+
+def test_charges_without_an_amount_take_the_list_price(spark):
+    from playmetrics.plans.ingest import price_unpriced
+    charges = spark.sql("""SELECT * FROM VALUES ('g', 'a', 0D, 0D), ('g', 'a', 7D, 7D), ('g', 'unlisted', 0D, 0D),
+                           ('g', NULL, 0D, 0D) AS t(game_code, item_id, gross_amt, net_amt)""")
+    prices = spark.sql("SELECT 'g' AS game_code, 'a' AS item_id, 2D AS price, 'USD' AS currency")
+    got = sorted((r.item_id or "", r.gross_amt, r.net_amt) for r in price_unpriced(charges, prices).collect())
+    assert got == [("", 0, 0), ("a", 7, 7), ("a", 46000, 0), ("unlisted", 0, 0)]
