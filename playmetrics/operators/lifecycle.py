@@ -196,9 +196,20 @@ def combine_portfolio(activity: DataFrame, history: DataFrame, code: str, member
             .select(F.lit(code).alias("portfolio"), "id", "reg_date", "member_games"))
 
 
+def dealt_by_row(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Deal equal rows to one partition, in partitions of about ``rows`` rows, up to ten times that in large tables.
+
+    Whole rows seldom repeat, so combining them before the shuffle would hold most of an input file in memory. Dealt
+    first, a task holds the rows of one partition. Spark writes up to 200 partitions straight to disk but sorts for more
+    in memory, so that number is only passed where partitions would grow too large.
+    """
+    n = df.count()
+    return df.repartition(max(1, min(-(-n // rows), 200), -(-n // (10 * rows))), *df.columns)
+
+
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """Each distinct row once (nulls equal to nulls), every other row untouched."""
-    return df.distinct()
+    return dealt_by_row(df).distinct()
 
 
 def pick_one(df: DataFrame, keys: list[str], order: list[tuple[str, str]]) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from playmetrics.jobs import analysis, enrich, feeds, groups, intraday, kpis, lifecycle, marketing, quality, reports
+from playmetrics.operators.lifecycle import dealt_by_row, drop_exact_repeats
 
 JOBS = [kpis.active_users_window, kpis.revenue_window, kpis.new_user_revenue, kpis.user_retention,
         kpis.lifetime_revenue, groups.os_active_users, groups.first_charge_revenue_by_server,
@@ -33,3 +34,13 @@ def test_scan_reads_only_needed_columns(spark, root):
     text = plan_text(kpis.active_users_window(spark, root))
     read = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read and all("role_name" not in line and "carrier" not in line for line in read)
+
+
+def test_repeats_are_dropped_in_partitions_of_bounded_size(spark):
+    rows = spark.range(2000).selectExpr("id % 1000 AS id", "nullif(id % 10, 0) AS level")
+    assert drop_exact_repeats(rows).count() == 1000
+    scanned = plan_text(drop_exact_repeats(rows)).split("Exchange")[-1]
+    assert "Aggregate" not in scanned  # no whole rows are held before they are dealt
+    assert dealt_by_row(rows, 200).rdd.getNumPartitions() == 10
+    assert dealt_by_row(rows, 5).rdd.getNumPartitions() == 200
+    assert dealt_by_row(rows, 1).rdd.getNumPartitions() == 200
