@@ -130,7 +130,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
         table = _table(name, shared.value)
         for batch in batches:
             done = 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices((t.as_py() for t in batch.column(1)), 1 << 18):  # few texts are unpacked at a time
                 ids = table.encode(texts)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ def split_signs(parts: list[str], is_letter: Callable[[str], bool] = str.isalpha
     return words, [p[len(w):] for w, p in zip(words, parts, strict=True)]
 
 
-def slices(texts: list[str | None], chars: int = 1 << 20) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None], chars: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in order, null as empty, in lists of about ``chars`` characters, so that memory follows the slice."""
     out: list[str] = []
     held = 0
