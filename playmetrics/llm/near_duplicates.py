@@ -4,7 +4,7 @@
 2. Each class gets a HyperMinHash sketch: shingles are dealt to buckets, and a bucket's register keeps the leading-zero
    count and the next ten bits of its smallest hash. Bands of registers are the keys under which classes meet.
 3. Classes that share a key are compared, first by the registers' estimate, which is corrected for chance collisions,
-   then on the full sets. A full key is dealt to small random slots, and only classes of one slot are compared here.
+   then on the full sets. Where many share a key, each is compared with two of them only, its first pivots.
 4. Keys that still hold more than one component compare all their classes with a pivot, a class that shares many keys.
    What a class adds to the pivot's set or lacks of it is its difference. Two similar classes that aren't both linked
    to the pivot must share a rare part of their differences, so an index of these finds every pair left to compare.
@@ -32,7 +32,7 @@ BANDS, ROWS = 40, 6  # a pair at 0.8 shares no band with a chance of 5 in a mill
 REGISTERS = BANDS * ROWS
 MANTISSA, LOW_BITS = 10, 48
 WHOLE = 7  # classes of a key that are all compared at once
-SLOT = 2  # mean size of the random slots of fuller keys: copies of one text meet under many keys, so a few partners do
+FIRST = 2  # pivots of fuller keys in the first comparison: copies of one text meet under many keys, so these few do
 FEW = 256  # classes of a key that are all compared if none is near a pivot
 
 
@@ -206,15 +206,14 @@ def components(links: DataFrame) -> DataFrame:
     return down.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
-def pairs_within(members: DataFrame, slot, percent: int) -> DataFrame:
-    """Distinct pairs ``a, b`` of different components that share a key and a slot.
+def pairs_within(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of different components that share a key.
 
     Pairs whose set sizes alone rule out the similarity are left out.
     """
-    members = members.withColumn("slot", slot)
-    left = members.select("key", "slot", F.col("id").alias("a"), F.col("size").alias("a_size"),
+    left = members.select("key", F.col("id").alias("a"), F.col("size").alias("a_size"),
                           F.col("component").alias("a_component"))
-    return (left.join(members, ["key", "slot"])
+    return (left.join(members, "key")
             .where((F.col("a") < F.col("id")) & (F.col("a_component") != F.col("component"))
                    & (100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size")))
             .select("a", F.col("id").alias("b")).distinct())
@@ -227,6 +226,12 @@ def chosen_pivots(members: DataFrame, each: int) -> DataFrame:
             .agg(F.max_by("id", F.struct("keys", "id")).alias("pivot")).select("key", "pivot"))
 
 
+def pairs_with_pivots(members: DataFrame, each: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of every class and the pivots of its keys, so their number grows with the classes."""
+    return (members.join(chosen_pivots(members, each), "key").where("id != pivot")
+            .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
+
+
 def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """How the set of ``id`` differs from that of ``pivot``: ``linked``, ``near``, ``part`` (hashes in one of them).
 
@@ -270,14 +275,15 @@ def candidates(found: DataFrame, component: DataFrame, percent: int) -> DataFram
     """
     merged = component.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
     parts = staged(found.where("part IS NOT NULL").join(component, "id").join(merged, "pivot").select(
-        "pivot", "id", "linked", "near", "first", "weight", F.size("part").alias("left"),
-        F.explode("part").alias("part"),
+        "pivot", "id", "linked", "near", "first", "weight", F.size("part").alias("parts"),
+        F.explode("part").alias("part"), "pivot_component",
         F.when(F.col("linked"), F.col("pivot_component")).otherwise(F.col("component")).alias("component")), "parts")
-    # Only parts that an unlinked class holds can lead to a pair; the others come first in the order of rarity.
-    sought = parts.where("NOT linked").groupBy("pivot", "part").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("pivot", "id").orderBy(F.coalesce("n", F.lit(0)), "part")
-    parts = staged(parts.join(sought, ["pivot", "part"], "left").withColumn("rank", F.row_number().over(order))
-                   .where("n IS NOT NULL").withColumn("left", F.col("left") - F.col("rank") + 1), "ranked-parts")
+    # One side of every pair is outside the pivot's component, so only parts held there can lead to a pair. The others
+    # come first in the order of rarity; they need no rows, as places are counted from the end.
+    sought = parts.where("component != pivot_component").groupBy("pivot", "part").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("pivot", "id").orderBy(F.desc("n"), F.desc("part"))
+    parts = staged(parts.join(sought, ["pivot", "part"]).withColumn("left", F.row_number().over(order))
+                   .withColumn("rank", F.col("parts") - F.col("left") + 1), "ranked-parts")
     names = ["id", "component", "weight", "left"]
     left = parts.where("near AND rank <= first").select("pivot", "part", *(F.col(c).alias(f"a_{c}") for c in names))
     return (left.join(parts.where("NOT linked").select("pivot", "part", *names), ["pivot", "part"])
@@ -320,9 +326,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keys = staged(band_keys(classes), "bands")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     rest = staged(keys.join(shared, "key").withColumn("component", F.col("id")), "band-members")
-    slot = F.when(F.col("n") > WHOLE, F.pmod(F.xxhash64("key", "id"), F.ceil(F.col("n") / SLOT))).otherwise(0)
-    links = verified(staged(pairs_within(rest, slot, percent), "pairs"), classes, docs, width, percent)
+    pairs = pairs_within(rest.where(F.col("n") <= WHOLE), percent)
     rest = rest.where(F.col("n") > WHOLE).select("key", "id", "size", "component")
+    pairs = staged(pairs.union(pairs_with_pivots(rest, FIRST)).distinct(), "pairs")
+    links = verified(pairs, classes, docs, width, percent)
     pivots = 1
     while True:
         of = named.select("id", "component")
@@ -338,7 +345,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         links = None
         if pivots > 1:  # only classes far from all pivots are left
             few = rest.where(F.col("n") <= FEW)
-            links = verified(staged(pairs_within(few, F.lit(0), percent), "pairs"), classes, docs, width, percent)
+            links = verified(staged(pairs_within(few, percent), "pairs"), classes, docs, width, percent)
             rest = staged(rest.where(F.col("n") > FEW), "band-members")
         if pivots == 1 or not rest.isEmpty():
             more, rest = compared_with_pivots(rest.drop("n"), pivots, classes, docs, width, percent)

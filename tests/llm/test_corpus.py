@@ -127,6 +127,17 @@ def test_large_group_of_near_copies_equals_all_comparisons(spark):
     assert [got[i].component_id for i in range(len(texts))] == want
 
 
+def test_near_copies_are_first_compared_with_few_others(spark, monkeypatch):
+    # Made-up copies of one text, each with a word of its own.
+    texts = [" ".join(f"new{i}" if k == i % 120 else f"w{k}" for k in range(120)) for i in range(300)]
+    tables = {}
+    monkeypatch.setattr(near_duplicates, "staged", lambda df, name: tables.setdefault(name, staged(df, name))
+                        if name == "pairs" else staged(df, name))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in by_id(near_duplicates.near_duplicates(docs)).values()} == {0}
+    assert tables["pairs"].count() <= 15 * len(texts)
+
+
 def test_nearest_vectors_equal_all_scores(spark):
     rows = np.random.default_rng(3).integers(-50, 50, (300, 24))
     frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)] + [(None, [1]), (900, None)],
