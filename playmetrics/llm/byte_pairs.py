@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import perfect_hash
-from playmetrics.llm.shared import Memo, per_text, pieces, read, slices, split_signs
+from playmetrics.llm.shared import Memo, kept, per_text, pieces, read, slices, split_signs
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -105,17 +105,6 @@ class BytePairs:
         return [bytes(content[start:end]) for start, end in zip(ends, ends[1:])]
 
 
-_LOADED: dict[str, BytePairs] = {}
-
-
-def _table(name: str, lines: bytes) -> BytePairs:
-    """One table per Python worker, kept while the worker lives."""
-    if name not in _LOADED:
-        _LOADED.clear()
-        _LOADED[name] = BytePairs(lines)
-    return _LOADED[name]
-
-
 def load_ranks(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -127,7 +116,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     name = xxhash.xxh3_64_hexdigest(ranks)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(name, shared.value)
+        table = kept(name, lambda: BytePairs(shared.value))
         for batch in batches:
             done = 0
             for texts in slices((t.as_py() for t in batch.column(1)), 1 << 18):  # few texts are unpacked at a time
@@ -150,7 +139,7 @@ def decode(encoded: DataFrame, ranks: bytes, key: str = "doc_id", ids: str = "id
     name = xxhash.xxh3_64_hexdigest(ranks)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(name, shared.value)
+        table = kept(name, lambda: BytePairs(shared.value))
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.lookups import small
 from playmetrics.llm.perfect_hash import mix
-from playmetrics.llm.shared import read, slices, staged
+from playmetrics.llm.shared import free_kept, read, slices, staged
 
 BANDS, ROWS = 40, 6  # a pair at 0.8 shares no band with a chance of 5 in a million
 REGISTERS = BANDS * ROWS
@@ -91,6 +91,7 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id, n_shingles, same`` (a digest of the set, null if empty) and ``registers`` of every whole text."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1).to_pylist()):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm.perfect_hash import mix
-from playmetrics.llm.shared import read
+from playmetrics.llm.shared import free_kept, read
 
 # Features: hashed runs of kinds of bytes, then hashed words, then one for each step of the share that compression saves.
 RUNS, WORDS, STEPS = 1024, 1024, 20
@@ -147,6 +147,7 @@ def train(docs: DataFrame, most_training: int = 8000) -> Scorer:
     hashed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([Signals.of(t.as_py()).votes() for t in batch.column(0)], pa.string())], names=["votes"])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.session import scratch_path
@@ -76,6 +78,25 @@ class Memo:
         return list(map(self.known.__getitem__, parts))
 
 
+_KEPT: dict[str, object] = {}
+
+
+def kept(name: str, make: Callable[[], object]) -> object:
+    """The lookup table of this name. A Python worker keeps one between tasks, until another is asked for."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = make()
+    return _KEPT[name]
+
+
+def free_kept() -> None:
+    """Free the table that an earlier operator has kept in this Python worker: Spark uses workers again."""
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 class PieceTokenizer:
     """Ids per piece of text by a file of the tokenizers library, each put into a form of the caller's.
 

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 
 from playmetrics.llm import (byte_pairs, decontaminate, near_duplicates, nearest_vectors, perfect_hash, personal_data,
-                             quality, secret_scan, token_counts, token_files, warc)
+                             quality, secret_scan, shared, token_counts, token_files, warc)
 from playmetrics.llm.shared import staged
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -138,6 +138,27 @@ def test_near_copies_are_first_compared_with_few_others(spark, monkeypatch):
     assert tables["pairs"].count() <= 15 * len(texts)
 
 
+@pytest.mark.parametrize("start", [lambda df: near_duplicates.profile(df, 5), quality.train])
+def test_kept_tables_are_freed_before_large_steps(spark, start):
+    class Here:
+        """A frame without rows that runs its first Python step in this process, and goes no further."""
+
+        def select(self, *columns):
+            return self
+
+        where = select
+
+        def mapInArrow(self, work, schema):
+            assert list(work(iter([]))) == []
+            raise EOFError
+
+    shared.kept("table", dict)
+    assert shared._KEPT
+    with pytest.raises(EOFError):
+        start(Here())
+    assert not shared._KEPT
+
+
 def test_nearest_vectors_equal_all_scores(spark):
     rows = np.random.default_rng(3).integers(-50, 50, (300, 24))
     frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)] + [(None, [1]), (900, None)],
