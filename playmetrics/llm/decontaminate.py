@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents with a positional inverted index.
 
 The index stores a posting (term, document, position) for every occurrence of a term that some benchmark item uses.
-A window of consecutive item words is looked up from its rarest terms on: their posting lists, each shifted by the
-term's offset in the window, are intersected. What is left is compared with the document's own words.
+A window of consecutive item words is looked up from its two rarest terms on: their posting lists, one shifted by the
+distance between the terms, are intersected. What is left is compared with the document's own words.
 
 Everything is built from column expressions and joins.
 """
@@ -59,6 +59,21 @@ def anchors(wanted: DataFrame, index: DataFrame) -> DataFrame:
             .select("phrase", "length", "at.term", "at.offset", "place"))
 
 
+def anchor_pairs(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct anchors ``pair, first, second, gap`` (words from the first to the second), and where windows hold them:
+    ``pair, phrase, length, offset`` (of the first).
+
+    Windows that overlap mostly have the same anchors, whose posting lists then need to be intersected only once.
+    """
+    chosen = staged(chosen, "anchors")
+    second = chosen.where("place = 1").select("phrase", F.col("term").alias("second"), F.col("offset").alias("at"))
+    held = chosen.where("place = 0").withColumnRenamed("term", "first").join(second, "phrase").withColumn(
+        "gap", F.col("at") - F.col("offset"))
+    anchor = ["first", "second", "gap"]
+    pairs = staged(held.select(anchor).distinct().withColumn("pair", F.monotonically_increasing_id()), "anchor-pairs")
+    return pairs, staged(held.join(pairs, anchor).select("pair", "phrase", "length", "offset"), "anchor-places")
+
+
 def occurrences(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 0) -> DataFrame:
     """Where windows of benchmark items occur: ``doc_id, start, length, phrase, exact``.
 
@@ -69,21 +84,23 @@ def occurrences(docs: DataFrame, items: DataFrame, size: int = 10, slack: int =
     docs = docs.select("doc_id", "text")
     wanted = staged(windows(items, size).drop("item_id").distinct(), "windows")
     index = staged(build_index(docs, wanted.select(F.explode("terms").alias("term")).distinct()), "postings")
-    chosen = staged(anchors(wanted, index), "anchors")
-
-    def shifted(place: int) -> DataFrame:
-        lists = index.join(small(chosen.where(F.col("place") == place)), "term")
-        return lists.select("doc_id", "phrase", "length", (F.col("position") - F.col("offset")).alias("start"))
+    pairs, places = anchor_pairs(anchors(wanted, index))
 
-    first, second = shifted(0), shifted(1).select("doc_id", "phrase", "start").distinct()
+    first = index.join(small(pairs.select("pair", F.col("first").alias("term"))), "term").select(
+        "doc_id", "pair", "position")
+    second = index.join(small(pairs.select("pair", "gap", F.col("second").alias("term"))), "term").select(
+        "doc_id", "pair", (F.col("position") - F.col("gap")).alias("position"))
     if slack:
-        second = second.select("doc_id", "phrase", F.explode(
-            F.sequence(F.col("start") - slack, F.col("start") + slack)).alias("start")).distinct()
-    both = first.where(F.col("start") >= -slack).join(second, ["doc_id", "phrase", "start"], "left_semi")
+        second = second.select("doc_id", "pair", F.explode(
+            F.sequence(F.col("position") - slack, F.col("position") + slack)).alias("position"))
+    both = (first.join(second, ["doc_id", "pair", "position"], "left_semi").join(small(places), "pair")
+            .select("doc_id", "phrase", "length", (F.col("position") - F.col("offset")).alias("start"))
+            .where(F.col("start") >= -slack))
     by_doc = staged(both.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "phrase")).alias("at")),
                     "matches")
 
-    # The documents that are left are read again, and each place is compared with the words that stand there.
+    # The documents that are left are read again, and each place is compared with the words that stand there. Places grow
+    # with the documents, so they aren't broadcast.
     def exact(at: Column) -> Column:
         return (at["start"] >= 0) & (F.array_join(F.slice("words", F.greatest(at["start"], F.lit(0)) + 1, at["length"]),
                                                   " ") == at["phrase"])
@@ -93,7 +110,7 @@ def occurrences(docs: DataFrame, items: DataFrame, size: int = 10, slack: int =
         stretch = F.slice("words", low + 1, at["start"] + at["length"] + slack - low)
         return F.size(F.array_except(F.split(at["phrase"], " "), stretch)) == 0
 
-    held = docs.join(by_doc, "doc_id").select("doc_id", "at", words(F.col("text")).alias("words"))
+    held = docs.join(by_doc.hint("merge"), "doc_id").select("doc_id", "at", words(F.col("text")).alias("words"))
     checked = F.transform("at", lambda a: F.struct(a["start"].alias("start"), a["length"].alias("length"),
                                                    a["phrase"].alias("phrase"), exact(a).alias("exact"),
                                                    (near(a) if slack else F.lit(False)).alias("near")))

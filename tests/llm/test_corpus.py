@@ -99,6 +99,32 @@ def test_items_that_share_a_phrase_stay_rows(spark, docs):
     assert {i: (r.n_hit, r.n_items, r.item_list) for i, r in got.items()} == {i: (10, 300, everyone) for i in (7, 8, 9)}
 
 
+def test_overlapping_windows_share_their_anchors(spark):
+    passage = " ".join([*WORDS[:5], "rare", "scarce", *WORDS[5:10]])
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, passage), (2, " ".join(WORDS))], "doc_id long, text string")
+    wanted = decontaminate.windows(items, 6)
+    index = decontaminate.build_index(docs, wanted.selectExpr("explode(terms) AS term").distinct())
+    pairs, places = decontaminate.anchor_pairs(decontaminate.anchors(wanted, index))
+    assert places.count() == 7
+    assert pairs.count() == 3  # five of the windows hold both rare words
+
+
+@pytest.mark.parametrize("slack", [0, 2])
+def test_passages_equal_a_search_of_every_place(spark, slack):
+    # Made-up texts of few words, so that windows repeat words and overlap; with a repeated id and rows without id or text.
+    draw = np.random.default_rng(3)
+    text = lambda n: " ".join(draw.choice(["a", "b", "c", "d", "e"], n, p=[.5, .2, .15, .1, .05]))
+    items = [(i, text(n)) for i, n in enumerate([2, 4, 5, 7, 12])] + [(None, "a b"), (9, None), (10, "missing here")]
+    texts = [(i, text(40)) for i in range(30)] + [(3, text(40)), (None, text(40)), (40, None), (41, "")]
+    windows = {tuple(w[k:k + 4]) for _, t in items if t for w in [t.split()] for k in range(max(1, len(w) - 3))}
+    want = [(i, k, len(w), " ".join(w)) for i, t in texts if i is not None and t for x in [t.split()] for w in windows
+            for k in range(len(x)) if tuple(x[k:k + len(w)]) == w]
+    found = decontaminate.occurrences(spark.createDataFrame(texts, "doc_id long, text string"),
+                                      spark.createDataFrame(items, "item_id long, text string"), 4, slack).collect()
+    assert sorted((r.doc_id, r.start, r.length, r.phrase) for r in found if r.exact) == sorted(want)
+
+
 def test_near_duplicates_group_copies(docs):
     got = by_id(near_duplicates.near_duplicates(docs))
     assert [got[i].component_id for i in range(len(TEXTS))] == [0, 1, 2, 3, 4, 5, 6, 7, 7, 7]
